@@ -1,0 +1,22 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup side, in rows, that is shipped whole to every task.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def join_lookup(big: DataFrame, lookup: DataFrame, on: list[str] | str, how: str = "left",
+                max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join a lookup table, broadcasting it only when its size is known to be small.
+
+    The lookup side is counted first; up to ``max_rows`` rows it is broadcast and
+    the big side is not shuffled. A larger lookup falls back to a shuffled join,
+    where adaptive execution still picks the strategy from runtime sizes.
+    """
+    if lookup.count() <= max_rows:
+        lookup = F.broadcast(lookup)
+    return big.join(lookup, on=on, how=how)

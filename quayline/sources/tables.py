@@ -14,6 +14,15 @@ def source_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_source_path(tables_dir: str, name: str) -> str:
+    """Glob matching a source table for a file stream source.
+
+    A stream source watches a folder or a glob; the glob matches the table's file
+    (or folder of files) and any later file written next to it under the same name.
+    """
+    return f"{tables_dir.rstrip('/')}/{name}.parquet*"
+
+
 def read_source(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType) -> DataFrame:
     """Read a source table against its declared schema."""
     return spread(spark.read.schema(schema).parquet(source_path(tables_dir, name)))

@@ -94,13 +94,14 @@ def split_valid(validated: DataFrame) -> tuple[DataFrame, DataFrame]:
 def extract_payload(valid: DataFrame) -> DataFrame:
     """Lift the five typed payload fields next to the map, for every event type.
 
-    A missing or unparsable value is null and the row stays.
+    A missing or unparsable value is null and the row stays. Other input
+    columns are kept.
     """
     def field(key: str) -> Column:
         return F.try_element_at(F.col("payload"), F.lit(key))
 
     return valid.select(
-        *BRONZE_COLUMNS,
+        "*",
         money(field("amount_usd")).alias("amount_usd"),
         truncated_int(field("delay_days")).alias("delay_days"),
         truncated_int(field("quantity_remaining")).alias("quantity_remaining"),

@@ -18,7 +18,7 @@ from quayline.operators.marts import (
 from quayline.plans.cleaning import read_silver
 from quayline.plans.gold import export_table, read_export
 from quayline.plans.lake import Lake, open_lake, silver_from_tables
-from quayline.plans.sql_fragments import with_cleaning
+from quayline.plans.sql_fragments import CLEANING_CTES, with_cleaning
 from quayline.schemas import ORDER_EXPORT_SCHEMA, ORDER_LEVEL_SCHEMA
 from quayline.sources.tables import overwrite_table, read_table
 from quayline.sources.topic import TopicSource, read_messages
@@ -178,3 +178,25 @@ SELECT tenant_id, po_entity_id, supplier, amount_usd::DOUBLE AS amount_usd,
 FROM order_level
 """
 )
+
+# Labels before and after a cutoff 30 days before the newest broker time: the
+# cleaning chain runs once over the messages before the cutoff and once over all.
+def _labels_sql(messages_filter: str, name: str) -> str:
+    chain = CLEANING_CTES.replace("FROM erp_messages)", f"FROM erp_messages WHERE {messages_filter})")
+    return (
+        "(WITH " + chain + f"SELECT tenant_id, po_entity_id, max(was_delayed) AS {name} "
+        "FROM order_level GROUP BY tenant_id, po_entity_id)"
+    )
+
+
+LATE_RELABEL_REPORT_SQL = (
+    "SELECT coalesce(b.tenant_id, a.tenant_id) AS tenant_id, coalesce(b.po_entity_id, a.po_entity_id) AS po_entity_id, "
+    "b.was_delayed_before, a.was_delayed_after FROM "
+    + _labels_sql(
+        "\"timestamp\" < (SELECT max(\"timestamp\") - INTERVAL 30 DAYS FROM erp_messages)", "was_delayed_before"
+    )
+    + " b FULL OUTER JOIN "
+    + _labels_sql("TRUE", "was_delayed_after")
+    + " a ON b.tenant_id = a.tenant_id AND b.po_entity_id = a.po_entity_id "
+    "WHERE b.was_delayed_before IS DISTINCT FROM a.was_delayed_after"
+)

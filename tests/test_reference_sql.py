@@ -31,3 +31,9 @@ CASES = [
 def test_matches_reference_sql(spark, scale, name, job, sql, ordered):
     folder = tables(scale)
     assert_same_rows(job(spark, folder), sql, folder, ordered=ordered)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_late_relabel_report(spark, scale):
+    folder = tables(scale)
+    assert_same_rows(orders.run_late_relabel_report(spark, folder), orders.LATE_RELABEL_REPORT_SQL, folder)

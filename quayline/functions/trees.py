@@ -119,12 +119,18 @@ def _cover(tree: Tree, node_id: int | None) -> float:
     return 0.0 if node is None else node.cover
 
 
-def ensemble_value(model: TreeEnsemble, features: dict[str, Column], known: frozenset[str]) -> Column:
-    """Sum over trees of :func:`conditional_value` (without the base)."""
+def ensemble_sum(model: TreeEnsemble, features: dict[str, Column], known: frozenset[str]) -> Value:
+    """Sum over trees of :func:`conditional_value`: a float when no observed
+    feature is involved, else a column."""
     total: Value = 0.0
     for tree in model.trees:
         total = _add(total, conditional_value(tree, features, known))
-    return _to_col(total)
+    return total
+
+
+def ensemble_value(model: TreeEnsemble, features: dict[str, Column], known: frozenset[str]) -> Column:
+    """Sum over trees of :func:`conditional_value` (without the base)."""
+    return _to_col(ensemble_sum(model, features, known))
 
 
 def log_odds(model: TreeEnsemble, features: dict[str, Column]) -> Column:
@@ -136,19 +142,44 @@ def probability(model: TreeEnsemble, features: dict[str, Column]) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-log_odds(model, features)))
 
 
+def subset_values(model: TreeEnsemble, features: dict[str, Column]) -> dict[str, Column]:
+    """The ensemble's conditional values for a two-feature model, one column each:
+    ``v_a`` and ``v_b`` (one feature observed) and ``v_ab`` (both, i.e. the leaves
+    reached). ``v({})`` is a constant and is folded into the attribution formula."""
+    a, b = list(features)
+    return {
+        "v_a": ensemble_value(model, features, frozenset([a])),
+        "v_b": ensemble_value(model, features, frozenset([b])),
+        "v_ab": ensemble_value(model, features, frozenset([a, b])),
+    }
+
+
+def expected_value(model: TreeEnsemble) -> float:
+    """Sum over trees of the cover-weighted mean output, v({})."""
+    names = model.feature_names or ("supplier_risk_score", "amount_usd")
+    unobserved = {name: F.lit(None).cast("double") for name in names}
+    value = ensemble_sum(model, unobserved, frozenset())
+    if not isinstance(value, float):
+        raise ValueError("a split names a feature the model does not list")
+    return value
+
+
+def shapley_from_subsets(v0: float, v_a: Column, v_b: Column, v_ab: Column) -> tuple[Column, Column]:
+    """Exact Shapley values of two features from the subset values:
+    phi_a = ((v_a - v0) + (v_ab - v_b)) / 2 and phi_b = ((v_b - v0) + (v_ab - v_a)) / 2."""
+    phi_a = ((v_a - F.lit(v0)) + (v_ab - v_b)) / F.lit(2.0)
+    phi_b = ((v_b - F.lit(v0)) + (v_ab - v_a)) / F.lit(2.0)
+    return phi_a, phi_b
+
+
 def shapley_two_features(model: TreeEnsemble, features: dict[str, Column]) -> tuple[Column, Column, Column]:
     """Exact path-dependent Shapley values for a two-feature ensemble.
 
-    For features a and b with v(S) the ensemble's conditional value:
-    phi_a = ((v({a}) - v({})) + (v({a,b}) - v({b}))) / 2, and symmetrically for b.
     Returns (phi_a, phi_b, expected_log_odds) where expected_log_odds is the base
-    plus v({}); expected plus both values equals the row's log-odds.
+    plus v({}); expected plus both values equals the row's log-odds
+    (Lundberg, Erion and Lee, 2018, for the path-dependent conditional values).
     """
-    a, b = list(features)
-    v0 = ensemble_value(model, features, frozenset())
-    va = ensemble_value(model, features, frozenset([a]))
-    vb = ensemble_value(model, features, frozenset([b]))
-    vab = ensemble_value(model, features, frozenset([a, b]))
-    phi_a = ((va - v0) + (vab - vb)) / F.lit(2.0)
-    phi_b = ((vb - v0) + (vab - va)) / F.lit(2.0)
-    return phi_a, phi_b, F.lit(model.base_log_odds) + v0
+    values = subset_values(model, features)
+    v0 = expected_value(model)
+    phi_a, phi_b = shapley_from_subsets(v0, values["v_a"], values["v_b"], values["v_ab"])
+    return phi_a, phi_b, F.lit(model.base_log_odds + v0)

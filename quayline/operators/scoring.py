@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayline.functions.trees import TreeEnsemble, log_odds, shapley_two_features
+from quayline.functions.trees import (
+    TreeEnsemble,
+    expected_value,
+    log_odds,
+    shapley_from_subsets,
+    subset_values,
+)
 from quayline.operators.joins import join_lookup
 from quayline.schemas import PREDICTION_LOG_COLUMNS, first_failure
 
@@ -52,19 +58,47 @@ def score_delay_risk(looked_up: DataFrame, model: TreeEnsemble) -> DataFrame:
     ).drop("_p")
 
 
+def score_and_attribute(looked_up: DataFrame, model: TreeEnsemble) -> DataFrame:
+    """Score and explain in one pass.
+
+    The three conditional ensemble values are computed once per row in their own
+    projection; probability, flag and both attributions are then simple
+    arithmetic on them (the log-odds is the base plus the both-observed value).
+    """
+    features = _features(model)
+    names = list(features)
+    values = subset_values(model, features)
+    v0 = expected_value(model)
+    staged = looked_up.withColumns({f"_{k}": v for k, v in values.items()})
+    phi_a, phi_b = shapley_from_subsets(v0, F.col("_v_a"), F.col("_v_b"), F.col("_v_ab"))
+    probability = F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.lit(model.base_log_odds) + F.col("_v_ab"))))
+    return staged.withColumns(
+        {
+            "delay_probability": F.round(probability, 4),
+            "is_high_risk": probability >= F.lit(HIGH_RISK_THRESHOLD),
+            f"shap_{names[0]}": F.round(phi_a, 4),
+            f"shap_{names[1]}": F.round(phi_b, 4),
+            "expected_log_odds": F.lit(model.base_log_odds + v0),
+        }
+    ).drop("_v_a", "_v_b", "_v_ab")
+
+
 def explain_predictions(scored: DataFrame, model: TreeEnsemble) -> DataFrame:
     """Per-feature contributions in log-odds, rounded to 4 places, plus the
     expected log-odds (base plus each tree's cover-weighted mean)."""
     features = _features(model)
     names = list(features)
-    phi_a, phi_b, expected = shapley_two_features(model, features)
-    return scored.withColumns(
+    values = subset_values(model, features)
+    v0 = expected_value(model)
+    staged = scored.withColumns({f"_{k}": v for k, v in values.items()})
+    phi_a, phi_b = shapley_from_subsets(v0, F.col("_v_a"), F.col("_v_b"), F.col("_v_ab"))
+    return staged.withColumns(
         {
             f"shap_{names[0]}": F.round(phi_a, 4),
             f"shap_{names[1]}": F.round(phi_b, 4),
-            "expected_log_odds": expected,
+            "expected_log_odds": F.lit(model.base_log_odds + v0),
         }
-    )
+    ).drop("_v_a", "_v_b", "_v_ab")
 
 
 def summarize_explanation(explained: DataFrame, features: tuple[str, str] = ("supplier_risk_score", "amount_usd")) -> DataFrame:

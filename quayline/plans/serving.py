@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayline.operators.scoring import (
-    explain_predictions,
+    score_and_attribute,
     lookup_supplier_risk,
     prediction_history,
     prediction_history_all_tenants,
@@ -44,7 +44,7 @@ def accepted_requests(requests: DataFrame) -> DataFrame:
 def score_and_explain(requests: DataFrame, model: LoadedModel) -> DataFrame:
     """Valid requests looked up, scored and explained with one loaded model."""
     looked_up = lookup_supplier_risk(accepted_requests(requests), model.supplier_risk)
-    return explain_predictions(score_delay_risk(looked_up, model.ensemble), model.ensemble)
+    return score_and_attribute(looked_up, model.ensemble)
 
 
 @dataclass

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import math
 import logging
 from dataclasses import dataclass, field
 
@@ -46,6 +47,9 @@ log = logging.getLogger(__name__)
 
 MODEL_NAME = "delay_risk_gbt"
 
+# Training rows per partition: two features per row, so partitions stay small in bytes.
+ROWS_PER_TRAINING_PARTITION = 500_000
+
 
 @dataclass(frozen=True)
 class BoostingParams:
@@ -112,6 +116,11 @@ def fit_delay_model(assembled: DataFrame, params: BoostingParams = BoostingParam
         StorageLevel.MEMORY_AND_DISK
     )
     try:
+        # Boosting runs one small job per tree level and round; partitions sized to
+        # the data (not to the cluster) keep those jobs from being all overhead.
+        rows = train.count()
+        wanted = max(1, math.ceil(rows / ROWS_PER_TRAINING_PARTITION))
+        sized = train.coalesce(wanted) if wanted < train.rdd.getNumPartitions() else train
         classifier = GBTClassifier(
             featuresCol="feature_vector",
             labelCol="label_value",
@@ -121,10 +130,10 @@ def fit_delay_model(assembled: DataFrame, params: BoostingParams = BoostingParam
             lossType="logistic",
             seed=params.seed,
             maxBins=params.max_bins,
-            cacheNodeIds=True,
+            cacheNodeIds=False,
             checkpointInterval=10,
         )
-        model = classifier.fit(train)
+        model = classifier.fit(sized)
     finally:
         train.unpersist()
     holdout = model.transform(vectors.where(F.col("split") == "test")).select(

@@ -61,8 +61,9 @@ def test_summary_sentence_and_tie(requests, model):
 
 
 def test_attributions_add_up_to_log_odds(spark, requests):
-    # Two trees with a shared cover structure; additivity must hold exactly.
-    nodes = NODES + [r.asDict() | {"tree_id": 1, "leaf_value": None if r.leaf_value is None else r.leaf_value / 2} for r in NODES]
+    # Two trees with a shared structure and shifted leaves, so the expected value
+    # is not zero; additivity must hold exactly.
+    nodes = NODES + [r.asDict() | {"tree_id": 1, "leaf_value": None if r.leaf_value is None else r.leaf_value / 2 + 0.7} for r in NODES]
     nodes = [Row(**(n if isinstance(n, dict) else n.asDict())) for n in nodes]
     model = TreeEnsemble.from_rows(VERSION.asDict() | {"base_log_odds": -0.3}, nodes)
     features = {"supplier_risk_score": requests["supplier_risk_score"], "amount_usd": requests["amount_usd"]}
@@ -77,3 +78,11 @@ def test_damaged_nodes_do_not_fail(spark, requests):
     model = TreeEnsemble.from_rows(VERSION, damaged)
     rows = {r.request_id: r for r in score_delay_risk(requests, model).collect()}
     assert rows["r1"].delay_probability == pytest.approx(0.5)  # missing child counts as 0
+
+
+def test_expected_value_is_cover_weighted_mean(spark, requests):
+    shifted = [Row(**(r.asDict() | {"leaf_value": None if r.leaf_value is None else r.leaf_value + 1.0})) for r in NODES]
+    model = TreeEnsemble.from_rows(VERSION.asDict() | {"base_log_odds": 0.25}, shifted)
+    explained = explain_predictions(score_delay_risk(requests, model), model).collect()
+    # v({}) = 0.6 * 0 + 0.4 * (0.25 * 1 + 0.75 * 3) = 1.0, plus the base 0.25
+    assert all(r.expected_log_odds == pytest.approx(1.25) for r in explained)

@@ -1,9 +1,9 @@
 """Boosted-tree ensembles stored as node tables, compiled into column expressions.
 
 A model version is a small, bounded artifact (tree count x nodes per tree). Its
-node rows are read once on the driver and turned into nested CASE expressions, so
-scoring and attribution run inside Spark's generated code on every executor with
-no Python in the data path.
+node rows are read once on the driver and turned into one SQL expression of nested
+CASE branches per ensemble, so scoring and attribution run inside Spark's generated
+code on every executor with no Python in the data path.
 
 Conventions: a row goes to the left child when its feature value is at most the
 threshold; leaves hold log-odds; the model's output is ``base_log_odds`` plus the
@@ -12,6 +12,7 @@ sum of the leaves reached; probability is the logistic of that.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 from typing import Union
 
@@ -34,7 +35,7 @@ class Node:
 
 
 Tree = dict[int, Node]
-Value = Union[float, Column]
+Value = Union[float, str]
 
 
 @dataclass(frozen=True)
@@ -73,26 +74,32 @@ class TreeEnsemble:
         )
 
 
-def _add(a: Value, b: Value) -> Value:
-    if isinstance(a, float) and isinstance(b, float):
-        return a + b
-    return F.lit(a) + b if isinstance(a, float) else a + (F.lit(b) if isinstance(b, float) else b)
+def sql_number(x: float | None) -> str:
+    """Exact SQL text of a double: Python's shortest round-trip form, typed as double."""
+    if x is None:
+        return "CAST(NULL AS DOUBLE)"
+    if math.isnan(x):
+        return "CAST('NaN' AS DOUBLE)"
+    if math.isinf(x):
+        return "CAST('Infinity' AS DOUBLE)" if x > 0 else "CAST('-Infinity' AS DOUBLE)"
+    return f"{float(x)!r}D"
 
 
-def _to_col(v: Value) -> Column:
-    return F.lit(v) if isinstance(v, float) else v
+def _text(v: Value) -> str:
+    return sql_number(v) if isinstance(v, float) else v
 
 
-def conditional_value(tree: Tree, features: dict[str, Column], known: frozenset[str], node_id: int | None = 0) -> Value:
-    """Tree output when only the features in ``known`` are observed.
+def conditional_value(tree: Tree, features: dict[str, str], known: frozenset[str], node_id: int | None = 0) -> Value:
+    """Tree output when only the features in ``known`` are observed, as a float
+    when it depends on no observed feature, else as SQL text.
 
+    ``features`` maps each model feature to the SQL expression that reads it.
     Splits on known features follow the row; splits on the others take the
-    cover-weighted mean of both children. Parts that depend on no known feature
-    fold into constants on the driver.
+    cover-weighted mean of both children.
 
     Damaged trees score without errors: a missing child or a null leaf value
-    counts as 0, a node without a feature is a leaf, and a null threshold or an
-    unknown feature sends the row right.
+    counts as 0, a node without a feature is a leaf, and a null threshold or a
+    feature the model does not list sends the row right.
     """
     node = tree.get(node_id) if node_id is not None else None
     if node is None:
@@ -102,16 +109,15 @@ def conditional_value(tree: Tree, features: dict[str, Column], known: frozenset[
     left = conditional_value(tree, features, known, node.left)
     right = conditional_value(tree, features, known, node.right)
     if node.feature in known or node.feature not in features:
-        value = features.get(node.feature, F.lit(None).cast("double"))
-        threshold = F.lit(node.threshold).cast("double")
-        return F.when(value <= threshold, _to_col(left)).otherwise(_to_col(right))
+        value = features.get(node.feature, "CAST(NULL AS DOUBLE)")
+        return f"(CASE WHEN {value} <= {sql_number(node.threshold)} THEN {_text(left)} ELSE {_text(right)} END)"
     wl, wr = _cover(tree, node.left), _cover(tree, node.right)
     total = wl + wr
     if isinstance(left, float) and isinstance(right, float):
         return (wl * left + wr * right) / total if total else (left + right) / 2.0
     if not total:
-        return (_to_col(left) + _to_col(right)) / F.lit(2.0)
-    return (F.lit(wl) * _to_col(left) + F.lit(wr) * _to_col(right)) / F.lit(total)
+        return f"(({_text(left)} + {_text(right)}) / 2.0D)"
+    return f"(({sql_number(wl)} * {_text(left)} + {sql_number(wr)} * {_text(right)}) / {sql_number(total)})"
 
 
 def _cover(tree: Tree, node_id: int | None) -> float:
@@ -119,30 +125,42 @@ def _cover(tree: Tree, node_id: int | None) -> float:
     return 0.0 if node is None else node.cover
 
 
-def ensemble_sum(model: TreeEnsemble, features: dict[str, Column], known: frozenset[str]) -> Value:
+def ensemble_sum(model: TreeEnsemble, features: dict[str, str], known: frozenset[str]) -> Value:
     """Sum over trees of :func:`conditional_value`: a float when no observed
-    feature is involved, else a column."""
-    total: Value = 0.0
+    feature is involved, else SQL text."""
+    constant = 0.0
+    terms: list[str] = []
     for tree in model.trees:
-        total = _add(total, conditional_value(tree, features, known))
-    return total
+        value = conditional_value(tree, features, known)
+        if isinstance(value, float):
+            constant += value
+        else:
+            terms.append(value)
+    if not terms:
+        return constant
+    return "(" + " + ".join([sql_number(constant)] + terms) + ")"
 
 
-def ensemble_value(model: TreeEnsemble, features: dict[str, Column], known: frozenset[str]) -> Column:
-    """Sum over trees of :func:`conditional_value` (without the base)."""
-    return _to_col(ensemble_sum(model, features, known))
+def ensemble_value(model: TreeEnsemble, features: dict[str, str], known: frozenset[str]) -> Column:
+    """Sum over trees of :func:`conditional_value` (without the base), as a column.
+
+    The whole ensemble is handed to Spark as one SQL expression, parsed once on
+    the driver; Spark compiles it into generated code like any projection.
+    """
+    value = ensemble_sum(model, features, known)
+    return F.lit(value) if isinstance(value, float) else F.expr(value)
 
 
-def log_odds(model: TreeEnsemble, features: dict[str, Column]) -> Column:
+def log_odds(model: TreeEnsemble, features: dict[str, str]) -> Column:
     """Model output in log-odds: base plus the leaves each row reaches."""
     return F.lit(model.base_log_odds) + ensemble_value(model, features, frozenset(features))
 
 
-def probability(model: TreeEnsemble, features: dict[str, Column]) -> Column:
+def probability(model: TreeEnsemble, features: dict[str, str]) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-log_odds(model, features)))
 
 
-def subset_values(model: TreeEnsemble, features: dict[str, Column]) -> dict[str, Column]:
+def subset_values(model: TreeEnsemble, features: dict[str, str]) -> dict[str, Column]:
     """The ensemble's conditional values for a two-feature model, one column each:
     ``v_a`` and ``v_b`` (one feature observed) and ``v_ab`` (both, i.e. the leaves
     reached). ``v({})`` is a constant and is folded into the attribution formula."""
@@ -157,8 +175,7 @@ def subset_values(model: TreeEnsemble, features: dict[str, Column]) -> dict[str,
 def expected_value(model: TreeEnsemble) -> float:
     """Sum over trees of the cover-weighted mean output, v({})."""
     names = model.feature_names or ("supplier_risk_score", "amount_usd")
-    unobserved = {name: F.lit(None).cast("double") for name in names}
-    value = ensemble_sum(model, unobserved, frozenset())
+    value = ensemble_sum(model, {name: "CAST(NULL AS DOUBLE)" for name in names}, frozenset())
     if not isinstance(value, float):
         raise ValueError("a split names a feature the model does not list")
     return value
@@ -172,7 +189,7 @@ def shapley_from_subsets(v0: float, v_a: Column, v_b: Column, v_ab: Column) -> t
     return phi_a, phi_b
 
 
-def shapley_two_features(model: TreeEnsemble, features: dict[str, Column]) -> tuple[Column, Column, Column]:
+def shapley_two_features(model: TreeEnsemble, features: dict[str, str]) -> tuple[Column, Column, Column]:
     """Exact path-dependent Shapley values for a two-feature ensemble.
 
     Returns (phi_a, phi_b, expected_log_odds) where expected_log_odds is the base
@@ -183,3 +200,8 @@ def shapley_two_features(model: TreeEnsemble, features: dict[str, Column]) -> tu
     v0 = expected_value(model)
     phi_a, phi_b = shapley_from_subsets(v0, values["v_a"], values["v_b"], values["v_ab"])
     return phi_a, phi_b, F.lit(model.base_log_odds + v0)
+
+
+def feature_sql(names: tuple[str, ...] | list[str]) -> dict[str, str]:
+    """SQL that reads each feature from the column of the same name, as a double."""
+    return {name: f"CAST(`{name}` AS DOUBLE)" for name in names}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quayline.functions.trees import (
     TreeEnsemble,
     expected_value,
+    feature_sql,
     log_odds,
     shapley_from_subsets,
     subset_values,
@@ -41,9 +42,8 @@ def lookup_supplier_risk(valid: DataFrame, supplier_risk: DataFrame) -> DataFram
     )
 
 
-def _features(model: TreeEnsemble) -> dict[str, Column]:
-    names = model.feature_names or ("supplier_risk_score", "amount_usd")
-    return {name: F.col(name).cast("double") for name in names}
+def _features(model: TreeEnsemble) -> dict[str, str]:
+    return feature_sql(model.feature_names or ("supplier_risk_score", "amount_usd"))
 
 
 def score_delay_risk(looked_up: DataFrame, model: TreeEnsemble) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayline.functions.trees import probability
+from quayline.functions.trees import feature_sql, probability
 from quayline.operators.metrics import approx_roc_auc, classification_metrics, roc_auc
 from quayline.operators.training import (
     apply_supplier_risk,
@@ -255,7 +255,7 @@ def holdout_features(assembled: DataFrame) -> DataFrame:
 
 def score_with_registry(rows: DataFrame, registry: Registry, version: int | None = None) -> tuple[int, DataFrame]:
     model = registry.load(version)
-    features = {name: F.col(name) for name in MODEL_FEATURES}
+    features = feature_sql(MODEL_FEATURES)
     return model.version, rows.withColumn("delay_probability", probability(model.ensemble, features))
 
 
@@ -321,7 +321,7 @@ def run_model_registry_roundtrip(spark: SparkSession, tables_dir: str) -> DataFr
     registry = Registry.at(spark, lake.registry)
     loaded = registry.load()
     test_rows = as_vectors(run.prepared.assembled.where(F.col("split") == "test"))
-    features = {name: F.col("features")[i] for i, name in enumerate(MODEL_FEATURES)}
+    features = {name: f"features[{i}]" for i, name in enumerate(MODEL_FEATURES)}
     both = run.model.transform(test_rows).select(
         vector_to_array("probability")[1].alias("fitted"),
         probability(loaded.ensemble, features).alias("reloaded"),

@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import Row
 
-from quayline.functions.trees import TreeEnsemble, log_odds, shapley_two_features
+from quayline.functions.trees import TreeEnsemble, feature_sql, log_odds, shapley_two_features
 from quayline.operators.scoring import explain_predictions, score_delay_risk, summarize_explanation
 
 # One tree in log-odds: split on score at 0.5, then on amount at 1000.
@@ -66,7 +66,7 @@ def test_attributions_add_up_to_log_odds(spark, requests):
     nodes = NODES + [r.asDict() | {"tree_id": 1, "leaf_value": None if r.leaf_value is None else r.leaf_value / 2 + 0.7} for r in NODES]
     nodes = [Row(**(n if isinstance(n, dict) else n.asDict())) for n in nodes]
     model = TreeEnsemble.from_rows(VERSION.asDict() | {"base_log_odds": -0.3}, nodes)
-    features = {"supplier_risk_score": requests["supplier_risk_score"], "amount_usd": requests["amount_usd"]}
+    features = feature_sql(["supplier_risk_score", "amount_usd"])
     phi_a, phi_b, expected = shapley_two_features(model, features)
     out = requests.select((phi_a + phi_b + expected).alias("total"), log_odds(model, features).alias("odds")).collect()
     for row in out:

@@ -17,7 +17,7 @@ from quayline.operators.marts import (
     top_supplier_delays,
 )
 from quayline.plans.cleaning import build_silver, read_silver
-from quayline.plans.lake import Lake, open_lake, silver_from_tables
+from quayline.plans.lake import Lake, silver_from_tables
 from quayline.plans.sql_fragments import with_cleaning
 from quayline.schemas import SUMMARY_EXPORT_SCHEMA
 from quayline.sources.tables import overwrite_table, read_table

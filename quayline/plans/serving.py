@@ -21,6 +21,7 @@ from quayline.operators.scoring import (
 )
 from quayline.plans.lake import open_lake
 from quayline.plans.registry import LoadedModel, Registry
+from quayline.plans.sql_fragments import tree_walk_ctes
 from quayline.schemas import PREDICTION_LOG_SCHEMA, REQUEST_SCHEMA
 from quayline.sources.tables import append_table, read_source
 
@@ -229,3 +230,36 @@ SELECT * FROM (
   FROM prediction_log
 ) WHERE history_rank <= 50
 """
+
+_EXPLAINED_CTES = (
+    "WITH RECURSIVE "
+    + _LOOKUP_CTES
+    + ", numbered AS (SELECT *, row_number() OVER () AS rid FROM looked_up),"
+    + tree_walk_ctes("numbered", "supplier_risk_score", "amount_usd")
+    + """,
+explained AS (
+  SELECT n.request_id, n.supplier, n.amount_usd,
+         round(((a.v_score - a.v0) + (a.v_both - a.v_amount)) / 2, 4) AS shap_supplier_risk_score,
+         round(((a.v_amount - a.v0) + (a.v_both - a.v_score)) / 2, 4) AS shap_amount_usd,
+         (SELECT base_log_odds FROM version_row) + a.v0 AS expected_log_odds
+  FROM numbered n JOIN attributions a ON n.rid = a.rid
+)
+"""
+)
+
+EXPLAIN_PREDICTIONS_SQL = _EXPLAINED_CTES + "SELECT * FROM explained"
+
+SUMMARIZE_EXPLANATION_SQL = _EXPLAINED_CTES + """,
+top AS (
+  SELECT request_id,
+         CASE WHEN abs(shap_supplier_risk_score) >= abs(shap_amount_usd) THEN 'supplier_risk_score' ELSE 'amount_usd' END AS top_feature,
+         CASE WHEN abs(shap_supplier_risk_score) >= abs(shap_amount_usd) THEN shap_supplier_risk_score ELSE shap_amount_usd END + 0.0 AS value
+  FROM explained
+)
+SELECT request_id, top_feature,
+       CASE WHEN value > 0 THEN 'increases' ELSE 'decreases' END AS direction,
+       printf('%s %s delay risk the most for this prediction (contribution: %+.4f).',
+              replace(top_feature, '_', ' '), CASE WHEN value > 0 THEN 'increases' ELSE 'decreases' END, value)
+         AS explanation_summary
+FROM top
+"""

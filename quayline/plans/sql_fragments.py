@@ -88,3 +88,72 @@ daily_supplier_delay AS (
 def with_cleaning(select: str) -> str:
     """A full statement: the cleaning chain followed by ``select``."""
     return "WITH " + CLEANING_CTES + select
+
+
+def tree_walk_ctes(rows: str, score: str, amount: str) -> str:
+    """CTEs that score the latest registered version on ``rows`` (a CTE with a
+    ``rid`` row key) and compute each tree's conditional values.
+
+    ``subset_values`` has one row per (rid, s) with ``v`` = sum over trees of the
+    output when only the features of subset s are observed: s = 0 none, 1 the
+    supplier score, 2 the amount, 3 both. Every reachable path is walked; at a
+    split on an unobserved feature both branches are followed, weighted by their
+    share of the training rows (cover). A missing child or null leaf adds nothing,
+    a null threshold or unknown feature sends the row right.
+    """
+    return f"""
+latest_version AS (SELECT max(model_version) AS v FROM model_versions),
+version_row AS (SELECT * FROM model_versions WHERE model_version = (SELECT v FROM latest_version)),
+tree_nodes AS (SELECT DISTINCT * FROM model_nodes WHERE model_version = (SELECT v FROM latest_version)),
+branches AS (
+  SELECT p.tree_id, p.node_id, 'L' AS side, p.left_child AS child, coalesce(l.cover, 0) AS child_cover,
+         coalesce(l.cover, 0) + coalesce(r.cover, 0) AS pair_cover
+  FROM tree_nodes p
+  LEFT JOIN tree_nodes l ON l.tree_id = p.tree_id AND l.node_id = p.left_child
+  LEFT JOIN tree_nodes r ON r.tree_id = p.tree_id AND r.node_id = p.right_child
+  WHERE p.feature IS NOT NULL
+  UNION ALL
+  SELECT p.tree_id, p.node_id, 'R', p.right_child, coalesce(r.cover, 0),
+         coalesce(l.cover, 0) + coalesce(r.cover, 0)
+  FROM tree_nodes p
+  LEFT JOIN tree_nodes l ON l.tree_id = p.tree_id AND l.node_id = p.left_child
+  LEFT JOIN tree_nodes r ON r.tree_id = p.tree_id AND r.node_id = p.right_child
+  WHERE p.feature IS NOT NULL
+),
+observed_sets AS (SELECT * FROM (VALUES (0, false, false), (1, true, false), (2, false, true), (3, true, true)) t(s, score_seen, amount_seen)),
+walk_paths AS (
+  SELECT r.rid, o.s, o.score_seen, o.amount_seen, t.tree_id, 0 AS node_id, 1.0::DOUBLE AS w
+  FROM {rows} r, observed_sets o, (SELECT DISTINCT tree_id FROM tree_nodes) t
+  UNION ALL
+  SELECT w.rid, w.s, w.score_seen, w.amount_seen, w.tree_id, b.child,
+         CASE WHEN followed THEN w.w ELSE w.w * CASE WHEN b.pair_cover > 0 THEN b.child_cover / b.pair_cover ELSE 0.5 END END
+  FROM (
+    SELECT w.*, nd.feature, nd.threshold,
+           (nd.feature = 'supplier_risk_score' AND w.score_seen) OR (nd.feature = 'amount_usd' AND w.amount_seen)
+             OR nd.feature NOT IN ('supplier_risk_score', 'amount_usd') AS followed,
+           CASE WHEN (CASE nd.feature WHEN 'supplier_risk_score' THEN r.{score} WHEN 'amount_usd' THEN r.{amount} END)
+                     <= nd.threshold THEN 'L' ELSE 'R' END AS taken
+    FROM walk_paths w
+    JOIN tree_nodes nd ON nd.tree_id = w.tree_id AND nd.node_id = w.node_id
+    JOIN {rows} r ON r.rid = w.rid
+    WHERE nd.feature IS NOT NULL
+  ) w
+  JOIN branches b ON b.tree_id = w.tree_id AND b.node_id = w.node_id
+  WHERE NOT w.followed OR b.side = w.taken
+),
+subset_values AS (
+  SELECT r.rid, o.s,
+         coalesce(list_sum(list(p.w * nd.leaf_value ORDER BY p.tree_id, p.node_id)
+                           FILTER (WHERE nd.leaf_value IS NOT NULL)), 0) AS v
+  FROM {rows} r CROSS JOIN observed_sets o
+  LEFT JOIN walk_paths p ON p.rid = r.rid AND p.s = o.s
+  LEFT JOIN tree_nodes nd ON nd.tree_id = p.tree_id AND nd.node_id = p.node_id AND nd.feature IS NULL
+  GROUP BY r.rid, o.s
+),
+attributions AS (
+  SELECT rid,
+         max(v) FILTER (WHERE s = 0) AS v0, max(v) FILTER (WHERE s = 1) AS v_score,
+         max(v) FILTER (WHERE s = 2) AS v_amount, max(v) FILTER (WHERE s = 3) AS v_both
+  FROM subset_values GROUP BY rid
+)
+"""

@@ -39,9 +39,8 @@ from quayline.plans.gold import export_table, read_export
 from quayline.plans.lake import Lake, open_lake
 from quayline.plans.orders import order_level_from_tables
 from quayline.plans.registry import Registry
-from quayline.plans.sql_fragments import with_cleaning
-from quayline.schemas import MODEL_FEATURES, ORDER_EXPORT_SCHEMA, ORDER_LEVEL_SCHEMA
-from quayline.sources.tables import overwrite_table, read_table
+from quayline.plans.sql_fragments import CLEANING_CTES, tree_walk_ctes, with_cleaning
+from quayline.schemas import MODEL_FEATURES, ORDER_EXPORT_SCHEMA
 
 log = logging.getLogger(__name__)
 
@@ -88,8 +87,7 @@ class TrainingRun:
 def export_order_rows(spark: SparkSession, tables_dir: str) -> tuple[Lake, DataFrame]:
     """Write the order-level export and read it back with its declared schema."""
     lake = open_lake(spark, tables_dir)
-    overwrite_table(order_level_from_tables(spark, tables_dir), lake.gold("order_level"), name="order_level")
-    export_table(read_table(spark, lake.gold("order_level"), ORDER_LEVEL_SCHEMA), lake.export("order_level"),
+    export_table(order_level_from_tables(spark, tables_dir), lake.export("order_level"),
                  date_col="order_date", amount_cols=["amount_usd"])
     return lake, read_export(spark, lake.export("order_level"), ORDER_EXPORT_SCHEMA)
 
@@ -422,3 +420,47 @@ SELECT split, po_entity_id,
 FROM applied
 """
 )
+
+# Holdout rows of the assembled matrix, scored by the latest registered version.
+_EVALUATED_CTES = (
+    "WITH RECURSIVE "
+    + CLEANING_CTES
+    + _SPLIT_CTES
+    + """,
+holdout AS (
+  SELECT row_number() OVER () AS rid, was_delayed AS label,
+         coalesce(supplier_risk_score, (SELECT avg(was_delayed)::DOUBLE FROM split_rows WHERE split = 'train')) AS score_feature,
+         coalesce(amount_usd, (SELECT avg(amount_usd) FROM split_rows WHERE split = 'train')) AS amount_feature
+  FROM applied WHERE split = 'test'
+),"""
+    + tree_walk_ctes("holdout", "score_feature", "amount_feature")
+    + """,
+scored AS (
+  SELECT h.label, 1.0 / (1.0 + exp(-((SELECT base_log_odds FROM version_row) + a.v_both))) AS p
+  FROM holdout h JOIN attributions a ON h.rid = a.rid
+),
+score_groups AS (
+  SELECT p, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label <> 1) AS neg
+  FROM scored GROUP BY p
+),
+auc AS (
+  SELECT sum(pos * (neg_below + 0.5 * neg)) / nullif(sum(pos)::DOUBLE * sum(neg)::DOUBLE, 0) AS roc_auc,
+         count(*)::INTEGER AS groups
+  FROM (SELECT *, coalesce(sum(neg) OVER (ORDER BY p ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS neg_below
+        FROM score_groups)
+)
+"""
+)
+
+EVALUATE_REGISTERED_MODEL_SQL = _EVALUATED_CTES + """
+SELECT (SELECT model_version FROM version_row) AS model_version,
+       count(*)::BIGINT AS test_rows,
+       coalesce(count(*) FILTER (WHERE (p > 0.5) = (label = 1))::DOUBLE / nullif(count(*), 0), 0) AS accuracy,
+       coalesce(count(*) FILTER (WHERE p > 0.5 AND label = 1)::DOUBLE / nullif(count(*) FILTER (WHERE p > 0.5), 0), 0) AS precision,
+       coalesce(count(*) FILTER (WHERE p > 0.5 AND label = 1)::DOUBLE / nullif(count(*) FILTER (WHERE label = 1), 0), 0) AS recall,
+       (SELECT roc_auc FROM auc) AS roc_auc
+FROM scored
+"""
+
+# With at most 1,000 distinct probabilities the binned AUC is the exact one.
+APPROX_ROC_AUC_SQL = _EVALUATED_CTES + "SELECT roc_auc AS roc_auc_approx, groups AS bins_used FROM auc"

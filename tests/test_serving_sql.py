@@ -21,3 +21,15 @@ CASES = [
 def test_matches_reference_sql(spark, scale, name, job, sql, ordered):
     folder = tables(scale)
     assert_same_rows(job(spark, folder), sql, folder, ordered=ordered)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_attributions_match_path_walk(spark, scale):
+    folder = tables(scale)
+    assert_same_rows(serving.run_explain_predictions(spark, folder), serving.EXPLAIN_PREDICTIONS_SQL, folder, tol=1e-9)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_summaries_match_path_walk(spark, scale):
+    folder = tables(scale)
+    assert_same_rows(serving.run_summarize_explanation(spark, folder), serving.SUMMARIZE_EXPLANATION_SQL, folder)

@@ -21,3 +21,13 @@ CASES = [
 def test_matches_reference_sql(spark, scale, name, job, sql, ordered):
     folder = tables(scale)
     assert_same_rows(job(spark, folder), sql, folder, ordered=ordered)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", [
+    (training.run_evaluate_registered_model, training.EVALUATE_REGISTERED_MODEL_SQL),
+    (training.run_approx_roc_auc, training.APPROX_ROC_AUC_SQL),
+], ids=["evaluate_registered_model", "approx_roc_auc"])
+def test_registered_model_metrics(spark, scale, job, sql):
+    folder = tables(scale)
+    assert_same_rows(job(spark, folder), sql, folder, tol=1e-9)

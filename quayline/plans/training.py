@@ -22,6 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayline.config import checkpoint_dir
 from quayline.functions.trees import feature_sql, probability
 from quayline.operators.metrics import approx_roc_auc, classification_metrics, roc_auc
 from quayline.operators.training import (
@@ -94,8 +95,11 @@ def export_order_rows(spark: SparkSession, tables_dir: str) -> tuple[Lake, DataF
 
 def prepare(export_rows: DataFrame, train_fraction: float = 0.8) -> PreparedData:
     """Split, fit the supplier encoding on train rows, apply it and assemble."""
-    split_rows = chronological_split(export_rows, train_fraction).persist(StorageLevel.MEMORY_AND_DISK)
-    risk = fit_supplier_risk(split_rows).persist(StorageLevel.MEMORY_AND_DISK)
+    # The split is materialised in the checkpoint folder: later steps read fixed
+    # labels, and nothing stays cached in executor memory after the job.
+    checkpoint_dir(export_rows.sparkSession)
+    split_rows = chronological_split(export_rows, train_fraction).checkpoint()
+    risk = fit_supplier_risk(split_rows)
     rate = training_rate(split_rows)
     mean_amount = training_mean_amount(split_rows)
     applied = apply_supplier_risk(split_rows, risk, rate)
@@ -105,10 +109,7 @@ def prepare(export_rows: DataFrame, train_fraction: float = 0.8) -> PreparedData
 
 def fit_delay_model(assembled: DataFrame, params: BoostingParams = BoostingParams()) -> tuple[GBTClassificationModel, DataFrame]:
     """Fit one classifier for all tenants on train rows; score the test rows."""
-    spark = assembled.sparkSession
-    from quayline.config import checkpoint_dir
-
-    checkpoint_dir(spark)
+    checkpoint_dir(assembled.sparkSession)
     vectors = as_vectors(assembled)
     train = vectors.where(F.col("split") == "train").select("feature_vector", "label_value").persist(
         StorageLevel.MEMORY_AND_DISK
@@ -341,7 +342,6 @@ def run_evaluate_registered_model(spark: SparkSession, tables_dir: str) -> DataF
     """Latest registered model of the source folder, evaluated on our holdout rows."""
     prepared = _prepared(spark, tables_dir)
     version, scored = score_with_registry(holdout_features(prepared.assembled), Registry.from_tables(spark, tables_dir))
-    scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
     metrics = classification_metrics(scored)
     auc = roc_auc(scored).first()["roc_auc"]
     return metrics.select(

@@ -12,7 +12,8 @@ import hashlib
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 LAKE_CONF = "spark.quayline.lake.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -65,3 +66,19 @@ def lake_for(spark: SparkSession, tables_dir: str) -> str:
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:10]
     name = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in os.path.basename(source))
     return f"{lake_root(spark)}/{name}-{tag}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and return it with its lineage cut.
+
+    The rows are cached while the checkpoint is written, so the plan runs once (a
+    plain reliable checkpoint computes its input twice: for the action and for the
+    files). Non-deterministic columns (generated ids, row tags) are therefore the
+    same in the checkpoint as in the run that produced them.
+    """
+    checkpoint_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayline.config import checkpoint_dir
+from quayline.config import materialize
 
 
 def exclusive_running_sums(df: DataFrame, order: list[Column], values: dict[str, Column],
@@ -23,14 +23,12 @@ def exclusive_running_sums(df: DataFrame, order: list[Column], values: dict[str,
     strictly before the row (ties in ``order`` must not occur, or are summed in an
     arbitrary but fixed order)."""
     spark = df.sparkSession
-    checkpoint_dir(spark)
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     value_cols = [v.alias(f"_v_{name}") for name, v in values.items()]
-    ranged = (
+    ranged = materialize(
         df.select("*", *value_cols)
         .repartitionByRange(parts, *order)
         .withColumn("_part", F.spark_partition_id())
-        .checkpoint()
     )
     totals = ranged.groupBy("_part").agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in values])
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

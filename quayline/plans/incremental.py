@@ -19,6 +19,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayline.config import materialize
 from quayline.operators.events import decode_events, dedupe_events, extract_payload, validate_events
 from quayline.plans.lake import open_lake
 from quayline.schemas import BRONZE_COLUMNS, SILVER_COLUMNS
@@ -55,7 +56,7 @@ def merge_slice(spark: SparkSession, slice_messages: DataFrame, table_path: str,
         current = stored.where(F.col("bucket").isin(touched)).select(*BRONZE_COLUMNS)
         candidates = candidates.unionByName(current)
     merged = validate_events(dedupe_events(candidates))
-    rows = _typed(merged).withColumn("bucket", bucket_of(F.col("event_id"), buckets)).checkpoint()
+    rows = materialize(_typed(merged).withColumn("bucket", bucket_of(F.col("event_id"), buckets)))
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayline.config import materialize
 from quayline.operators.scoring import (
     score_and_attribute,
     lookup_supplier_risk,
@@ -70,7 +71,7 @@ def run_scoring(spark: SparkSession, requests: DataFrame, registry: Registry, lo
     for row in rejected.groupBy("rejection").count().collect():
         log.info("rejected %d requests: %s", row["count"], row["rejection"])
     explained = score_and_explain(requests, model).withColumn("_row", F.monotonically_increasing_id())
-    rows = prediction_log_rows(explained, model.name, F.lit(started).cast("timestamp")).checkpoint()
+    rows = materialize(prediction_log_rows(explained, model.name, F.lit(started).cast("timestamp")))
     written = append_table(rows, log_path, name="prediction_log")
     summaries = summarize_explanation(explained)
     log.info("logged %d predictions with model %s v%d", written, model.name, model.version)

@@ -22,7 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayline.config import checkpoint_dir
+from quayline.config import checkpoint_dir, materialize
 from quayline.functions.trees import feature_sql, probability
 from quayline.operators.metrics import approx_roc_auc, classification_metrics, roc_auc
 from quayline.operators.training import (
@@ -97,8 +97,7 @@ def prepare(export_rows: DataFrame, train_fraction: float = 0.8) -> PreparedData
     """Split, fit the supplier encoding on train rows, apply it and assemble."""
     # The split is materialised in the checkpoint folder: later steps read fixed
     # labels, and nothing stays cached in executor memory after the job.
-    checkpoint_dir(export_rows.sparkSession)
-    split_rows = chronological_split(export_rows, train_fraction).checkpoint()
+    split_rows = materialize(chronological_split(export_rows, train_fraction))
     risk = fit_supplier_risk(split_rows)
     rate = training_rate(split_rows)
     mean_amount = training_mean_amount(split_rows)

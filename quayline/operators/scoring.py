@@ -14,6 +14,7 @@ from quayline.functions.trees import (
     subset_values,
 )
 from quayline.operators.joins import join_lookup
+from quayline.operators.marts import scope_to_tenant
 from quayline.schemas import PREDICTION_LOG_COLUMNS, first_failure
 
 # Serving threshold: a request is high risk when its unrounded probability is at
@@ -153,7 +154,7 @@ def prediction_history(log: DataFrame, tenant_id: str | None, limit: int = 50) -
     """A tenant's newest predictions, newest first (ties by id), without ids of
     tenant and user. A null tenant matches nothing."""
     return (
-        log.where(F.col("tenant_id") == F.lit(tenant_id))
+        scope_to_tenant(log, tenant_id)
         .orderBy(F.desc("created_at"), F.asc("id"))
         .limit(limit)
         .select(*HISTORY_COLUMNS)

@@ -68,11 +68,13 @@ def fit_supplier_risk(split_rows: DataFrame) -> DataFrame:
 def rank_supplier_risk(risk: DataFrame) -> DataFrame:
     """Suppliers by descending score (ties by supplier), ranked from 1.
 
-    The ranking window spans the whole risk table, which has one row per supplier.
+    Supplier text is free-form, so the table is not assumed small: ranks come
+    from range-partitioned positions rather than one window over every row.
     """
-    ranking = Window.orderBy(F.desc("supplier_risk_score"), F.asc("supplier"))
-    return risk.select(
-        F.row_number().over(ranking).alias("rank"), "supplier", "supplier_risk_score", "train_rows"
+    order = [F.col("supplier_risk_score").desc_nulls_last(), F.col("supplier").asc_nulls_last()]
+    ranked = positional_index(risk, order, name="_pos")
+    return ranked.select(
+        (F.col("_pos") + 1).cast("int").alias("rank"), "supplier", "supplier_risk_score", "train_rows"
     ).orderBy("rank")
 
 

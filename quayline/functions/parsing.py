@@ -40,7 +40,9 @@ def truncated_int(text: Column) -> Column:
     (``'five'``) or lies outside the 32-bit range gives null.
     """
     whole = F.regexp_replace(text, r"^(\s*[+-]?\d+)\.\d*(\s*)$", "$1$2")
-    via_decimal = _try_cast(_try_cast(text, "decimal(38,18)"), "int")
+    # Other forms (exponents, a bare fraction) go through a decimal wide enough for
+    # every 32-bit integer (10 digits) and 28 fraction digits, then truncate.
+    via_decimal = _try_cast(_try_cast(text, "decimal(38,28)"), "int")
     return F.coalesce(_try_cast(whole, "int"), via_decimal)
 
 

@@ -47,9 +47,9 @@ silver AS (
   SELECT event_id, tenant_id, event_type, entity_id, payload, event_time,
     try_cast(trim(payload ->> 'amount_usd') AS DECIMAL(12, 2)) AS amount_usd,
     coalesce(try_cast(regexp_extract(trim(payload ->> 'delay_days'), '^([+-]?\d+)(\.\d*)?$', 1) AS INTEGER),
-             try_cast(trunc(try_cast(trim(payload ->> 'delay_days') AS DECIMAL(38, 18))) AS INTEGER)) AS delay_days,
+             try_cast(trunc(try_cast(trim(payload ->> 'delay_days') AS DECIMAL(38, 28))) AS INTEGER)) AS delay_days,
     coalesce(try_cast(regexp_extract(trim(payload ->> 'quantity_remaining'), '^([+-]?\d+)(\.\d*)?$', 1) AS INTEGER),
-             try_cast(trunc(try_cast(trim(payload ->> 'quantity_remaining') AS DECIMAL(38, 18))) AS INTEGER)) AS quantity_remaining,
+             try_cast(trunc(try_cast(trim(payload ->> 'quantity_remaining') AS DECIMAL(38, 28))) AS INTEGER)) AS quantity_remaining,
     payload ->> 'supplier' AS supplier,
     payload ->> 'po_entity_id' AS po_entity_id
   FROM validated WHERE validation_error IS NULL

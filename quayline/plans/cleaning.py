@@ -155,13 +155,14 @@ def run_conform_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conform_events(bronze_from_tables(spark, tables_dir))
 
 
-def publish_events(events: DataFrame, sink: str, fmt: str = "parquet", topic: str | None = None,
+def publish_events(events: DataFrame, sink: str, fmt: str = "json", topic: str | None = None,
                    partitions: int = 3, options: dict[str, str] | None = None) -> None:
     """Publish encoded events keyed by entity_id.
 
     To Kafka the key decides the partition through the producer's partitioner. A
-    file sink stores the messages split into ``partitions`` folders by a hash of
-    the key, so one entity's messages always share a folder.
+    file sink (JSON lines by default, one ``{"key", "value"}`` object per message)
+    stores the messages split into ``partitions`` folders by a hash of the key, so
+    one entity's messages always share a folder.
     """
     messages = encode_events(events)
     if fmt == "kafka":
@@ -185,7 +186,7 @@ def run_encode_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     silver = read_silver(spark, lake)
     sink = lake.table("outbox/erp_events")
     publish_events(silver, sink)
-    return read_table(spark, sink).select("key", "value")
+    return spark.read.schema("key string, value string").json(sink).select("key", "value")
 
 
 # ---- reference SQL (DuckDB) for the test-suite ------------------------------------

@@ -28,7 +28,12 @@ def latest_features(view: DataFrame) -> DataFrame:
     One ``min_by`` per tenant: rows are reduced on the map side before the
     shuffle, so a busy tenant costs no more than a quiet one.
     """
-    newest_first = F.struct((-F.unix_micros(F.col("event_date"))).alias("age"), F.col("event_type").alias("type"))
+    newest_first = F.struct(
+        F.col("event_date").isNull().alias("undated"),
+        (-F.unix_micros(F.col("event_date"))).alias("age"),
+        F.col("event_type").isNull().alias("untyped"),
+        F.col("event_type").alias("type"),
+    )
     row = F.struct(*[F.col(c) for c in VIEW_COLUMNS])
     return view.groupBy("tenant_id").agg(F.min_by(row, newest_first).alias("r")).select(
         *[F.col(f"r.{c}").alias(c) for c in VIEW_COLUMNS]

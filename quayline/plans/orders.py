@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayline.operators.events import silver_events
+from quayline.operators.events import decode_events, silver_events
 from quayline.operators.marts import (
     delay_rate_by_supplier,
     order_level,
@@ -22,7 +23,6 @@ from quayline.plans.sql_fragments import CLEANING_CTES, with_cleaning
 from quayline.schemas import ORDER_EXPORT_SCHEMA, ORDER_LEVEL_SCHEMA
 from quayline.sources.tables import overwrite_table, read_table
 from quayline.sources.topic import TopicSource, read_messages
-from quayline.operators.events import decode_events
 
 log = logging.getLogger(__name__)
 
@@ -75,7 +75,7 @@ def late_relabel(messages: DataFrame, cutoff) -> DataFrame:
         rows = order_level_from_silver(silver_events(decode_events(msgs)))
         return rows.groupBy("tenant_id", "po_entity_id").agg(F.max("was_delayed").alias(name))
 
-    before = labels(messages.where(F.col("timestamp") < F.lit(cutoff)), "was_delayed_before")
+    before = labels(messages.where(F.col("timestamp") < F.lit(cutoff).cast("timestamp")), "was_delayed_before")
     after = labels(messages, "was_delayed_after")
     joined = before.join(after, on=["tenant_id", "po_entity_id"], how="full")
     return joined.where(~F.col("was_delayed_before").eqNullSafe(F.col("was_delayed_after"))).select(
@@ -137,8 +137,7 @@ def run_late_relabel_report(spark: SparkSession, tables_dir: str, cutoff=None) -
     messages = read_messages(spark, TopicSource.from_tables(tables_dir))
     if cutoff is None:
         latest = messages.agg(F.max("timestamp").alias("t")).first()["t"]
-        cutoff = F.lit(latest) - F.expr("INTERVAL 30 DAYS") if latest is not None else F.lit(None).cast("timestamp")
-        cutoff = messages.sparkSession.range(1).select(cutoff.alias("c")).first()["c"]
+        cutoff = None if latest is None else latest - dt.timedelta(days=30)
     return late_relabel(messages, cutoff)
 
 

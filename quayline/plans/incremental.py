@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,9 +36,10 @@ def bucket_of(event_id: Column, buckets: int = BUCKETS) -> Column:
 
 
 def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored table, or None before the first slice has been merged."""
     try:
         return spark.read.parquet(path)
-    except Exception:
+    except AnalysisException:
         return None
 
 

@@ -17,6 +17,7 @@ import logging
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -173,11 +174,10 @@ def node_table(spark: SparkSession, model: GBTClassificationModel, model_path: s
 
 def register_model(spark: SparkSession, registry_path: str, run: TrainingRun) -> int:
     """Store a new version: MLlib model, node rows, supplier scores and run record."""
-    existing = None
     try:
         existing = Registry.at(spark, registry_path).latest_version()
-    except Exception:
-        existing = None
+    except AnalysisException:
+        existing = None  # an empty registry: this is version 1
     version = int(existing or 0) + 1
     model_path = f"{registry_path}/mllib/v{version}"
     run.model.write().overwrite().save(model_path)

@@ -230,15 +230,30 @@ def train_and_evaluate(export_rows: DataFrame, params: BoostingParams = Boosting
 RUN_RECORD_COLUMNS = ["train_rows", "test_rows", "train_positive_rate", "test_positive_rate",
                       "accuracy", "precision", "recall", "roc_auc"]
 
-_TRAINED: dict[tuple[str, str], TrainingRun] = {}
+_TRAINED: dict[tuple, TrainingRun] = {}
 
 
-def trained_for(spark: SparkSession, tables_dir: str) -> TrainingRun:
-    """Train (once per session and source folder) and register the delay model."""
-    key = (spark.sparkContext.applicationId, tables_dir)
+def export_fingerprint(export_rows: DataFrame) -> tuple[int, int]:
+    """Row count and a sum of row hashes: equal for equal exports (as multisets)."""
+    row = export_rows.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.coalesce(F.sum(F.xxhash64(*export_rows.columns).cast("decimal(38,0)")), F.lit(0)).alias("h"),
+    ).first()
+    return int(row["n"]), int(row["h"])
+
+
+def _training_key(spark: SparkSession, export_rows: DataFrame, params: BoostingParams) -> tuple:
+    return (spark.sparkContext.applicationId, export_fingerprint(export_rows), params)
+
+
+def trained_for(spark: SparkSession, tables_dir: str, params: BoostingParams = BoostingParams()) -> TrainingRun:
+    """The delay model for a source folder, trained and registered once per session
+    for the same export contents and parameters (boosting with a fixed seed is
+    deterministic, so a second fit would give the same trees)."""
+    lake, export_rows = export_order_rows(spark, tables_dir)
+    key = _training_key(spark, export_rows, params)
     if key not in _TRAINED:
-        lake, export_rows = export_order_rows(spark, tables_dir)
-        run = train_and_evaluate(export_rows)
+        run = train_and_evaluate(export_rows, params)
         run.version = register_model(spark, lake.registry, run)
         _TRAINED[key] = run
     return _TRAINED[key]
@@ -298,11 +313,13 @@ def run_feature_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_delay_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole training job; returns its run record as one row."""
+    """The whole training job: always fits and registers a new version; returns the
+    run record as one row."""
     lake, export_rows = export_order_rows(spark, tables_dir)
-    run = train_and_evaluate(export_rows)
+    params = BoostingParams()
+    run = train_and_evaluate(export_rows, params)
     run.version = register_model(spark, lake.registry, run)
-    _TRAINED[(spark.sparkContext.applicationId, tables_dir)] = run
+    _TRAINED[_training_key(spark, export_rows, params)] = run
     values = [run.record[c] for c in RUN_RECORD_COLUMNS]
     return spark.createDataFrame(
         [tuple(values)],

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,17 +49,24 @@ def merge_slice(spark: SparkSession, slice_messages: DataFrame, table_path: str,
 
     Returns the number of buckets rewritten. Rerunning a slice changes nothing.
     """
-    incoming = dedupe_events(decode_events(slice_messages)).withColumn("bucket", bucket_of(F.col("event_id"), buckets))
-    touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
-    if not touched:
-        return 0
-    stored = _stored(spark, table_path)
-    candidates = incoming.select(*BRONZE_COLUMNS)
-    if stored is not None:
-        current = stored.where(F.col("bucket").isin(touched)).select(*BRONZE_COLUMNS)
-        candidates = candidates.unionByName(current)
-    merged = validate_events(dedupe_events(candidates))
-    rows = materialize(_typed(merged).withColumn("bucket", bucket_of(F.col("event_id"), buckets)))
+    incoming = (
+        dedupe_events(decode_events(slice_messages))
+        .withColumn("bucket", bucket_of(F.col("event_id"), buckets))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    try:
+        touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
+        if not touched:
+            return 0
+        stored = _stored(spark, table_path)
+        candidates = incoming.select(*BRONZE_COLUMNS)
+        if stored is not None:
+            current = stored.where(F.col("bucket").isin(touched)).select(*BRONZE_COLUMNS)
+            candidates = candidates.unionByName(current)
+        merged = validate_events(dedupe_events(candidates))
+        rows = materialize(_typed(merged).withColumn("bucket", bucket_of(F.col("event_id"), buckets)))
+    finally:
+        incoming.unpersist()
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -48,6 +48,9 @@ log = logging.getLogger(__name__)
 
 MODEL_NAME = "delay_risk_gbt"
 
+# Suppliers named in the run's log report.
+REPORTED_SUPPLIERS = 20
+
 # Training rows per partition: two features per row, so partitions stay small in bytes.
 ROWS_PER_TRAINING_PARTITION = 500_000
 
@@ -220,7 +223,8 @@ def train_and_evaluate(export_rows: DataFrame, params: BoostingParams = Boosting
         "params": params.as_dict(),
         "features": list(MODEL_FEATURES),
     }
-    for row in rank_supplier_risk(prepared.risk).collect():
+    # Report the riskiest suppliers; the full table is stored with the model version.
+    for row in rank_supplier_risk(prepared.risk).limit(REPORTED_SUPPLIERS).collect():
         log.info("supplier risk #%d %r: %.4f", row["rank"], row["supplier"], row["supplier_risk_score"])
     for name, value in zip(MODEL_FEATURES, model.featureImportances.toArray().tolist()):
         log.info("feature importance %s: %.4f", name, value)

@@ -24,6 +24,22 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+# Largest generated method, in bytecode bytes, that whole-stage code generation
+# may produce. HotSpot does not JIT-compile methods above 8,000 bytes, and compiled
+# tree ensembles easily exceed that in one stage; above the limit Spark generates
+# code per expression instead, which it splits into small, compiled methods.
+HUGE_METHOD_LIMIT_CONF = "spark.sql.codegen.hugeMethodLimit"
+HUGE_METHOD_LIMIT = "8000"
+
+
+def configure_session(spark: SparkSession) -> None:
+    """Session settings every job relies on: UTC days, and generated code small
+    enough to be JIT-compiled (kept when the user has set a limit)."""
+    use_utc(spark)
+    if spark.conf.get(HUGE_METHOD_LIMIT_CONF, None) is None:
+        spark.conf.set(HUGE_METHOD_LIMIT_CONF, HUGE_METHOD_LIMIT)
+
+
 def _conf(spark: SparkSession, key: str) -> str | None:
     value = spark.conf.get(key, None)
     if value:

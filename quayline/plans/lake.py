@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayline.config import lake_for, use_utc
+from quayline.config import configure_session, lake_for
 from quayline.operators.events import decode_events, silver_events
 from quayline.sources.topic import TopicSource, read_messages
 
@@ -51,14 +51,14 @@ class Lake:
 
 
 def open_lake(spark: SparkSession, tables_dir: str) -> Lake:
-    """The lake for a source folder; also pins the session to UTC."""
-    use_utc(spark)
+    """The lake for a source folder; also applies the jobs' session settings."""
+    configure_session(spark)
     return Lake(lake_for(spark, tables_dir))
 
 
 def bronze_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded envelopes of every message in the source folder's topic dump."""
-    use_utc(spark)
+    configure_session(spark)
     return decode_events(read_messages(spark, TopicSource.from_tables(tables_dir)))
 
 

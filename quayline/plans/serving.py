@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayline.config import materialize
+from quayline.config import configure_session, materialize
 from quayline.operators.scoring import (
     score_and_attribute,
     lookup_supplier_risk,
@@ -65,6 +65,7 @@ def run_scoring(spark: SparkSession, requests: DataFrame, registry: Registry, lo
     The latest model is loaded once. New rows are checkpointed before they are
     appended, so the ids returned are exactly the ids stored.
     """
+    configure_session(spark)
     model = registry.load()
     started = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     rejected = validate_requests(requests).where(F.col("rejection").isNotNull())

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quayline.config import configure_session
 from quayline.operators.scoring import prediction_log_rows
 from quayline.plans.registry import Registry
 from quayline.plans.serving import score_and_explain
@@ -22,6 +23,7 @@ def start_scoring_stream(spark: SparkSession, requests_path: str, registry: Regi
                          checkpoint: str, available_now: bool = True,
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start scoring requests stored at ``requests_path`` as they arrive."""
+    configure_session(spark)
     model = registry.load()
     reader = spark.readStream.schema(REQUEST_SCHEMA)
     if max_files_per_trigger:

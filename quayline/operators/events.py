@@ -137,6 +137,11 @@ def cleaning_counts(validated_with_copies: DataFrame) -> DataFrame:
     )
 
 
+def pipeline_counts(bronze: DataFrame) -> DataFrame:
+    """One row of cleaning counts straight from bronze (see :func:`cleaning_counts`)."""
+    return cleaning_counts(validate_events(dedupe_events(bronze, with_copies=True)))
+
+
 def event_type_breakdown(silver: DataFrame) -> DataFrame:
     """Silver rows per event type."""
     return silver.groupBy("event_type").agg(F.count(F.lit(1)).alias("row_count"))

@@ -78,3 +78,8 @@ class Registry:
         )
         log.info("loaded model %s version %d with %d trees", ensemble.name, ensemble.version, len(ensemble.trees))
         return LoadedModel(ensemble=ensemble, supplier_risk=risk)
+
+
+def load_model(spark: SparkSession, root: str, version: int | None = None) -> LoadedModel:
+    """Load one version (the latest by default) of the registry stored at ``root``."""
+    return Registry.at(spark, root).load(version)

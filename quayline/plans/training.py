@@ -204,6 +204,11 @@ def register_model(spark: SparkSession, registry_path: str, run: TrainingRun) ->
     return version
 
 
+def save_model(spark: SparkSession, run: TrainingRun, root: str) -> int:
+    """Store a trained run as the next version of the registry at ``root``."""
+    return register_model(spark, root, run)
+
+
 def train_and_evaluate(export_rows: DataFrame, params: BoostingParams = BoostingParams()) -> TrainingRun:
     prepared = prepare(export_rows)
     model, holdout = fit_delay_model(prepared.assembled, params)

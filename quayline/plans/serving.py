@@ -43,6 +43,22 @@ def accepted_requests(requests: DataFrame) -> DataFrame:
     return validate_requests(requests).where(F.col("rejection").isNull()).drop("rejection")
 
 
+def split_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Valid requests (without the reason column) and rejected ones (with it)."""
+    flagged = validate_requests(requests)
+    return flagged.where(F.col("rejection").isNull()).drop("rejection"), flagged.where(F.col("rejection").isNotNull())
+
+
+def log_predictions(explained: DataFrame, model_name: str, log_path: str,
+                    created_at: dt.datetime | None = None) -> DataFrame:
+    """Append one audit row per explained request to the prediction log at
+    ``log_path``; returns the appended rows (ids as stored)."""
+    when = created_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    rows = materialize(prediction_log_rows(explained, model_name, F.lit(when).cast("timestamp")))
+    append_table(rows, log_path, name="prediction_log")
+    return rows
+
+
 def score_and_explain(requests: DataFrame, model: LoadedModel) -> DataFrame:
     """Valid requests looked up, scored and explained with one loaded model."""
     looked_up = lookup_supplier_risk(accepted_requests(requests), model.supplier_risk)
@@ -68,12 +84,12 @@ def run_scoring(spark: SparkSession, requests: DataFrame, registry: Registry, lo
     configure_session(spark)
     model = registry.load()
     started = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    rejected = validate_requests(requests).where(F.col("rejection").isNotNull())
+    _, rejected = split_requests(requests)
     for row in rejected.groupBy("rejection").count().collect():
         log.info("rejected %d requests: %s", row["count"], row["rejection"])
-    explained = score_and_explain(requests, model).withColumn("_row", F.monotonically_increasing_id())
-    rows = materialize(prediction_log_rows(explained, model.name, F.lit(started).cast("timestamp")))
-    written = append_table(rows, log_path, name="prediction_log")
+    explained = score_and_explain(requests, model)
+    rows = log_predictions(explained, model.name, log_path, started)
+    written = rows.count()
     summaries = summarize_explanation(explained)
     log.info("logged %d predictions with model %s v%d", written, model.name, model.version)
     return ScoringRun(logged=rows, rejected=rejected, summaries=summaries, rows_logged=written)

@@ -73,3 +73,23 @@ def test_scoring_service_logs_one_row_per_accepted_request(spark):
     assert _same(stored, logged)
     assert run.rejected.count() + accepted == requests.count()
     assert run.summaries.count() == accepted
+
+
+def test_logged_values_equal_score_and_explanation(spark):
+    folder = tables("odd")
+    scratch = tempfile.mkdtemp(prefix="quayline-service-")
+    run = serving.run_scoring(spark, serving.read_requests(spark, folder), Registry.from_tables(spark, folder),
+                              os.path.join(scratch, "log"))
+    logged = run.logged.select(
+        "tenant_id", "user_id", F.col("input_payload.supplier").alias("supplier"),
+        F.col("input_payload.amount_usd").alias("amount_usd"), F.col("prediction_value").alias("p"),
+        "is_high_risk", F.col("explanation")["supplier_risk_score"].alias("a"), F.col("explanation")["amount_usd"].alias("b"),
+    )
+    scored = serving.run_score_delay_risk(spark, folder)
+    explained = serving.run_explain_predictions(spark, folder)
+    joined = scored.join(explained.drop("supplier", "amount_usd"), "request_id").select(
+        "tenant_id", "user_id", "supplier", "amount_usd", F.col("delay_probability").alias("p"), "is_high_risk",
+        F.col("shap_supplier_risk_score").alias("a"), F.col("shap_amount_usd").alias("b"),
+    ).dropDuplicates()
+    # request ids repeat for resubmissions: compare distinct value rows both ways
+    assert _same(logged.dropDuplicates(), joined)

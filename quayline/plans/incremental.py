@@ -100,8 +100,14 @@ def slice_bounds(messages: DataFrame, slices: int) -> list:
     return sorted(set(b for b in (row["b"] or []) if b is not None))
 
 
-def merge_in_slices(spark: SparkSession, messages: DataFrame, table_path: str, bounds: list) -> None:
-    """Merge messages slice by slice, in broker-time order."""
+def merge_in_slices(spark: SparkSession, messages: DataFrame, table_path: str, bounds: list,
+                    buckets: int = BUCKETS) -> None:
+    """Merge messages slice by slice, in broker-time order.
+
+    ``buckets`` sets how finely the stored table is split; a slice rewrites only
+    the buckets its event ids fall in, so larger tables want more buckets. Keep it
+    fixed for the life of a table.
+    """
     edges = [None] + list(bounds) + [None]
     for low, high in zip(edges[:-1], edges[1:]):
         condition = F.lit(True)
@@ -109,14 +115,15 @@ def merge_in_slices(spark: SparkSession, messages: DataFrame, table_path: str, b
             condition = condition & (F.col("timestamp") >= F.lit(low))
         if high is not None:
             condition = condition & (F.col("timestamp") < F.lit(high))
-        rewritten = merge_slice(spark, messages.where(condition), table_path)
+        rewritten = merge_slice(spark, messages.where(condition), table_path, buckets)
         log.info("slice [%s, %s): %d buckets rewritten", low, high, rewritten)
 
 
-def run_incremental_silver_merge(spark: SparkSession, tables_dir: str, slices: int = 4) -> DataFrame:
+def run_incremental_silver_merge(spark: SparkSession, tables_dir: str, slices: int = 4,
+                                 buckets: int = BUCKETS) -> DataFrame:
     """Build silver by merging the topic dump in broker-time slices; returns silver."""
     lake = open_lake(spark, tables_dir)
     messages = read_messages(spark, TopicSource.from_tables(tables_dir))
     table_path = lake.table("incremental/validated_events")
-    merge_in_slices(spark, messages, table_path, slice_bounds(messages, slices))
+    merge_in_slices(spark, messages, table_path, slice_bounds(messages, slices), buckets)
     return silver_view(spark, table_path)

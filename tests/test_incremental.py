@@ -28,10 +28,10 @@ def messages(spark):
     return read_messages(spark, TopicSource.from_tables(tables("odd")))
 
 
-@pytest.mark.parametrize("slices", [1, 3, 6])
-def test_merge_equals_rebuild(spark, messages, slices):
+@pytest.mark.parametrize("slices,buckets", [(1, 64), (3, 64), (6, 64), (3, 5)])
+def test_merge_equals_rebuild(spark, messages, slices, buckets):
     path = tempfile.mkdtemp(prefix="quayline-merge-") + "/validated"
-    incremental.merge_in_slices(spark, messages, path, incremental.slice_bounds(messages, slices))
+    incremental.merge_in_slices(spark, messages, path, incremental.slice_bounds(messages, slices), buckets)
     bronze = bronze_from_tables(spark, tables("odd"))
     assert _same(incremental.silver_view(spark, path), silver_events(bronze))
     assert _same(incremental.dead_letter_view(spark, path), dead_letters(bronze))

@@ -93,3 +93,13 @@ def test_importances_and_registry_roundtrip(spark, trained):
     assert sum(importances.values()) == pytest.approx(1.0)
     row = training.run_model_registry_roundtrip(spark, tables("sf0.01")).first()
     assert row.tree_count == 150 and row.max_abs_probability_diff < 1e-9
+
+
+def test_export_fingerprint_tracks_contents_not_order(spark):
+    rows = [("t", f"PO-{i}", "S", float(i), None, i % 2, i % 5) for i in range(200)]
+    schema = "tenant_id string, po_entity_id string, supplier string, amount_usd double, order_date timestamp, was_delayed int, delay_days int"
+    a = spark.createDataFrame(rows, schema)
+    b = spark.createDataFrame(list(reversed(rows)), schema).repartition(5)
+    c = spark.createDataFrame(rows[:-1] + [("t", "PO-199", "S", 199.0, None, 0, 4)], schema)
+    assert training.export_fingerprint(a) == training.export_fingerprint(b)
+    assert training.export_fingerprint(a) != training.export_fingerprint(c)

@@ -7,18 +7,29 @@ known piece is far cheaper than encoding it again.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 
 # Known pieces held at most by one worker; beyond that the memory starts afresh.
-KNOWN_PIECES = 400_000
+KNOWN_PIECES = 1_000_000
+
+
+def flattened(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of ``lists`` in one array, and the length of each list."""
+    lengths = np.fromiter(map(len, lists), np.int64, len(lists))
+    return np.fromiter(chain.from_iterable(lists), np.uint32, int(lengths.sum())), lengths
 
 
 class PieceMemory:
-    """Token ids by piece, kept flat so that whole texts are assembled by numpy."""
+    """Token ids by piece, kept flat so that whole texts are assembled by numpy.
+
+    ``encode`` gives the ids of new pieces in one array, and how many each piece has.
+    """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
         self.encode = encode
         self._forget()
 
@@ -34,12 +45,11 @@ class PieceMemory:
         if len(self.index) + len(new) > KNOWN_PIECES:
             self._forget()
             new = list(pieces)
-        ids = self.encode(new)
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+        ids, lengths = self.encode(new)
         starts = len(self.flat) + np.cumsum(lengths) - lengths
         self.index.update(zip(new, range(len(self.index), len(self.index) + len(new))))
         self.starts, self.lengths = np.concatenate((self.starts, starts)), np.concatenate((self.lengths, lengths))
-        self.flat = np.concatenate((self.flat, np.fromiter((i for one in ids for i in one), np.uint32, int(lengths.sum()))))
+        self.flat = np.concatenate((self.flat, ids.astype(np.uint32)))
 
     def ids(self, texts: list[list[str]]) -> list[np.ndarray]:
         """Token ids of each text, given as its pieces."""
@@ -55,6 +65,10 @@ class PieceMemory:
         return found
 
 
-def space_pieces(text: str) -> list[str]:
-    """Pieces between spaces and line feeds, which every tokenizer treats as white space."""
-    return text.replace("\n", " ").split(" ")
+# A plain word and the punctuation that ends it, or else all up to the next white space.
+_PIECES = re.compile(r"[^\W_]++(?=[.,;:!?*#$%&]*+(?:[ \n]|\Z))|[.,;:!?*#$%&]++(?=[ \n]|\Z)|[^ \n]+")
+
+
+def word_pieces(text: str) -> list[str]:
+    """Pieces for tokenizers that drop white space and part letters from punctuation."""
+    return _PIECES.findall(text)

@@ -11,17 +11,19 @@ from __future__ import annotations
 import re
 import struct
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayline.llm.chunks import PieceMemory
+from quayline.llm.chunks import PieceMemory, flattened
 from quayline.llm.words import in_portions
 
 SPACE = "▁"  # stands for a space inside pieces
 UNIGRAM, BPE = 1, 2  # model types of the trainer settings
+TOGETHER = 5000  # pieces encoded in one batch
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6  # piece types
 
 
@@ -120,14 +122,18 @@ class Codec:
             for text, _, kind in self.model.pieces
         ]
 
-    def _encode(self, pieces: list[str]) -> list[list[int]]:
+    def _encode(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of each piece, led by 1 if the sentencepiece library gives the same."""
-        found = [e.ids for e in self.tokenizer.encode_batch(pieces, add_special_tokens=False)]
         lead = 1 if self.model.leading_space else 0
-        checked = self.library.encode([piece[lead:] for piece in pieces], num_threads=1)
         # The library adds the leading space itself, but not to an empty text.
         alone = [self.library.piece_to_id(SPACE)]
-        return [[int(ids == (other or alone)), *ids] for ids, other in zip(found, checked)]
+        found = []
+        for first in range(0, len(pieces), TOGETHER):
+            part = pieces[first:first + TOGETHER]
+            own = [e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+            checked = self.library.encode([piece[lead:] for piece in part], num_threads=1)
+            found += [[int(ids == (other or alone)), *ids] for ids, other in zip(own, checked)]
+        return flattened(found)
 
     def pieces(self, text: str) -> list[str]:
         if not text:
@@ -151,9 +157,15 @@ class Codec:
         return text[1:] if self.model.leading_space and text.startswith(" ") else text
 
 
+@lru_cache(maxsize=1)
+def _codec(model: bytes) -> Codec:
+    """The codec of a worker, kept with its memory for the next tasks."""
+    return Codec(model)
+
+
 def _encode(model):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(model.value)
+        codec = _codec(model.value)
         for batch in batches:
             rows = list(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
             for portion in in_portions(rows, lambda row: len(row[1]), 1 << 20):
@@ -168,7 +180,7 @@ def _encode(model):
 
 def _decode(model):
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(model.value)
+        codec = _codec(model.value)
         for batch in batches:
             for first in range(0, batch.num_rows, 200):
                 part = batch.slice(first, 200)

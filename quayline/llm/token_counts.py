@@ -11,13 +11,14 @@ import heapq
 import json
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayline.llm.chunks import PieceMemory, space_pieces
+from quayline.llm.chunks import PieceMemory, word_pieces
 from quayline.llm.words import in_portions
 
 
@@ -74,14 +75,20 @@ class MergeCounter:
         return plain + len(parts) // 2
 
 
+@lru_cache(maxsize=1)
+def _piece_memory(vocabulary_json: str) -> PieceMemory:
+    """The memory of a worker, kept for its next tasks."""
+    counter = MergeCounter(vocabulary_json)
+    return PieceMemory(lambda pieces: (np.array([counter.piece(piece) for piece in pieces]), np.ones(len(pieces), np.int64)))
+
+
 def _count(vocabulary):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = MergeCounter(vocabulary.value)
-        memory = PieceMemory(lambda pieces: [[counter.piece(piece)] for piece in pieces])
+        memory = _piece_memory(vocabulary.value)
         for batch in batches:
             rows = list(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
             for portion in in_portions(rows, lambda row: len(row[1])):
-                counts = [int(found.sum(dtype=np.int64)) for found in memory.ids([space_pieces(text) for _, text in portion])]
+                counts = [int(found.sum(dtype=np.int64)) for found in memory.ids([word_pieces(text) for _, text in portion])]
                 yield pa.RecordBatch.from_arrays([
                     pa.array([doc for doc, _ in portion], pa.int64()),
                     pa.array([len(text.encode()) for _, text in portion], pa.int64()),

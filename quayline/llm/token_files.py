@@ -13,6 +13,7 @@ from __future__ import annotations
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayline.llm.chunks import PieceMemory, space_pieces
+from quayline.llm.chunks import PieceMemory, flattened, word_pieces
 from quayline.llm.words import in_portions
 
 SEEK_TABLE_MAGIC = 0x184D2A5E  # skippable frame that holds the seek table
@@ -77,12 +78,39 @@ class TokenFile:
         return None
 
 
+PORTION = 2 << 20  # characters of text handled at once
+TOGETHER = 1000  # pieces encoded as one text
+
+
+@lru_cache(maxsize=1)
+def _piece_memory(tokenizer_json: str) -> PieceMemory:
+    """The memory of a worker, kept for its next tasks.
+
+    New pieces are encoded many at once, parted by a special token, because the library
+    spends more on a call than on a short piece. Pieces that hold the token go alone.
+    """
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    mark, token = next(((k, t.content) for k, t in tokenizer.get_added_tokens_decoder().items() if t.special), (None, None))
+
+    def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        if mark is None or any(token in piece for piece in pieces):
+            return flattened([tokenizer.encode(piece, add_special_tokens=False).ids for piece in pieces])
+        found, lengths = [], []
+        for first in range(0, len(pieces), TOGETHER):
+            ids = np.array(tokenizer.encode(token.join(pieces[first:first + TOGETHER]), add_special_tokens=False).ids, dtype=np.int64)
+            marks = np.flatnonzero(ids == mark)
+            lengths.append(np.diff(np.concatenate(([-1], marks, [len(ids)]))) - 1)
+            found.append(np.delete(ids, marks))
+        return np.concatenate(found), np.concatenate(lengths)
+
+    return PieceMemory(encode)
+
+
 def _write(tokenizer_json, end_id: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(tokenizer_json.value)
-        memory = PieceMemory(lambda pieces: [e.ids for e in tokenizer.encode_batch(pieces, add_special_tokens=False)])
+        memory = _piece_memory(tokenizer_json.value)
         packer = zstandard.ZstdCompressor(level=1)
         frames, entries, held = [], [], 0
 
@@ -92,8 +120,8 @@ def _write(tokenizer_json, end_id: int):
 
         for batch in batches:
             rows = list(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
-            for portion in in_portions(rows, lambda row: len(row[1])):
-                for (doc, _), ids in zip(portion, memory.ids([space_pieces(text) for _, text in portion])):
+            for portion in in_portions(rows, lambda row: len(row[1]), PORTION):
+                for (doc, _), ids in zip(portion, memory.ids([word_pieces(text) for _, text in portion])):
                     plain = struct.pack("<q", NO_ID if doc is None else doc) + ids.astype("<u4").tobytes() + struct.pack("<I", end_id)
                     frames.append(packer.compress(plain))
                     entries.append((len(frames[-1]), len(plain), xxhash.xxh64_intdigest(plain) & 0xFFFFFFFF))

@@ -164,7 +164,7 @@ def near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
     )
     placed = placed.select("doc_id", "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     verified = (
-        source.join(placed, "doc_id")
+        source.join(placed.hint("merge"), "doc_id")  # candidates grow with the corpus
         .groupBy("component", "low", "high")
         .applyInArrow(_verify(shingle_words, percent), "doc_id long, linked_to long")
     )

@@ -32,7 +32,7 @@ from quayline.llm.words import BASE, BASE_INVERSE, BYTE_VALUES, in_portions, mix
 LENGTH = 50  # bytes of a string that must not repeat
 ANCHOR = 28  # bytes of an anchor
 SIDE = LENGTH - ANCHOR  # surrounding bytes on either side that matter
-PART_BYTES = 16 << 20  # text for each group of anchors
+PART_BYTES = 8 << 20  # text for each group of anchors
 PIECE = 1 << 21  # bytes of one text handled at once
 
 
@@ -80,9 +80,29 @@ def _by_document(docs: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, np
     yield from zip(docs[np.concatenate(([0], cuts))].tolist() if len(docs) else [], np.split(values, cuts))
 
 
-def _pack(rows: list[tuple]) -> pa.RecordBatch:
-    parts, docs, hashes = zip(*rows) if rows else ((), (), ())
-    return pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array(docs, pa.binary()), pa.array(hashes, pa.binary())], ["part", "docs", "hashes"])
+PACKED = "part int, docs binary, found binary"
+
+
+def _packed(part: np.ndarray, docs: np.ndarray, found: np.ndarray) -> pa.Table:
+    """One row per part with the documents that go there and what was found in each."""
+    order = np.argsort(part, kind="stable")
+    cuts = np.flatnonzero(np.diff(part[order])) + 1
+    rows = [at for at in np.split(order, cuts) if len(at)]
+    return pa.table({
+        "part": pa.array([int(part[at[0]]) for at in rows], pa.int32()),
+        "docs": pa.array([docs[at].tobytes() for at in rows], pa.binary()),
+        "found": pa.array([found[at].tobytes() for at in rows], pa.binary()),
+    })
+
+
+def _gather(width: int):
+    """All that was found in each document: ``doc_id, found``, ``width`` numbers a finding."""
+    def gather(table: pa.Table) -> pa.Table:
+        docs = np.frombuffer(b"".join(table.column("docs").to_pylist()), dtype=np.int64)
+        found = np.frombuffer(b"".join(table.column("found").to_pylist()), dtype=np.int64).reshape(-1, width)
+        rows = list(_by_document(docs, found))
+        return pa.table({"doc_id": pa.array([d for d, _ in rows], pa.int64()), "found": pa.array([f.tobytes() for _, f in rows], pa.binary())})
+    return gather
 
 
 def _offer(parts: int):
@@ -104,26 +124,24 @@ def _offer(parts: int):
                 third = np.zeros(len(docs), dtype=bool)
                 third[2:] = hashes[2:] == hashes[:-2]
                 part = np.where(third, -1 - (docs % parts), (hashes >> np.uint64(20)) % np.uint64(parts))
-                part = part.astype(np.int64)
-                order = np.argsort(part, kind="stable")
-                cuts = np.flatnonzero(np.diff(part[order])) + 1
-                yield _pack([(int(part[at[0]]), docs[at].tobytes(), hashes[at].tobytes()) for at in np.split(order, cuts) if len(at)])
+                yield from _packed(part.astype(np.int64), docs, hashes).to_batches()
     return offer
 
 
-def _shared(table: pa.Table) -> pa.Table:
-    """Anchors of several documents, as ``doc_id, hashes``."""
-    docs = np.frombuffer(b"".join(table.column("docs").to_pylist()), dtype=np.int64)
-    hashes = np.frombuffer(b"".join(table.column("hashes").to_pylist()), dtype=np.uint64)
-    if table.column("part")[0].as_py() >= 0:
-        order = np.argsort(hashes, kind="stable")
-        docs, hashes = docs[order], hashes[order]
-        cuts = np.concatenate(([0], np.flatnonzero(np.diff(hashes)) + 1))
-        several = np.minimum.reduceat(docs, cuts) < np.maximum.reduceat(docs, cuts)
-        several = np.repeat(several, np.diff(np.concatenate((cuts, [len(docs)]))))
-        docs, hashes = docs[several], hashes[several]
-    found = list(_by_document(docs, hashes))
-    return pa.table({"doc_id": pa.array([d for d, _ in found], pa.int64()), "hashes": pa.array([h.tobytes() for _, h in found], pa.binary())})
+def _shared(parts: int):
+    """Anchors of several documents, packed by document."""
+    def shared(table: pa.Table) -> pa.Table:
+        docs = np.frombuffer(b"".join(table.column("docs").to_pylist()), dtype=np.int64)
+        hashes = np.frombuffer(b"".join(table.column("found").to_pylist()), dtype=np.uint64)
+        if table.column("part")[0].as_py() >= 0:
+            order = np.argsort(hashes, kind="stable")
+            docs, hashes = docs[order], hashes[order]
+            cuts = np.concatenate(([0], np.flatnonzero(np.diff(hashes)) + 1))
+            several = np.minimum.reduceat(docs, cuts) < np.maximum.reduceat(docs, cuts)
+            several = np.repeat(several, np.diff(np.concatenate((cuts, [len(docs)]))))
+            docs, hashes = docs[several], hashes[several]
+        return _packed(docs % parts, docs, hashes)
+    return shared
 
 
 def _surroundings(parts: int):
@@ -135,15 +153,23 @@ def _surroundings(parts: int):
                 owner, at, hashes = anchors([text for _, text, _ in portion])
                 bounds = np.searchsorted(owner, np.arange(len(portion) + 1))
                 seen: dict[bytes, int] = {}
-                out = []
+                out, runs = [], []
                 for k, (doc, text, wanted) in enumerate(portion):
                     own = slice(bounds[k], bounds[k + 1])
-                    shared = np.isin(hashes[own], np.frombuffer(b"".join(wanted), dtype=np.uint64))
+                    shared = np.isin(hashes[own], np.frombuffer(wanted, dtype=np.uint64))
+                    repeat = None  # the open run of surroundings that an earlier document here has
                     for p, value in zip(at[own][shared].tolist(), hashes[own][shared].tolist()):
                         left = min(p, SIDE)
                         around = bytes([left]) + text[p - left:p + ANCHOR + SIDE]
-                        known = seen.setdefault(around, doc) < doc
-                        out.append((-1 - doc % parts if known else (value >> 20) % parts, doc, p - left, around if not known else len(around).to_bytes(1, "big")))
+                        if seen.setdefault(around, doc) >= doc:
+                            out.append(((value >> 20) % parts, doc, p - left, around))
+                        elif len(around) > LENGTH:
+                            if repeat and p - left <= repeat[1]:
+                                repeat[1] = p - left + len(around) - 1
+                            else:
+                                repeat = [p - left, p - left + len(around) - 1]
+                                runs.append((doc, repeat))
+                out += [(-1 - doc % parts, doc, start, (end - start).to_bytes(8, "big")) for doc, (start, end) in runs]
                 columns = zip(*out) if out else [[]] * 4
                 yield pa.RecordBatch.from_arrays([pa.array(list(c), kind) for c, kind in zip(columns, (pa.int32(), pa.int64(), pa.int64(), pa.binary()))], ["part", "doc_id", "start", "around"])
     return surroundings
@@ -180,38 +206,30 @@ def string_classes(text: np.ndarray, length: int = LENGTH) -> np.ndarray:
     return bucket
 
 
-def _covered(table: pa.Table) -> pa.Table:
-    """Spans of each document that an earlier document holds too, as packed pairs."""
-    docs = table.column("doc_id").to_pylist()
-    starts = table.column("start").to_pylist()
-    around = table.column("around").to_pylist()
-    spans: dict[int, list[int]] = {}
-
-    def add(doc: int, start: int, end: int) -> None:
-        if end - start >= LENGTH:
-            spans.setdefault(doc, []).extend((start, end))
-
-    if table.column("part")[0].as_py() < 0:
-        for doc, start, length in zip(docs, starts, around):
-            add(doc, start, start + length[0] - 1)
-    else:
-        first: dict[bytes, int] = {}
-        for doc, text in zip(docs, around):
-            first[text] = min(doc, first.get(text, doc))
-        rivals: dict[bytes, list[tuple[int, bytes]]] = {}
-        for text, doc in first.items():
-            rivals.setdefault(text[1 + text[0]:1 + text[0] + ANCHOR], []).append((doc, text))
-        open_texts = [one for group in rivals.values() if len(group) > 1 for one in group]
-        partly = _first_holders(open_texts) if open_texts else {}
-        for doc, start, text in zip(docs, starts, around):
-            if first[text] < doc:
-                add(doc, start, start + len(text) - 1)
-            for low, high in partly.get(text, ()) if first[text] == doc else ():
-                add(doc, start + low, start + high)
-    return pa.table({
-        "doc_id": pa.array(list(spans), pa.int64()),
-        "spans": pa.array([np.array(s, dtype=np.int64).tobytes() for s in spans.values()], pa.binary()),
-    })
+def _covered(parts: int):
+    """Spans of each document that an earlier document holds too, packed by document."""
+    def covered(table: pa.Table) -> pa.Table:
+        docs, starts, around = (table.column(name).to_pylist() for name in ("doc_id", "start", "around"))
+        if table.column("part")[0].as_py() < 0:
+            spans = [(start, start + int.from_bytes(length, "big")) for start, length in zip(starts, around)]
+        else:
+            first: dict[bytes, int] = {}
+            for doc, text in zip(docs, around):
+                first[text] = min(doc, first.get(text, doc))
+            rivals: dict[bytes, list[tuple[int, bytes]]] = {}
+            for text, doc in first.items():
+                rivals.setdefault(text[1 + text[0]:1 + text[0] + ANCHOR], []).append((doc, text))
+            open_texts = [one for group in rivals.values() if len(group) > 1 for one in group]
+            partly = _first_holders(open_texts) if open_texts else {}
+            owners, spans = [], []
+            for doc, start, text in zip(docs, starts, around):
+                own = partly.get(text, ()) if first[text] == doc else [(0, len(text) - 1)] if len(text) > LENGTH else ()
+                owners += [doc] * len(own)
+                spans += [(start + low, start + high) for low, high in own]
+            docs = owners
+        docs = np.array(docs, dtype=np.int64)
+        return _packed(docs % parts, docs, np.array(spans, dtype=np.int64).reshape(-1, 2))
+    return covered
 
 
 def _first_holders(texts: list[tuple[int, bytes]]) -> dict[bytes, list[tuple[int, int]]]:
@@ -238,7 +256,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
         for doc, text, spans in zip(*(batch.column(k).to_pylist() for k in range(3))):
-            pairs = np.frombuffer(b"".join(spans or ()), dtype=np.int64).reshape(-1, 2)
+            pairs = np.frombuffer(spans or b"", dtype=np.int64).reshape(-1, 2)
             pairs = pairs[np.argsort(pairs[:, 0], kind="stable")]
             reach = np.maximum.accumulate(pairs[:, 1])
             cuts = np.flatnonzero(pairs[1:, 0] > reach[:-1]) + 1
@@ -267,14 +285,14 @@ def remove_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
     total = source.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // PART_BYTES + 1)
     compared = source.where(F.length("text") >= LENGTH).where("doc_id is not null")
-    offered = compared.mapInArrow(_offer(parts), "part int, docs binary, hashes binary")
-    shared = stored(offered.groupBy("part").applyInArrow(_shared, "doc_id long, hashes binary"), "shared-anchors")
-    wanted = shared.groupBy("doc_id").agg(F.collect_list("hashes").alias("hashes"))
-    around = compared.join(wanted, "doc_id").select("doc_id", "text", "hashes").mapInArrow(
+    offered = compared.mapInArrow(_offer(parts), PACKED)
+    shared = stored(offered.groupBy("part").applyInArrow(_shared(parts), PACKED), "shared-anchors")
+    wanted = shared.groupBy("part").applyInArrow(_gather(1), "doc_id long, found binary")
+    around = compared.join(wanted, "doc_id").select("doc_id", "text", "found").mapInArrow(
         _surroundings(parts), "part int, doc_id long, start long, around binary"
     )
-    spans = stored(around.groupBy("part").applyInArrow(_covered, "doc_id long, spans binary"), "repeated-spans")
-    spans = spans.groupBy("doc_id").agg(F.collect_list("spans").alias("spans"))
-    return source.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
+    spans = stored(around.groupBy("part").applyInArrow(_covered(parts), PACKED), "repeated-spans")
+    spans = spans.groupBy("part").applyInArrow(_gather(2), "doc_id long, found binary")
+    return source.join(spans, "doc_id", "left").select("doc_id", "text", "found").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     )

@@ -71,7 +71,8 @@ def lake_root(spark: SparkSession) -> str:
     configured = _conf(spark, LAKE_CONF)
     if configured:
         return configured.rstrip("/")
-    root = checkpoint_dir(spark).rstrip("/") + "/quayline"
+    # The folder as configured: Spark adds one of its own for each session below it.
+    root = (_conf(spark, CHECKPOINT_CONF) or checkpoint_dir(spark)).rstrip("/") + "/quayline"
     spark.conf.set(LAKE_CONF, root)
     return root
 

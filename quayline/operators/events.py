@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quayline.functions.ordering import survivor_order
 from quayline.functions.parsing import UTC_MICROS_FORMAT, money, truncated_int, zoned_timestamp
@@ -30,8 +31,12 @@ def decode_events(messages: DataFrame) -> DataFrame:
     object gives a null payload, and an event_time that is not a zoned ISO-8601
     instant gives null. Nothing raises.
     """
-    envelope = F.from_json(F.col("value").cast("string"), ENVELOPE_SCHEMA, {"mode": "PERMISSIVE"})
-    return messages.select(envelope.alias("e")).select(
+    # Read as the only element of an array, a value with anything after its object is
+    # malformed or has several elements.
+    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    wrapped = F.concat(F.lit("["), F.col("value").cast("string"), F.lit("]"))
+    envelopes = messages.select(F.from_json(wrapped, T.ArrayType(ENVELOPE_SCHEMA), strict).alias("found"))
+    return envelopes.select(F.when(F.size("found") == 1, F.get("found", F.lit(0))).alias("e")).select(
         F.col("e.event_id").alias("event_id"),
         F.col("e.tenant_id").alias("tenant_id"),
         F.col("e.event_type").alias("event_type"),

@@ -13,7 +13,6 @@ from quayline.functions.trees import (
     shapley_from_subsets,
     subset_values,
 )
-from quayline.operators.joins import join_lookup
 from quayline.operators.marts import scope_to_tenant
 from quayline.schemas import PREDICTION_LOG_COLUMNS, first_failure
 
@@ -37,7 +36,7 @@ def lookup_supplier_risk(valid: DataFrame, supplier_risk: DataFrame) -> DataFram
     """Attach the stored score of the exact supplier text; unknown suppliers get
     the unweighted mean of all stored scores."""
     mean = supplier_risk.agg(F.avg("supplier_risk_score").alias("m")).first()["m"]
-    joined = join_lookup(valid, supplier_risk.select("supplier", "supplier_risk_score"), on="supplier", how="left")
+    joined = valid.join(supplier_risk.select("supplier", "supplier_risk_score"), on="supplier", how="left")
     return joined.withColumn(
         "supplier_risk_score", F.coalesce(F.col("supplier_risk_score"), F.lit(mean).cast("double"))
     )

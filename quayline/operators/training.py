@@ -93,9 +93,8 @@ def apply_supplier_risk(split_rows: DataFrame, risk: DataFrame, fallback: float
     Train rows keep a null for a null supplier; test rows whose supplier is null or
     unseen get ``fallback`` (the overall training rate).
     """
-    from quayline.operators.joins import join_lookup
 
-    joined = join_lookup(split_rows, risk.select("supplier", "supplier_risk_score"), on="supplier", how="left")
+    joined = split_rows.join(risk.select("supplier", "supplier_risk_score"), on="supplier", how="left")
     score = F.when(
         (F.col("split") == "test") & F.col("supplier_risk_score").isNull(), F.lit(fallback).cast("double")
     ).otherwise(F.col("supplier_risk_score"))

@@ -15,6 +15,7 @@ partition rewrite, and no bucket can keep a stale dead letter.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -124,6 +125,7 @@ def run_incremental_silver_merge(spark: SparkSession, tables_dir: str, slices: i
     """Build silver by merging the topic dump in broker-time slices; returns silver."""
     lake = open_lake(spark, tables_dir)
     messages = read_messages(spark, TopicSource.from_tables(tables_dir))
-    table_path = lake.table("incremental/validated_events")
+    # A table of its own for each run: what another topic dump left can't mix in.
+    table_path = lake.table(f"incremental/{uuid.uuid4().hex}/validated_events")
     merge_in_slices(spark, messages, table_path, slice_bounds(messages, slices), buckets)
     return silver_view(spark, table_path)

@@ -26,10 +26,6 @@ from quayline.sources.topic import TopicSource, read_messages
 
 log = logging.getLogger(__name__)
 
-# Suppliers named in the job's log report.
-REPORTED_SUPPLIERS = 20
-
-
 def order_level_from_silver(silver: DataFrame, same_tenant: bool = False) -> DataFrame:
     return order_level(purchase_orders(silver), shipment_delays(silver), same_tenant=same_tenant)
 
@@ -41,11 +37,9 @@ def build_order_level(spark: SparkSession, lake: Lake) -> int:
     overall = overall_delay_rate(stored).first()
     rate = overall["delay_rate"]
     log.info("order_level: %d rows, overall delay rate %s", rows, "n/a" if rate is None else f"{rate:.2%}")
-    # Report the suppliers with the highest delay rates; run_delay_rate_by_supplier
-    # returns the full table.
-    ranked = delay_rate_by_supplier(stored).orderBy(F.desc("delay_rate"), "supplier")
-    for row in ranked.limit(REPORTED_SUPPLIERS).collect():
-        log.info("supplier %r: rate %.4f over %d rows", row["supplier"], row["delay_rate"] or 0.0, row["order_rows"])
+    report = lake.gold("delay_rate_by_supplier")
+    suppliers = overwrite_table(delay_rate_by_supplier(stored), report, name="delay_rate_by_supplier")
+    log.info("delay rates of %d suppliers: %s", suppliers, report)
     return rows
 
 

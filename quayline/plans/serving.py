@@ -153,11 +153,14 @@ def run_delay_scoring_service(spark: SparkSession, tables_dir: str) -> DataFrame
     return run.logged
 
 
-def run_prediction_history(spark: SparkSession, tables_dir: str, tenant_id: str | None = None) -> DataFrame:
-    """A tenant's 50 newest predictions; by default the busiest tenant's."""
+BUSIEST = object()  # stands for the tenant with the most predictions
+
+
+def run_prediction_history(spark: SparkSession, tables_dir: str, tenant_id: str | None | object = BUSIEST) -> DataFrame:
+    """A tenant's 50 newest predictions; by default the busiest tenant's. A null tenant has none."""
     open_lake(spark, tables_dir)
     log_df = read_prediction_log(spark, tables_dir)
-    if tenant_id is None:
+    if tenant_id is BUSIEST:
         tenant_id = busiest_tenant(log_df)
     return prediction_history(log_df, tenant_id, 50)
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import math
 import logging
 from dataclasses import dataclass, field
 
@@ -48,11 +47,9 @@ log = logging.getLogger(__name__)
 
 MODEL_NAME = "delay_risk_gbt"
 
-# Suppliers named in the run's log report.
-REPORTED_SUPPLIERS = 20
-
-# Training rows per partition: two features per row, so partitions stay small in bytes.
-ROWS_PER_TRAINING_PARTITION = 500_000
+# Partitions of the training rows. The count is part of the model: split points come from
+# samples drawn in each partition, so it must not follow the data or the cluster.
+TRAINING_PARTITIONS = 16
 
 
 @dataclass(frozen=True)
@@ -114,15 +111,13 @@ def fit_delay_model(assembled: DataFrame, params: BoostingParams = BoostingParam
     """Fit one classifier for all tenants on train rows; score the test rows."""
     checkpoint_dir(assembled.sparkSession)
     vectors = as_vectors(assembled)
-    train = vectors.where(F.col("split") == "train").select("feature_vector", "label_value").persist(
-        StorageLevel.MEMORY_AND_DISK
+    # Rows are placed and ordered by content: equal rows give equal trees, however they arrive.
+    train = (
+        vectors.where(F.col("split") == "train")
+        .repartition(TRAINING_PARTITIONS, "features", "label").sortWithinPartitions("features", "label")
+        .select("feature_vector", "label_value").persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
-        # Boosting runs one small job per tree level and round; partitions sized to
-        # the data (not to the cluster) keep those jobs from being all overhead.
-        rows = train.count()
-        wanted = max(1, math.ceil(rows / ROWS_PER_TRAINING_PARTITION))
-        sized = train.coalesce(wanted) if wanted < train.rdd.getNumPartitions() else train
         classifier = GBTClassifier(
             featuresCol="feature_vector",
             labelCol="label_value",
@@ -135,7 +130,7 @@ def fit_delay_model(assembled: DataFrame, params: BoostingParams = BoostingParam
             cacheNodeIds=False,
             checkpointInterval=10,
         )
-        model = classifier.fit(sized)
+        model = classifier.fit(train)
     finally:
         train.unpersist()
     holdout = model.transform(vectors.where(F.col("split") == "test")).select(
@@ -185,10 +180,12 @@ def register_model(spark: SparkSession, registry_path: str, run: TrainingRun) ->
     model_path = f"{registry_path}/mllib/v{version}"
     run.model.write().overwrite().save(model_path)
     nodes = node_table(spark, run.model, model_path, version)
-    nodes.write.mode("append").parquet(f"{registry_path}/model_nodes")
-    run.prepared.risk.select(
-        F.lit(version).cast("long").alias("model_version"), "supplier", "supplier_risk_score"
-    ).write.mode("append").parquet(f"{registry_path}/model_supplier_risk")
+    # Each version has its own folders, and its version row comes last: a retry after an
+    # interruption replaces what was left behind.
+    nodes.drop("model_version").write.mode("overwrite").parquet(f"{registry_path}/model_nodes/model_version={version}")
+    scores = f"{registry_path}/model_supplier_risk/model_version={version}"
+    run.prepared.risk.select("supplier", "supplier_risk_score").write.mode("overwrite").parquet(scores)
+    log.info("supplier risk scores: %s", scores)
     trained_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     version_row = spark.createDataFrame(
         [(version, MODEL_NAME, trained_at, 0.0, int(run.record.get("train_rows", 0)), len(run.model.trees), list(MODEL_FEATURES))],
@@ -228,9 +225,6 @@ def train_and_evaluate(export_rows: DataFrame, params: BoostingParams = Boosting
         "params": params.as_dict(),
         "features": list(MODEL_FEATURES),
     }
-    # Report the riskiest suppliers; the full table is stored with the model version.
-    for row in rank_supplier_risk(prepared.risk).limit(REPORTED_SUPPLIERS).collect():
-        log.info("supplier risk #%d %r: %.4f", row["rank"], row["supplier"], row["supplier_risk_score"])
     for name, value in zip(MODEL_FEATURES, model.featureImportances.toArray().tolist()):
         log.info("feature importance %s: %.4f", name, value)
     return TrainingRun(prepared=prepared, model=model, holdout=holdout, record=record)
@@ -251,8 +245,8 @@ def export_fingerprint(export_rows: DataFrame) -> tuple[int, int]:
     return int(row["n"]), int(row["h"])
 
 
-def _training_key(spark: SparkSession, export_rows: DataFrame, params: BoostingParams) -> tuple:
-    return (spark.sparkContext.applicationId, export_fingerprint(export_rows), params)
+def _training_key(spark: SparkSession, export_rows: DataFrame, params: BoostingParams, registry: str) -> tuple:
+    return (spark.sparkContext.applicationId, registry, export_fingerprint(export_rows), params)
 
 
 def trained_for(spark: SparkSession, tables_dir: str, params: BoostingParams = BoostingParams()) -> TrainingRun:
@@ -260,7 +254,7 @@ def trained_for(spark: SparkSession, tables_dir: str, params: BoostingParams = B
     for the same export contents and parameters (boosting with a fixed seed is
     deterministic, so a second fit would give the same trees)."""
     lake, export_rows = export_order_rows(spark, tables_dir)
-    key = _training_key(spark, export_rows, params)
+    key = _training_key(spark, export_rows, params, lake.registry)
     if key not in _TRAINED:
         run = train_and_evaluate(export_rows, params)
         run.version = register_model(spark, lake.registry, run)
@@ -328,7 +322,7 @@ def run_delay_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     params = BoostingParams()
     run = train_and_evaluate(export_rows, params)
     run.version = register_model(spark, lake.registry, run)
-    _TRAINED[_training_key(spark, export_rows, params)] = run
+    _TRAINED[_training_key(spark, export_rows, params, lake.registry)] = run
     values = [run.record[c] for c in RUN_RECORD_COLUMNS]
     return spark.createDataFrame(
         [tuple(values)],

@@ -25,7 +25,7 @@ def stream_source_path(tables_dir: str, name: str) -> str:
 
 def read_source(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType) -> DataFrame:
     """Read a source table against its declared schema."""
-    return spread(spark.read.schema(schema).parquet(source_path(tables_dir, name)))
+    return spark.read.schema(schema).parquet(source_path(tables_dir, name))
 
 
 def read_table(
@@ -57,17 +57,3 @@ def append_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT, name: str
     observation = Observation(name)
     df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("append").format(fmt).save(path)
     return int(observation.get.get("rows", 0))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least as many partitions as the session has cores.
-
-    Large inputs already split into many partitions and are returned as they are;
-    only an input read as very few partitions (one small file) is spread out so
-    that parsing runs on every core.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
-        return df.repartition(cores)
-    return df

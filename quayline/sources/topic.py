@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from quayline.schemas import MESSAGE_SCHEMA
-from quayline.sources.tables import source_path, spread
+from quayline.sources.tables import source_path
 
 TOPIC = "raw.erp.events"
 
@@ -47,7 +47,7 @@ def read_messages(spark: SparkSession, source: TopicSource) -> DataFrame:
             .options(**source.options)
         )
         return reader.load()
-    return spread(spark.read.format(source.fmt).schema(MESSAGE_SCHEMA).options(**source.options).load(source.path))
+    return spark.read.format(source.fmt).schema(MESSAGE_SCHEMA).options(**source.options).load(source.path)
 
 
 def read_message_stream(spark: SparkSession, source: TopicSource, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -123,3 +123,13 @@ def test_conform_fills_defaults_and_flags(spark, edge):
     assert errors["e9"] == "unknown_event_type" and errors["e10"] == "missing_tenant_id"
     assert errors["e11"] == "missing_entity_id" and errors["e1"] is None
     assert len(ids) == 15
+
+
+def test_malformed_envelopes_give_nulls(spark):
+    # Deliberately damaged messages, made up for the test.
+    good = '{"event_id": "e1", "payload": {"supplier": "A"}}'
+    bad = [good + " x", good + good, good + "," + good, good + "}", good.replace('"', "'"), '{"event_id": NaN}', "", "[" + good + "]"]
+    messages = spark.createDataFrame([(bytearray(v.encode()),) for v in [good, *bad]], "value binary")
+    rows = decode_events(messages).collect()
+    assert rows[0]["event_id"] == "e1"
+    assert [set(row) for row in rows[1:]] == [{None}] * len(bad)

@@ -103,3 +103,18 @@ def test_export_fingerprint_tracks_contents_not_order(spark):
     c = spark.createDataFrame(rows[:-1] + [("t", "PO-199", "S", 199.0, None, 0, 4)], schema)
     assert training.export_fingerprint(a) == training.export_fingerprint(b)
     assert training.export_fingerprint(a) != training.export_fingerprint(c)
+
+
+def test_training_ignores_how_rows_arrive(spark):
+    # More than 10,000 rows: above that, split points come from a sample.
+    rows = spark.range(12_000).select(
+        F.col("id").cast("string").alias("po_entity_id"), F.when(F.col("id") % 5 == 0, "test").otherwise("train").alias("split"),
+        F.array(F.rand(1), F.rand(2) * 1000).alias("features"), (F.rand(3) < 0.4).cast("int").alias("label"),
+    )
+    rows = rows.unionByName(rows.withColumn("po_entity_id", F.concat(F.lit("b"), "po_entity_id"))).checkpoint()
+    params = training.BoostingParams(rounds=2)
+    found = []
+    for arrived in (rows.coalesce(1), rows.repartition(7, "po_entity_id")):
+        _, holdout = training.fit_delay_model(arrived, params)
+        found.append({r.po_entity_id: round(r.delay_probability, 9) for r in holdout.collect()})
+    assert found[0] == found[1]

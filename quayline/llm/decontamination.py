@@ -32,6 +32,22 @@ def word_runs(texts: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
     return [(words, shingles(words, SEED_WORDS) if len(words) >= SEED_WORDS else words[:0]) for words in found]
 
 
+class RunSet:
+    """A set of run hashes; most other runs are ruled out by their first 20 bits."""
+
+    def __init__(self, runs: np.ndarray):
+        self.runs = np.unique(runs)
+        self.starts = np.zeros(1 << 20, dtype=bool)
+        self.starts[self.runs >> np.uint64(44)] = True
+
+    def find(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions in ``runs`` that hold a member, and its number in the set."""
+        at = np.flatnonzero(self.starts[runs >> np.uint64(44)])
+        number = np.minimum(np.searchsorted(self.runs, runs[at]), len(self.runs) - 1)
+        held = self.runs[number] == runs[at]
+        return at[held], number[held]
+
+
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     """Best local alignment score and the position in ``passage`` just after it.
 
@@ -64,12 +80,12 @@ class Seeds:
             for p in chosen:
                 places[int(runs[p])].append((k, p))
         self.places = dict(places)
-        self.runs = np.array(sorted(places), dtype=np.uint64)
+        self.runs = RunSet(np.array(list(places), dtype=np.uint64))
 
     def leaks(self, words: np.ndarray, runs: np.ndarray, least: float) -> list[tuple[int, float, int]]:
         """``item id, similarity, word position after the copy``, best copy of each item."""
         stretches = defaultdict(list)
-        for at in np.flatnonzero(np.isin(runs, self.runs)):
+        for at in self.runs.find(runs)[0]:
             for item, p in self.places[int(runs[at])]:
                 length = len(self.items[item])
                 low, high = max(0, int(at) - p - length // 4 - 1), int(at) - p + length + length // 4 + 1
@@ -108,13 +124,13 @@ def _frequency(docs: DataFrame, text: str, wanted) -> dict[int, int]:
     """In how many documents each wanted run occurs; one row per run and task is shuffled."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs = wanted.value
-        held = np.zeros(len(runs), dtype=np.int64)
+        held = np.zeros(len(runs.runs), dtype=np.int64)
         for batch in batches:
             for portion in in_portions(batch.column(0).to_pylist(), len):
                 for _, found in word_runs(portion):
-                    held[np.searchsorted(runs, np.unique(found[np.isin(found, runs)]))] += 1
+                    held[np.unique(runs.find(found)[1])] += 1
         seen = np.flatnonzero(held)
-        yield pa.RecordBatch.from_arrays([pa.array(runs[seen].view(np.int64)), pa.array(held[seen])], ["run", "documents"])
+        yield pa.RecordBatch.from_arrays([pa.array(runs.runs[seen].view(np.int64)), pa.array(held[seen])], ["run", "documents"])
 
     source = docs.select(F.coalesce(F.col(text), F.lit("")).cast("binary"))
     rows = source.mapInArrow(count, "run long, documents long").groupBy("run").agg(F.sum("documents")).collect()
@@ -127,7 +143,7 @@ def _seeds(docs: DataFrame, items: DataFrame, text: str, item_id: str, item_text
     for block in _item_blocks(items, item_id, item_text):
         runs = [runs for _, _, runs in block if len(runs)]
         if runs:
-            yield context.broadcast(Seeds(block, _frequency(docs, text, context.broadcast(np.unique(np.concatenate(runs))))))
+            yield context.broadcast(Seeds(block, _frequency(docs, text, context.broadcast(RunSet(np.concatenate(runs))))))
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, *, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id",

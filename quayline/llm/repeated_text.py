@@ -20,9 +20,11 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -95,11 +97,16 @@ def _packed(part: np.ndarray, docs: np.ndarray, found: np.ndarray) -> pa.Table:
     })
 
 
-def _gather(width: int):
+def _short(hashes: np.ndarray) -> np.ndarray:
+    """The upper half of each hash: enough to find an anchor again in its own document."""
+    return (hashes >> np.uint64(32)).astype(np.uint32)
+
+
+def _gather(kind: type, width: int):
     """All that was found in each document: ``doc_id, found``, ``width`` numbers a finding."""
     def gather(table: pa.Table) -> pa.Table:
         docs = np.frombuffer(b"".join(table.column("docs").to_pylist()), dtype=np.int64)
-        found = np.frombuffer(b"".join(table.column("found").to_pylist()), dtype=np.int64).reshape(-1, width)
+        found = np.frombuffer(b"".join(table.column("found").to_pylist()), dtype=kind).reshape(-1, width)
         rows = list(_by_document(docs, found))
         return pa.table({"doc_id": pa.array([d for d, _ in rows], pa.int64()), "found": pa.array([f.tobytes() for _, f in rows], pa.binary())})
     return gather
@@ -140,10 +147,30 @@ def _shared(parts: int):
             several = np.minimum.reduceat(docs, cuts) < np.maximum.reduceat(docs, cuts)
             several = np.repeat(several, np.diff(np.concatenate((cuts, [len(docs)]))))
             docs, hashes = docs[several], hashes[several]
-        return _packed(docs % parts, docs, hashes)
+        return _packed(docs % parts, docs, _short(hashes))
     return shared
 
 
+def _wrapped(rows: list[tuple[int, int, bytes]]) -> tuple[bytes, bytes]:
+    """``document, start, bytes`` of many surroundings in two compressed columns."""
+    places = np.array([(doc, start, len(around)) for doc, start, around in rows], dtype=np.int64)
+    packer = zstandard.ZstdCompressor(level=1)
+    return packer.compress(places.T.tobytes()), packer.compress(b"".join(around for _, _, around in rows))
+
+
+def _unwrapped(table: pa.Table) -> tuple[list[int], list[int], list[bytes]]:
+    """The documents, starts and bytes that ``_wrapped`` put together."""
+    reader = zstandard.ZstdDecompressor()
+    docs, starts, around = [], [], []
+    for places, joined in zip(table.column("places").to_pylist(), table.column("around").to_pylist()):
+        doc, start, length = np.frombuffer(reader.decompress(places), dtype=np.int64).reshape(3, -1)
+        text, ends = reader.decompress(joined), np.cumsum(length)
+        docs += doc.tolist()
+        starts += start.tolist()
+        around += [text[low:high] for low, high in zip((ends - length).tolist(), ends.tolist())]
+    return docs, starts, around
+
+
 def _surroundings(parts: int):
     """Shared anchors with the bytes around them; repeats inside a task are settled here."""
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,7 +183,7 @@ def _surroundings(parts: int):
                 out, runs = [], []
                 for k, (doc, text, wanted) in enumerate(portion):
                     own = slice(bounds[k], bounds[k + 1])
-                    shared = np.isin(hashes[own], np.frombuffer(wanted, dtype=np.uint64))
+                    shared = np.isin(_short(hashes[own]), np.frombuffer(wanted, dtype=np.uint32))
                     repeat = None  # the open run of surroundings that an earlier document here has
                     for p, value in zip(at[own][shared].tolist(), hashes[own][shared].tolist()):
                         left = min(p, SIDE)
@@ -170,8 +197,10 @@ def _surroundings(parts: int):
                                 repeat = [p - left, p - left + len(around) - 1]
                                 runs.append((doc, repeat))
                 out += [(-1 - doc % parts, doc, start, (end - start).to_bytes(8, "big")) for doc, (start, end) in runs]
-                columns = zip(*out) if out else [[]] * 4
-                yield pa.RecordBatch.from_arrays([pa.array(list(c), kind) for c, kind in zip(columns, (pa.int32(), pa.int64(), pa.int64(), pa.binary()))], ["part", "doc_id", "start", "around"])
+                out.sort(key=lambda one: one[0])
+                rows = [(part, *_wrapped([one[1:] for one in group])) for part, group in groupby(out, key=lambda one: one[0])]
+                columns = zip(*rows) if rows else [[]] * 3
+                yield pa.RecordBatch.from_arrays([pa.array(list(c), kind) for c, kind in zip(columns, (pa.int32(), pa.binary(), pa.binary()))], ["part", "places", "around"])
     return surroundings
 
 
@@ -209,7 +238,7 @@ def string_classes(text: np.ndarray, length: int = LENGTH) -> np.ndarray:
 def _covered(parts: int):
     """Spans of each document that an earlier document holds too, packed by document."""
     def covered(table: pa.Table) -> pa.Table:
-        docs, starts, around = (table.column(name).to_pylist() for name in ("doc_id", "start", "around"))
+        docs, starts, around = _unwrapped(table)
         if table.column("part")[0].as_py() < 0:
             spans = [(start, start + int.from_bytes(length, "big")) for start, length in zip(starts, around)]
         else:
@@ -287,12 +316,12 @@ def remove_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
     compared = source.where(F.length("text") >= LENGTH).where("doc_id is not null")
     offered = compared.mapInArrow(_offer(parts), PACKED)
     shared = stored(offered.groupBy("part").applyInArrow(_shared(parts), PACKED), "shared-anchors")
-    wanted = shared.groupBy("part").applyInArrow(_gather(1), "doc_id long, found binary")
+    wanted = shared.groupBy("part").applyInArrow(_gather(np.uint32, 1), "doc_id long, found binary")
     around = compared.join(wanted, "doc_id").select("doc_id", "text", "found").mapInArrow(
-        _surroundings(parts), "part int, doc_id long, start long, around binary"
+        _surroundings(parts), "part int, places binary, around binary"
     )
     spans = stored(around.groupBy("part").applyInArrow(_covered(parts), PACKED), "repeated-spans")
-    spans = spans.groupBy("part").applyInArrow(_gather(2), "doc_id long, found binary")
+    spans = spans.groupBy("part").applyInArrow(_gather(np.int64, 2), "doc_id long, found binary")
     return source.join(spans, "doc_id", "left").select("doc_id", "text", "found").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     )

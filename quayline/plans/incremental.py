@@ -1,15 +1,15 @@
 """Incremental cleaning: merge slices of new messages into silver by event_id.
 
 Instead of rebuilding from all history, each slice is decoded, reduced to one
-survivor per event_id and merged with the stored survivors of the same ids. The
+survivor per event_id and compared with the stored survivors of the same ids. The
 survivor rule (earliest event_time, then the tie-breaks of deduplication) is
 associative, so merging slices in any grouping gives exactly the full rebuild.
 
-Storage: one table of validated survivors, partitioned into hash buckets of
-event_id. A slice rewrites only the buckets it touches (dynamic partition
-overwrite). Silver is the bucket table's valid rows and the dead-letter table its
-rejected rows, so an event that moves from one to the other does so in the same
-partition rewrite, and no bucket can keep a stale dead letter.
+Storage: one append-only table, split into valid and rejected events. A merge
+appends the events that are new or win against the stored copy, and each winner
+names the merge whose row it replaces; readers leave replaced rows out. What a merge
+writes therefore grows with its slice, not with the table, and since it is a single
+append, an event never shows up in silver and the dead letters at once.
 """
 
 from __future__ import annotations
@@ -17,79 +17,81 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from quayline.config import materialize
+from quayline.functions.ordering import survivor_order
 from quayline.operators.events import decode_events, dedupe_events, extract_payload, validate_events
 from quayline.plans.lake import open_lake
-from quayline.schemas import BRONZE_COLUMNS, SILVER_COLUMNS
+from quayline.schemas import BRONZE_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA
 from quayline.sources.topic import TopicSource, read_messages
 
 log = logging.getLogger(__name__)
 
-BUCKETS = 64
-
-
-def bucket_of(event_id: Column, buckets: int = BUCKETS) -> Column:
-    return F.pmod(F.xxhash64(event_id), F.lit(buckets)).cast("int")
+TABLE_SCHEMA = T.StructType(
+    SILVER_SCHEMA.fields
+    + [
+        T.StructField("validation_error", T.StringType()),
+        T.StructField("replaces", T.StringType()),
+        T.StructField("rejected", T.BooleanType()),
+        T.StructField("merge", T.StringType()),
+    ]
+)
+
+
+def _current(spark: SparkSession, table_path: str) -> DataFrame:
+    """Stored rows that no later merge has replaced."""
+    stored = spark.read.schema(TABLE_SCHEMA).parquet(table_path)
+    replaced = stored.where(F.col("replaces").isNotNull()).select(
+        F.col("event_id").alias("replaced_id"), F.col("replaces").alias("replaced_merge")
+    )
+    same_row = F.col("event_id").eqNullSafe(F.col("replaced_id")) & (F.col("merge") == F.col("replaced_merge"))
+    return stored.join(replaced, same_row, "left_anti")
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored table, or None before the first slice has been merged."""
+def _stored_survivors(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """Id, merge and sort key of the stored events, or None before the first merge."""
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
+        current = _current(spark, table_path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
+    return current.select(
+        F.col("event_id").alias("stored_id"), F.col("merge").alias("replaces"), survivor_order().alias("stored_order")
+    )
 
 
-def merge_slice(spark: SparkSession, slice_messages: DataFrame, table_path: str, buckets: int = BUCKETS) -> int:
+def merge_slice(spark: SparkSession, slice_messages: DataFrame, table_path: str) -> int:
     """Upsert one slice of broker records into the validated-events table.
 
-    Returns the number of buckets rewritten. Rerunning a slice changes nothing.
+    Returns the number of rows written. Rerunning a slice writes none.
     """
-    incoming = (
-        dedupe_events(decode_events(slice_messages))
-        .withColumn("bucket", bucket_of(F.col("event_id"), buckets))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    try:
-        touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
-        if not touched:
-            return 0
-        stored = _stored(spark, table_path)
-        candidates = incoming.select(*BRONZE_COLUMNS)
-        if stored is not None:
-            current = stored.where(F.col("bucket").isin(touched)).select(*BRONZE_COLUMNS)
-            candidates = candidates.unionByName(current)
-        merged = validate_events(dedupe_events(candidates))
-        rows = materialize(_typed(merged).withColumn("bucket", bucket_of(F.col("event_id"), buckets)))
-    finally:
-        incoming.unpersist()
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(table_path)
+    incoming = dedupe_events(decode_events(slice_messages))
+    stored = _stored_survivors(spark, table_path)
+    if stored is None:
+        winners = incoming.withColumn("replaces", F.lit(None).cast("string"))
+    else:
+        wins = F.col("replaces").isNull() | (survivor_order() < F.col("stored_order"))
+        winners = incoming.join(stored, F.col("event_id").eqNullSafe(F.col("stored_id")), "left").where(wins)
+    rows = extract_payload(validate_events(winners)).select(
+        *SILVER_COLUMNS, "validation_error", "replaces",
+        F.col("validation_error").isNotNull().alias("rejected"),
+        F.lit(f"merge-{uuid.uuid4().hex}").alias("merge"),
     )
-    return len(touched)
-
-
-def _typed(validated: DataFrame) -> DataFrame:
-    """Validated survivors with silver's typed payload columns."""
-    return extract_payload(validated).select(*SILVER_COLUMNS, "validation_error")
+    written = Observation("merged")
+    rows.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("append").partitionBy("rejected", "merge").parquet(table_path)
+    return int(written.get.get("rows", 0))
 
 
 def silver_view(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).where(F.col("validation_error").isNull()).select(*SILVER_COLUMNS)
+    return _current(spark, table_path).where(~F.col("rejected")).select(*SILVER_COLUMNS)
 
 
 def dead_letter_view(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).where(F.col("validation_error").isNotNull()).select(
-        *BRONZE_COLUMNS, "validation_error"
-    )
+    return _current(spark, table_path).where(F.col("rejected")).select(*BRONZE_COLUMNS, "validation_error")
 
 
 def slice_bounds(messages: DataFrame, slices: int) -> list:
@@ -101,14 +103,8 @@ def slice_bounds(messages: DataFrame, slices: int) -> list:
     return sorted(set(b for b in (row["b"] or []) if b is not None))
 
 
-def merge_in_slices(spark: SparkSession, messages: DataFrame, table_path: str, bounds: list,
-                    buckets: int = BUCKETS) -> None:
-    """Merge messages slice by slice, in broker-time order.
-
-    ``buckets`` sets how finely the stored table is split; a slice rewrites only
-    the buckets its event ids fall in, so larger tables want more buckets. Keep it
-    fixed for the life of a table.
-    """
+def merge_in_slices(spark: SparkSession, messages: DataFrame, table_path: str, bounds: list) -> None:
+    """Merge messages slice by slice, in broker-time order."""
     edges = [None] + list(bounds) + [None]
     for low, high in zip(edges[:-1], edges[1:]):
         condition = F.lit(True)
@@ -116,16 +112,15 @@ def merge_in_slices(spark: SparkSession, messages: DataFrame, table_path: str, b
             condition = condition & (F.col("timestamp") >= F.lit(low))
         if high is not None:
             condition = condition & (F.col("timestamp") < F.lit(high))
-        rewritten = merge_slice(spark, messages.where(condition), table_path, buckets)
-        log.info("slice [%s, %s): %d buckets rewritten", low, high, rewritten)
+        written = merge_slice(spark, messages.where(condition), table_path)
+        log.info("slice [%s, %s): %d rows written", low, high, written)
 
 
-def run_incremental_silver_merge(spark: SparkSession, tables_dir: str, slices: int = 4,
-                                 buckets: int = BUCKETS) -> DataFrame:
+def run_incremental_silver_merge(spark: SparkSession, tables_dir: str, slices: int = 4) -> DataFrame:
     """Build silver by merging the topic dump in broker-time slices; returns silver."""
     lake = open_lake(spark, tables_dir)
     messages = read_messages(spark, TopicSource.from_tables(tables_dir))
     # A table of its own for each run: what another topic dump left can't mix in.
     table_path = lake.table(f"incremental/{uuid.uuid4().hex}/validated_events")
-    merge_in_slices(spark, messages, table_path, slice_bounds(messages, slices), buckets)
+    merge_in_slices(spark, messages, table_path, slice_bounds(messages, slices))
     return silver_view(spark, table_path)

@@ -28,10 +28,10 @@ def messages(spark):
     return read_messages(spark, TopicSource.from_tables(tables("odd")))
 
 
-@pytest.mark.parametrize("slices,buckets", [(1, 64), (3, 64), (6, 64), (3, 5)])
-def test_merge_equals_rebuild(spark, messages, slices, buckets):
+@pytest.mark.parametrize("slices", [1, 3, 6])
+def test_merge_equals_rebuild(spark, messages, slices):
     path = tempfile.mkdtemp(prefix="quayline-merge-") + "/validated"
-    incremental.merge_in_slices(spark, messages, path, incremental.slice_bounds(messages, slices), buckets)
+    incremental.merge_in_slices(spark, messages, path, incremental.slice_bounds(messages, slices))
     bronze = bronze_from_tables(spark, tables("odd"))
     assert _same(incremental.silver_view(spark, path), silver_events(bronze))
     assert _same(incremental.dead_letter_view(spark, path), dead_letters(bronze))
@@ -44,10 +44,35 @@ def test_rerunning_a_slice_changes_nothing(spark, messages):
     before = incremental.silver_view(spark, path).cache()
     before.count()
     first_slice = messages.where(F.col("timestamp") < F.lit(bounds[0]))
-    incremental.merge_slice(spark, first_slice, path)
+    assert incremental.merge_slice(spark, first_slice, path) == 0
     assert _same(incremental.silver_view(spark, path), before)
 
 
+def test_rows_written_grow_with_the_slice(spark, messages):
+    path = tempfile.mkdtemp(prefix="quayline-merge-") + "/validated"
+    last = messages.agg(F.max("timestamp")).first()[0]
+    newest = F.col("timestamp") == F.lit(last)
+    stored = incremental.merge_slice(spark, messages.where(~newest), path)
+    written = incremental.merge_slice(spark, messages.where(newest), path)
+    assert written <= messages.where(newest).count() < stored
+    assert spark.read.parquet(path).count() == stored + written
+
+
+def test_event_replaced_twice_is_stored_once_per_view(spark):
+    # Made-up messages: each later copy of the order has an earlier event time.
+    body = '{"event_id":%s,"tenant_id":"a","event_type":"purchase_order_created","entity_id":"P1","payload":{},"event_time":"2026-01-0%dT00:00:00Z"}'
+    rows = [
+        (None, (body % (event_id, 9 - k)).encode(), "t", 0, k, dt.datetime(2026, 1, 10 + k), 0)
+        for k in range(4) for event_id in ('"z1"', "null")
+    ]
+    msgs = spark.createDataFrame(rows, MESSAGE_SCHEMA)
+    path = tempfile.mkdtemp(prefix="quayline-merge-") + "/validated"
+    for k in range(4):
+        assert incremental.merge_slice(spark, msgs.where(F.col("offset") == k), path) == 2
+    views = (incremental.silver_view(spark, path), incremental.dead_letter_view(spark, path))
+    assert sorted((str(r.event_id), r.event_time.day) for view in views for r in view.collect()) == [("None", 6), ("z1", 6)]
+
+
 def test_late_copy_with_earlier_time_moves_event_to_dead_letters(spark):
     # Made-up messages: a valid order, then a later-arriving copy with an earlier
     # event time and no tenant, which wins deduplication and is rejected.

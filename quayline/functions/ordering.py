@@ -31,3 +31,11 @@ def survivor_order() -> Column:
     parts.append(F.col("payload").isNull().alias("payload_null"))
     parts.append(payload_order(F.col("payload")).alias("payload"))
     return F.struct(*parts)
+
+
+def payload_of(order: Column) -> Column:
+    """The payload map inside a sort key. Where a JSON object repeats a key, its
+    smallest value stays, since Spark builds no map with repeated keys."""
+    entries = order["payload"]
+    once = F.filter(entries, lambda e, at: (at == 0) | (F.get(entries, at - 1)["k"] != e["k"]))
+    return F.map_from_entries(F.transform(once, lambda e: F.struct(e["k"], e["v"])))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quayline.functions.ordering import survivor_order
+from quayline.functions.ordering import payload_of, survivor_order
 from quayline.functions.parsing import UTC_MICROS_FORMAT, money, truncated_int, zoned_timestamp
 from quayline.schemas import (
     BRONZE_COLUMNS,
@@ -69,16 +69,17 @@ def dedupe_events(bronze: DataFrame, with_copies: bool = False) -> DataFrame:
 
     All null ids form one group. The survivor is the copy with the earliest
     event_time (null last), then the smallest tenant_id, event_type, entity_id and
-    payload. It is computed as a ``min_by`` aggregation, so copies are reduced on
-    the map side before the shuffle and a hot event_id never lands whole in one
-    task. ``with_copies`` adds the group size as ``copies``.
+    payload. It is the minimum of the sort keys, so copies are reduced on the map
+    side before the shuffle and a hot event_id never lands whole in one task. The
+    sort key holds every column, and the row is rebuilt from it.
+    ``with_copies`` adds the group size as ``copies``.
     """
-    row = F.struct(*[F.col(c) for c in BRONZE_COLUMNS])
-    aggs = [F.min_by(row, survivor_order()).alias("survivor")]
+    aggs = [F.min(survivor_order()).alias("survivor")]
     if with_copies:
         aggs.append(F.count(F.lit(1)).alias("copies"))
     grouped = bronze.groupBy("event_id").agg(*aggs)
-    columns = [F.col(f"survivor.{c}").alias(c) for c in BRONZE_COLUMNS]
+    rebuilt = {"event_id": F.col("event_id"), "payload": payload_of(F.col("survivor"))}
+    columns = [rebuilt.get(c, F.col(f"survivor.{c}")).alias(c) for c in BRONZE_COLUMNS]
     if with_copies:
         columns.append(F.col("copies"))
     return grouped.select(*columns)

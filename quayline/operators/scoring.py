@@ -101,7 +101,8 @@ def explain_predictions(scored: DataFrame, model: TreeEnsemble) -> DataFrame:
     ).drop("_v_a", "_v_b", "_v_ab")
 
 
-def summarize_explanation(explained: DataFrame, features: tuple[str, str] = ("supplier_risk_score", "amount_usd")) -> DataFrame:
+def summarize_explanation(explained: DataFrame, features: tuple[str, str] = ("supplier_risk_score", "amount_usd"),
+                          key: str = "request_id") -> DataFrame:
     """One sentence per prediction naming the feature that moved risk most.
 
     The larger absolute rounded contribution wins; a tie goes to the first
@@ -120,7 +121,7 @@ def summarize_explanation(explained: DataFrame, features: tuple[str, str] = ("su
         value,
     )
     return explained.select(
-        "request_id",
+        key,
         top_feature.alias("top_feature"),
         direction.alias("direction"),
         sentence.alias("explanation_summary"),

@@ -24,6 +24,11 @@ class Lake:
     def bronze(self) -> str:
         return self.table("bronze")
 
+    @property
+    def streamed_bronze(self) -> str:
+        """The table that the bronze stream appends to."""
+        return self.table("stream/bronze")
+
     @property
     def silver(self) -> str:
         return self.table("silver")

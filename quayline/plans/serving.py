@@ -24,7 +24,7 @@ from quayline.plans.lake import open_lake
 from quayline.plans.registry import LoadedModel, Registry
 from quayline.plans.sql_fragments import tree_walk_ctes
 from quayline.schemas import PREDICTION_LOG_SCHEMA, REQUEST_SCHEMA
-from quayline.sources.tables import append_table, read_source
+from quayline.sources.tables import append_table, read_source, read_table
 
 log = logging.getLogger(__name__)
 
@@ -65,11 +65,22 @@ def score_and_explain(requests: DataFrame, model: LoadedModel) -> DataFrame:
     return score_and_attribute(looked_up, model.ensemble)
 
 
+def summarize_log(logged: DataFrame) -> DataFrame:
+    """One sentence per logged prediction, keyed by its ``prediction_id``."""
+    contributions = [F.col("explanation")[name].alias(f"shap_{name}") for name in ("supplier_risk_score", "amount_usd")]
+    return summarize_explanation(logged.select(F.col("id").alias("prediction_id"), *contributions), key="prediction_id")
+
+
+def logged_history(spark: SparkSession, log_path: str, tenant_id: str | None, limit: int = 50) -> DataFrame:
+    """A tenant's newest predictions from a log that the scoring job or stream wrote."""
+    return prediction_history(read_table(spark, log_path, PREDICTION_LOG_SCHEMA), tenant_id, limit)
+
+
 @dataclass
 class ScoringRun:
     logged: DataFrame
     rejected: DataFrame
-    summaries: DataFrame
+    summaries: DataFrame  # one sentence per logged prediction
     rows_logged: int
 
 
@@ -90,9 +101,8 @@ def run_scoring(spark: SparkSession, requests: DataFrame, registry: Registry, lo
     explained = score_and_explain(requests, model)
     rows = log_predictions(explained, model.name, log_path, started)
     written = rows.count()
-    summaries = summarize_explanation(explained)
     log.info("logged %d predictions with model %s v%d", written, model.name, model.version)
-    return ScoringRun(logged=rows, rejected=rejected, summaries=summaries, rows_logged=written)
+    return ScoringRun(logged=rows, rejected=rejected, summaries=summarize_log(rows), rows_logged=written)
 
 
 def busiest_tenant(log_df: DataFrame) -> str | None:

@@ -13,17 +13,17 @@ from pyspark.sql.streaming import StreamingQuery
 from quayline.operators.events import decode_events
 from quayline.plans.lake import open_lake
 from quayline.schemas import BRONZE_SCHEMA
-from quayline.sources.tables import read_table, stream_source_path
+from quayline.sources.tables import read_table, stream_source_path, table_format
 from quayline.sources.topic import TopicSource, read_message_stream
 
 
 def start_bronze_ingest(spark: SparkSession, source: TopicSource, bronze_path: str, checkpoint: str,
                         available_now: bool = True, max_files_per_trigger: int | None = None,
-                        fmt: str = "parquet") -> StreamingQuery:
+                        fmt: str | None = None) -> StreamingQuery:
     """Start appending decoded messages to bronze from the earliest offset."""
     decoded = decode_events(read_message_stream(spark, source, max_files_per_trigger))
     writer = (
-        decoded.writeStream.format(fmt)
+        decoded.writeStream.format(fmt or table_format(spark))
         .outputMode("append")
         .option("path", bronze_path)
         .option("checkpointLocation", checkpoint)
@@ -35,12 +35,11 @@ def start_bronze_ingest(spark: SparkSession, source: TopicSource, bronze_path: s
 def run_bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the source folder's topic dump as a stream until caught up; return bronze."""
     lake = open_lake(spark, tables_dir)
-    path = lake.table("stream/bronze")
     query = start_bronze_ingest(
         spark,
         TopicSource(path=stream_source_path(tables_dir, "erp_messages")),
-        path,
+        lake.streamed_bronze,
         lake.checkpoint("bronze_ingest"),
     )
     query.awaitTermination()
-    return read_table(spark, path, BRONZE_SCHEMA)
+    return read_table(spark, lake.streamed_bronze, BRONZE_SCHEMA)

@@ -16,7 +16,7 @@ from quayline.operators.scoring import prediction_log_rows
 from quayline.plans.registry import Registry
 from quayline.plans.serving import score_and_explain
 from quayline.schemas import PREDICTION_LOG_SCHEMA, REQUEST_SCHEMA
-from quayline.sources.tables import stream_source_path
+from quayline.sources.tables import read_table, stream_source_path, table_format
 
 
 def start_scoring_stream(spark: SparkSession, requests_path: str, registry: Registry, log_path: str,
@@ -31,7 +31,7 @@ def start_scoring_stream(spark: SparkSession, requests_path: str, registry: Regi
     requests = reader.parquet(requests_path)
     rows = prediction_log_rows(score_and_explain(requests, model), model.name, F.current_timestamp())
     writer = (
-        rows.writeStream.format("parquet")
+        rows.writeStream.format(table_format(spark))
         .outputMode("append")
         .option("path", log_path)
         .option("checkpointLocation", checkpoint)
@@ -55,4 +55,4 @@ def run_streaming_delay_scoring(spark: SparkSession, tables_dir: str) -> DataFra
         lake.checkpoint("delay_scoring"),
     )
     query.awaitTermination()
-    return spark.read.schema(PREDICTION_LOG_SCHEMA).parquet(log_path)
+    return read_table(spark, log_path, PREDICTION_LOG_SCHEMA)

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from quayline.operators.events import decode_events
 from quayline.plans import serving
+from quayline.plans.cleaning import read_silver, refresh_silver_from_stream
+from quayline.plans.lake import Lake, silver_from_tables
 from quayline.plans.registry import Registry
 from quayline.schemas import BRONZE_SCHEMA
-from quayline.sources.tables import read_table, source_path
+from quayline.sources.tables import FORMAT_CONF, read_table, source_path
 from quayline.sources.topic import TopicSource, read_messages
 from quayline.streaming.bronze import start_bronze_ingest
 from quayline.streaming.scoring import start_scoring_stream
@@ -72,7 +74,30 @@ def test_scoring_service_logs_one_row_per_accepted_request(spark):
     stored = spark.read.parquet(os.path.join(scratch, "log"))
     assert _same(stored, logged)
     assert run.rejected.count() + accepted == requests.count()
-    assert run.summaries.count() == accepted
+    sentences = run.summaries.join(logged.select(F.col("id").alias("prediction_id"), "explanation"), "prediction_id").collect()
+    assert len(sentences) == run.summaries.count() == accepted
+    assert all(f"{row.explanation[row.top_feature] + 0.0:+.4f}" in row.explanation_summary for row in sentences)
+    tenant = logged.where("tenant_id is not null").first()["tenant_id"]
+    history = serving.logged_history(spark, os.path.join(scratch, "log"), tenant)
+    assert history.count() == min(50, logged.where(F.col("tenant_id") == tenant).count())
+    assert serving.logged_history(spark, os.path.join(scratch, "log"), None).count() == 0
+
+
+def test_silver_from_the_stream_in_another_table_format(spark):
+    """Everything is stored as ORC here, the one other format that Spark brings along."""
+    folder = tables("odd")
+    expected = silver_from_tables(spark, folder)
+    lake = Lake(tempfile.mkdtemp(prefix="quayline-orc-"))
+    spark.conf.set(FORMAT_CONF, "orc")
+    try:
+        source = TopicSource(path=source_path(folder, "erp_messages") + "*")
+        start_bronze_ingest(spark, source, lake.streamed_bronze, lake.checkpoint("bronze")).awaitTermination()
+        run = refresh_silver_from_stream(spark, lake)
+        assert run.silver_written == expected.count()
+        assert _same(read_silver(spark, lake), expected)
+        assert spark.read.orc(lake.dead_letter).count() == run.dead_letters_written
+    finally:
+        spark.conf.unset(FORMAT_CONF)
 
 
 def test_logged_values_equal_score_and_explanation(spark):

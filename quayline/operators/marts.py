@@ -34,18 +34,12 @@ def shipment_delays(silver: DataFrame) -> DataFrame:
     )
 
 
-def order_level(orders: DataFrame, delays: DataFrame, same_tenant: bool = False) -> DataFrame:
-    """Every order joined to each matching delay, with a 0/1 label.
-
-    A delay matches on po_entity_id alone (any tenant, any time), or also on
-    tenant_id with ``same_tenant``. k matches give k rows; none gives one row.
-    ``was_delayed`` is 1 when the matched delay_days is not null; delay_days is the
-    matched value or 0.
+def matched_orders(orders: DataFrame, delays: DataFrame, same_tenant: bool = False) -> DataFrame:
+    """The rows of :func:`order_level`, equal ones once, with their number as ``copies``.
 
     Delays are first counted per (key, delay_days): the join then carries at most
-    one row per distinct delay value of an order, and the fan-out rows are
-    generated after it, so an order id shared by many delays does not make a hot
-    join key on the delay side.
+    one row per distinct delay value of an order, so an order id shared by many
+    delays does not make a hot join key on the delay side.
     """
     keys = ["tenant_id", "po_entity_id"] if same_tenant else ["po_entity_id"]
     matches = (
@@ -53,11 +47,7 @@ def order_level(orders: DataFrame, delays: DataFrame, same_tenant: bool = False)
         .groupBy(*keys, "delay_days")
         .agg(F.count(F.lit(1)).alias("matches"))
     )
-    joined = orders.join(matches, on=keys, how="left")
-    fanned = joined.withColumn(
-        "copy", F.explode(F.sequence(F.lit(1), F.coalesce(F.col("matches"), F.lit(1)).cast("int")))
-    )
-    return fanned.select(
+    return orders.join(matches, on=keys, how="left").select(
         "tenant_id",
         "po_entity_id",
         "supplier",
@@ -65,9 +55,22 @@ def order_level(orders: DataFrame, delays: DataFrame, same_tenant: bool = False)
         "order_date",
         F.col("delay_days").isNotNull().cast("int").alias("was_delayed"),
         F.coalesce(F.col("delay_days"), F.lit(0)).cast("int").alias("delay_days"),
+        F.coalesce(F.col("matches"), F.lit(1)).alias("copies"),
     )
 
 
+def order_level(orders: DataFrame, delays: DataFrame, same_tenant: bool = False) -> DataFrame:
+    """Every order joined to each matching delay, with a 0/1 label.
+
+    A delay matches on po_entity_id alone (any tenant, any time), or also on
+    tenant_id with ``same_tenant``. k matches give k rows; none gives one row.
+    ``was_delayed`` is 1 when the matched delay_days is not null; delay_days is the
+    matched value or 0. Repeated rows are generated after the join.
+    """
+    matched = matched_orders(orders, delays, same_tenant)
+    return matched.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).drop("copies", "copy")
+
+
 def daily_tenant_summary(silver: DataFrame) -> DataFrame:
     """Per tenant, UTC day and event type: count, totals and mean stock left."""
     return (
@@ -137,20 +140,25 @@ def top_supplier_delays(delays_by_day: DataFrame, k: int = 10) -> DataFrame:
     ).limit(k)
 
 
+def _delay_rate(order_rows: DataFrame) -> tuple[Column, Column]:
+    """How often each row counts (``copies`` times, where given), and the delay rate."""
+    copies = F.col("copies") if "copies" in order_rows.columns else F.lit(1)
+    return copies, (F.sum(F.col("was_delayed") * copies) / F.sum(copies)).cast("double").alias("delay_rate")
+
+
 def overall_delay_rate(order_rows: DataFrame) -> DataFrame:
-    """One row: order-level rows and the share labelled delayed (null when empty)."""
-    return order_rows.agg(
-        F.count(F.lit(1)).alias("order_rows"),
-        F.avg("was_delayed").cast("double").alias("delay_rate"),
-    )
+    """One row: order-level rows and the share labelled delayed (null when empty).
+    Takes rows of :func:`order_level` or :func:`matched_orders`."""
+    copies, rate = _delay_rate(order_rows)
+    return order_rows.agg(F.coalesce(F.sum(copies), F.lit(0)).cast("bigint").alias("order_rows"), rate)
 
 
 def delay_rate_by_supplier(order_rows: DataFrame) -> DataFrame:
-    """Delay rate and order rows per exact supplier text; null is its own group."""
-    return order_rows.groupBy("supplier").agg(
-        F.count("po_entity_id").alias("order_rows"),
-        F.avg("was_delayed").cast("double").alias("delay_rate"),
-    )
+    """Delay rate and order rows per exact supplier text; null is its own group.
+    Takes rows of :func:`order_level` or :func:`matched_orders`."""
+    copies, rate = _delay_rate(order_rows)
+    with_id = F.when(F.col("po_entity_id").isNotNull(), copies).otherwise(0)
+    return order_rows.groupBy("supplier").agg(F.sum(with_id).cast("bigint").alias("order_rows"), rate)
 
 
 def normalize_export(df: DataFrame, date_col: str | None = None, amount_cols: list[str] | None = None) -> DataFrame:

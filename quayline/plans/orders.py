@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quayline.operators.events import decode_events, silver_events
 from quayline.operators.marts import (
     delay_rate_by_supplier,
+    matched_orders,
     order_level,
     overall_delay_rate,
     purchase_orders,
@@ -30,6 +31,10 @@ def order_level_from_silver(silver: DataFrame, same_tenant: bool = False) -> Dat
     return order_level(purchase_orders(silver), shipment_delays(silver), same_tenant=same_tenant)
 
 
+def matched_from_silver(silver: DataFrame) -> DataFrame:
+    return matched_orders(purchase_orders(silver), shipment_delays(silver))
+
+
 def build_order_level(spark: SparkSession, lake: Lake) -> int:
     """Replace the order_level table from stored silver and report delay rates."""
     rows = overwrite_table(order_level_from_silver(read_silver(spark, lake)), lake.gold("order_level"), name="order_level")
@@ -72,7 +77,7 @@ def late_relabel(messages: DataFrame, cutoff) -> DataFrame:
     compared null-safely; absent versus present counts as a change.
     """
     def labels(msgs: DataFrame, name: str) -> DataFrame:
-        rows = order_level_from_silver(silver_events(decode_events(msgs)))
+        rows = matched_from_silver(silver_events(decode_events(msgs)))
         return rows.groupBy("tenant_id", "po_entity_id").agg(F.max("was_delayed").alias(name))
 
     before = labels(messages.where(F.col("timestamp") < F.lit(cutoff).cast("timestamp")), "was_delayed_before")
@@ -103,12 +108,12 @@ def run_order_level_same_tenant(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def run_overall_delay_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return overall_delay_rate(order_level_from_tables(spark, tables_dir))
+    return overall_delay_rate(matched_from_silver(silver_from_tables(spark, tables_dir)))
 
 
 def run_delay_rate_by_supplier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which suppliers deliver late most often, from raw messages to answer."""
-    return delay_rate_by_supplier(order_level_from_tables(spark, tables_dir))
+    return delay_rate_by_supplier(matched_from_silver(silver_from_tables(spark, tables_dir)))
 
 
 def run_purchase_orders(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,8 @@
 Lines that speak of licences or copyright are weighted term vectors (TF-IDF over words)
 and are compared by cosine with the notices that common licences prescribe. A file
 without a notice takes the licence of the nearest folder above it that has a licence file.
+A file that states terms of its own, but none that are known here, inherits nothing: its
+licence is "unknown", so restricted text never passes as permissive.
 """
 
 from __future__ import annotations
@@ -21,8 +23,6 @@ TEMPLATES = [
     ("BSD-2-Clause", "Released under the BSD 2-Clause License"),
     ("BSD-3-Clause", "Released under the BSD 3-Clause License"),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
@@ -30,7 +30,22 @@ TEMPLATES = [
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 ]
-NOTICE = r"(?i)licen[sc]e|copyright|permission is hereby"
+CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+# A notice without a version number gives an identifier without one.
+for _short, _long in CREATIVE_COMMONS.items():
+    for _version, _scope in (("", ""), (" 1.0", " Generic"), (" 2.0", " Generic"), (" 2.5", " Generic"), (" 3.0", " Unported"), (" 4.0", " International")):
+        _name = f"CC-{_short}{_version.replace(' ', '-')}"
+        TEMPLATES += [(_name, f"CC {_short}{_version}"), (_name, f"Licensed under CC {_short}{_version}."), (_name, f"This work is licensed under a Creative Commons {_long}{_version}{_scope} License.")]
+NOTICE = r"(?i)licen[sc]e|copyright|permission is hereby|creative commons|\bCC[ -]BY\b"
+# Words that set terms, unlike a mere mention of licences or the name of an owner.
+TERMS = (
+    r"(?is)\b(?:under|terms|conditions|governed|subject to|see|version|agreement|identifier)\b.{0,80}?\blicen[sc]e|\blicen[sc]es?\b.{0,80}?\b(?:terms|conditions|version|agreement|v?[0-9]+\.[0-9])"
+    r"|\blicen[sc]ed (?:under|for|to|by|only)\b|\blicen[sc]e *[:=]|all rights reserved|permission (?:is hereby|to use)|creative commons|\bCC[ -]BY\b|\bproprietary and confidential"
+)
+UNKNOWN = "unknown"
 LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying|notice)[^/]*$"
 SIMILARITY = 0.6
 
@@ -71,7 +86,8 @@ def scan_licenses(files: DataFrame, *, path: str = "path", text: str = "text", c
     and ``similarity``: one row for each file.
 
     ``origin`` is ``notice`` for a file with its own notice, ``folder`` for an inherited
-    licence, else null like the licence. Of several notices the closest counts, then the
+    licence, else null like the licence. Terms that match no template give the licence
+    ``unknown`` without a similarity. Of several notices the closest counts, then the
     first by name. Null or empty texts have no notice; files with a null path inherit
     nothing. Equal lines and equal folders are looked up once, however many files share them.
     """
@@ -80,6 +96,7 @@ def scan_licenses(files: DataFrame, *, path: str = "path", text: str = "text", c
         files.select(
             F.struct(*[F.col(f"`{c}`") for c in carry or files.columns]).alias("file"), F.col(path).alias("path"),
             F.when(F.col(text).rlike(NOTICE), F.array_distinct(F.transform(lines, F.trim))).alias("lines"),
+            F.coalesce(F.col(text).rlike(TERMS), F.lit(False)).alias("has_terms"),
         ).withColumn("row", F.monotonically_increasing_id()),
         "license-lines",
     )
@@ -88,7 +105,8 @@ def scan_licenses(files: DataFrame, *, path: str = "path", text: str = "text", c
     best = F.min(F.struct((-F.col("similarity")).alias("distance"), "license")).alias("own")
     scanned = source.join(lines.join(notices, "line").groupBy("row").agg(best), "row", "left")
     folder = F.regexp_replace("path", r"/?[^/]*$", "")
-    scanned = stored(scanned.select("file", "path", folder.alias("folder"), "own"), "licenses")
+    unknown = F.when(F.col("has_terms"), F.struct(F.lit(0.0).alias("distance"), F.lit(UNKNOWN).alias("license")))
+    scanned = stored(scanned.select("file", "path", folder.alias("folder"), F.coalesce("own", unknown).alias("own")), "licenses")
 
     licensed = scanned.where(F.col("path").rlike(LICENSE_FILE)).where("own is not null").groupBy(F.col("folder").alias("above")).agg(F.min("own").alias("inherited"))
     parts = F.split("folder", "/")
@@ -101,5 +119,5 @@ def scan_licenses(files: DataFrame, *, path: str = "path", text: str = "text", c
     return scanned.join(nearest, "folder", "left").select(
         "file", result["license"].alias("license"),
         F.when(F.col("own").isNotNull(), "notice").when(F.col("inherited").isNotNull(), "folder").alias("origin"),
-        (-result["distance"]).alias("similarity"),
+        F.when(result["license"] != UNKNOWN, -result["distance"]).alias("similarity"),
     )

@@ -239,3 +239,16 @@ def test_licenses_by_notice_and_folder(spark):
             expected = ("GPL-3.0", "folder")  # a/b is nearer than a
         assert (row.license, row.origin) == expected
     assert scan_licenses(table.limit(0)).collect() == []
+
+
+def test_restricted_and_unknown_licenses_are_not_inherited_over(spark):
+    files = [("a/LICENSE", "Released under the MIT License.", "MIT", "notice"), ("a/plain.txt", "text", "MIT", "folder"),
+             ("a/nc.txt", "text\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", "notice"),
+             ("a/long.txt", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", "CC-BY-NC-4.0", "notice"),
+             ("a/by.txt", "This work is licensed under a Creative Commons Attribution 4.0 International License.", "CC-BY-4.0", "notice"),
+             ("a/own.txt", "Use is subject to the Example Corporation evaluation license.", "unknown", "notice"),
+             ("a/owner.py", "# Copyright 2024 Example Corporation", "MIT", "folder"), ("a/mention.txt", "The license plate was green", "MIT", "folder")]
+    table = spark.createDataFrame(files, "path string, text string, license string, origin string")
+    rows = scan_licenses(table).collect()
+    assert {r.file.path: (r.license, r.origin) for r in rows} == {path: (name, origin) for path, _, name, origin in files}
+    assert all((r.similarity is None) == (r.license == "unknown") for r in rows)

@@ -9,6 +9,7 @@ import os
 import random
 import re
 import struct
+import textwrap
 import zlib
 
 import pytest
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quayline.llm.components import connected_components
 from quayline.llm.decontamination import find_leaks, without_leaks
-from quayline.llm.license_scan import scan_licenses
+from quayline.llm.license_scan import TEMPLATES, scan_licenses
 from quayline.llm.near_dedup import near_duplicates
 from quayline.llm.personal_data import FORMATS, KINDS, find_personal_data, redacted
 from quayline.llm.quality_rules import COUNTS, judge_quality
@@ -252,3 +253,18 @@ def test_restricted_and_unknown_licenses_are_not_inherited_over(spark):
     rows = scan_licenses(table).collect()
     assert {r.file.path: (r.license, r.origin) for r in rows} == {path: (name, origin) for path, _, name, origin in files}
     assert all((r.similarity is None) == (r.license == "unknown") for r in rows)
+
+
+def test_full_license_texts_and_wrapped_headers(spark):
+    texts = dict(TEMPLATES)  # the last template of each licence is its full text
+    def comment(name, start):
+        header = next(text for known, text in TEMPLATES if known == name and text.startswith(start) and "WARRANT" in text)
+        return "\n".join("# " + line for line in textwrap.wrap(header, 60)) + "\n\nimport os\n"
+    files = [(f"{name}/COPYING", "Copyright (c) 2020 Example\n\n" + texts[name], name, "notice") for name in ("GPL-2.0", "GPL-3.0", "BSD-2-Clause", "BSD-3-Clause", "MIT", "MPL-2.0", "LGPL-2.1")]
+    files += [("h/gpl2.py", comment("GPL-2.0", "This program"), "GPL-2.0", "notice"), ("h/apache.py", comment("Apache-2.0", "Licensed"), "Apache-2.0", "notice"),
+              ("h/mpl.c", "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed with this\n * file, You can obtain one at http://mozilla.org/MPL/2.0/. */\nint x;", "MPL-2.0", "notice"),
+              ("h/bsd.c", "/*\n * Copyright (c) 2020 Example\n *\n * " + texts["BSD-3-Clause"].replace("\n", "\n * ") + "*/\nint x;", "BSD-3-Clause", "notice"),
+              ("n/nd.txt", "CC BY-NC-ND 3.0", "CC-BY-NC-ND-3.0", "notice"), ("GPL-2.0/x/code.py", "x = 1", "GPL-2.0", "folder"),
+              ("MIT/own/LICENSE", "You may look at this text on Sundays only.", "unknown", "notice"), ("MIT/own/code.py", "x = 1", "unknown", "folder")]
+    table = spark.createDataFrame(files, "path string, text string, license string, origin string")
+    assert {r.file.path: (r.license, r.origin) for r in scan_licenses(table).collect()} == {path: (name, origin) for path, _, name, origin in files}

@@ -1,8 +1,8 @@
-"""Benchmark decontamination: rare word runs as seeds, then local alignment.
+"""Benchmark decontamination: word runs as seeds, then local alignment.
 
-Every run of three words of a test item is counted over the whole corpus. Of each two
-neighbouring runs the rarer one becomes a seed, so a copy that keeps four words in a row
-anywhere, as any copy with at most a fifth of its words changed does, meets a seed.
+Every run of three words of a test item that occurs in the corpus is a seed. At the usual
+cutoff of 0.8, any copy of an item of more than ten words keeps such a run, and copies of
+longer items keep several. Stretches with fewer seeds than a copy must keep are skipped.
 Where a document holds a seed, the stretch around it is aligned with the item by the
 Smith-Waterman method: a matching word scores 1, a changed, missing or added one -1.
 Letter case and ASCII punctuation don't count.
@@ -70,35 +70,43 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
 class Seeds:
     """Seeds of a block of test items, ready to search documents."""
 
-    def __init__(self, items: list[tuple[int, np.ndarray, np.ndarray]], frequency: dict[int, int]):
+    def __init__(self, items: list[tuple[int, np.ndarray, np.ndarray]], present: set[int]):
         self.items = [words for _, words, _ in items]
         self.ids = [item for item, _, _ in items]
         places = defaultdict(list)
         for k, (_, _, runs) in enumerate(items):
-            rarity = [(frequency.get(int(run), 0), int(run)) for run in runs]
-            chosen = {min((rarity[p], p), (rarity[p + 1], p + 1))[1] for p in range(len(runs) - 1)} or set(range(len(runs)))
-            for p in chosen:
-                places[int(runs[p])].append((k, p))
+            for p, run in enumerate(runs.tolist()):
+                if run in present:
+                    places[run].append((k, p))
         self.places = dict(places)
         self.runs = RunSet(np.array(list(places), dtype=np.uint64))
 
     def leaks(self, words: np.ndarray, runs: np.ndarray, least: float) -> list[tuple[int, float, int]]:
-        """``item id, similarity, word position after the copy``, best copy of each item."""
+        """``item id, similarity, word position after the copy``, best copy of each item.
+
+        A copy of an item of n words scores at least (2 * least - 1) * n, so it has at most
+        (2 - 2 * least) * n edits. With m matching words and e edits, m - 2 * (e + 1) runs or
+        more stay whole; that is (4 * least - 3) * n - 2 at least.
+        """
         stretches = defaultdict(list)
         for at in self.runs.find(runs)[0]:
             for item, p in self.places[int(runs[at])]:
                 length = len(self.items[item])
-                low, high = max(0, int(at) - p - length // 4 - 1), int(at) - p + length + length // 4 + 1
+                edits = int((2 - 2 * least) * length) + 1
+                low, high = max(0, int(at) - p - edits), int(at) - p + length + edits
                 known = stretches[item]
                 if known and low <= known[-1][1]:
                     known[-1][1] = max(high, known[-1][1])
+                    known[-1][2] += 1
                 else:
-                    known.append([low, high])
+                    known.append([low, high, 1])
         found = []
         for item, parts in stretches.items():
             target = self.items[item]
             best = (0.0, 0)
-            for low, high in parts:
+            for low, high, seeds in parts:
+                if seeds < (4 * least - 3) * len(target) - 2 - 1e-9:
+                    continue
                 passage = words[low:high]
                 # Words of the item that are there at all bound the score from above.
                 if np.isin(target, passage).sum() < least * len(target):
@@ -120,21 +128,19 @@ def _item_blocks(items: DataFrame, item_id: str, text: str) -> Iterator[list[tup
         yield [(row.item, words, runs) for row, (words, runs) in zip(rows, word_runs([bytes(row.text) for row in rows]))]
 
 
-def _frequency(docs: DataFrame, text: str, wanted) -> dict[int, int]:
-    """In how many documents each wanted run occurs; one row per run and task is shuffled."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _present(docs: DataFrame, text: str, wanted) -> set[int]:
+    """The wanted runs that occur in any document; one row per run and task is shuffled."""
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs = wanted.value
-        held = np.zeros(len(runs.runs), dtype=np.int64)
+        held = np.zeros(len(runs.runs), dtype=bool)
         for batch in batches:
             for portion in in_portions(batch.column(0).to_pylist(), len):
                 for _, found in word_runs(portion):
-                    held[np.unique(runs.find(found)[1])] += 1
-        seen = np.flatnonzero(held)
-        yield pa.RecordBatch.from_arrays([pa.array(runs.runs[seen].view(np.int64)), pa.array(held[seen])], ["run", "documents"])
+                    held[runs.find(found)[1]] = True
+        yield pa.RecordBatch.from_arrays([pa.array(runs.runs[held].view(np.int64))], ["run"])
 
     source = docs.select(F.coalesce(F.col(text), F.lit("")).cast("binary"))
-    rows = source.mapInArrow(count, "run long, documents long").groupBy("run").agg(F.sum("documents")).collect()
-    return {run % 2**64: documents for run, documents in rows}
+    return {row.run % 2**64 for row in source.mapInArrow(search, "run long").distinct().collect()}
 
 
 def _seeds(docs: DataFrame, items: DataFrame, text: str, item_id: str, item_text: str):
@@ -143,7 +149,7 @@ def _seeds(docs: DataFrame, items: DataFrame, text: str, item_id: str, item_text
     for block in _item_blocks(items, item_id, item_text):
         runs = [runs for _, _, runs in block if len(runs)]
         if runs:
-            yield context.broadcast(Seeds(block, _frequency(docs, text, context.broadcast(RunSet(np.concatenate(runs))))))
+            yield context.broadcast(Seeds(block, _present(docs, text, context.broadcast(RunSet(np.concatenate(runs))))))
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, *, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id",

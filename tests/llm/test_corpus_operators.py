@@ -268,3 +268,25 @@ def test_full_license_texts_and_wrapped_headers(spark):
               ("MIT/own/LICENSE", "You may look at this text on Sundays only.", "unknown", "notice"), ("MIT/own/code.py", "x = 1", "unknown", "folder")]
     table = spark.createDataFrame(files, "path string, text string, license string, origin string")
     assert {r.file.path: (r.license, r.origin) for r in scan_licenses(table).collect()} == {path: (name, origin) for path, _, name, origin in files}
+
+
+def best_alignment(item, passage):
+    above, best = [0] * (len(passage) + 1), 0
+    for word in item:
+        row = [0]
+        for k, other in enumerate(passage):
+            row.append(max(0, above[k] + (1 if word == other else -1), above[k + 1] - 1, row[k] - 1))
+        above, best = row, max(best, *row)
+    return (1 + best / len(item)) / 2
+
+
+def test_leaks_with_isolated_runs_equal_full_alignment(spark):
+    short, long = [f"s{k}" for k in range(15)], [f"l{k}" for k in range(30)]
+    copies = [[word if k not in (3, 7, 11) else "changed" for k, word in enumerate(short)],
+              [word for k in range(0, 30, 3) for word in (*long[k:k + 3], "added")][:-1]]
+    held = [(k, " ".join(["x"] * 50 + copy + ["y"] * 50)) for k, copy in enumerate(copies)]
+    items = [(0, " ".join(short)), (1, " ".join(long))]
+    found = find_leaks(spark.createDataFrame(held, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    expected = {(k, k): best_alignment(items[k][1].split(), held[k][1].split()) for k in (0, 1)}
+    assert min(expected.values()) >= 0.8
+    assert {(r.doc_id, r.item_id): r.similarity for r in found} == pytest.approx(expected)

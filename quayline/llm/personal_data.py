@@ -1,10 +1,11 @@
 """Personal data in texts: fixed formats, and identifiers learned from their context.
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by format.
-They then serve as seeds. The two words before a seed form a pattern, and patterns and
-the identifiers they precede form a graph. Trust flows through it in rounds: a pattern is
+They then serve as seeds. The two words before a seed and the two after it form patterns,
+as does a single word between it and the start or end of its line, such as a label.
+Patterns and the identifiers they stand beside form a graph. Trust flows through it in rounds: a pattern is
 trusted as far as its identifiers are, and an identifier as far as one of its patterns is.
-Identifiers of no known format that follow a highly trusted pattern are reported too.
+Identifiers of no known format beside a highly trusted pattern are reported too.
 Everything is Spark expressions, joins and aggregates.
 """
 
@@ -53,20 +54,29 @@ def _is_valid(kind: str, found: Column) -> Column:
 
 
 def _located(text: str, pattern: str, found: str) -> Column:
-    """``start, end, value, before`` of every match in the array column ``found``.
+    """``start, end, value, patterns`` of every match in the array column ``found``.
 
     Splitting at the same pattern gives the gaps between the matches, so positions are
     running sums of lengths, in code points.
     """
     gaps = F.split(F.col(text), F.lit(pattern), -1)
-    both = F.arrays_zip(gaps.alias("gap"), F.col(found).alias("value"))
-    begun = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<struct<start:bigint,end:bigint,value:string,before:string>>").alias("spans"))
+    # Line feeds stand for the start and the end of the text.
+    gaps_after = F.concat(F.slice(gaps, 2, F.greatest(F.size(gaps) - 2, F.lit(0))), F.array(F.concat(F.left(F.element_at(gaps, -1), F.lit(80)), F.lit("\n"))))
+    both = F.arrays_zip(gaps.alias("gap"), F.col(found).alias("value"), gaps_after.alias("next"))
+    begun = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<struct<start:bigint,end:bigint,value:string,patterns:array<string>>>").alias("spans"))
 
     def add(state: Column, one: Column) -> Column:
         start = state["at"] + F.length(one["gap"])
         end = start + F.coalesce(F.length(one["value"]), F.lit(0))
-        before = F.lower(F.regexp_extract(F.right(one["gap"], F.lit(80)), r"([^\s]+[\x20\t]+[^\s]+)[\x20\t]*$", 1))
-        span = F.struct(start.cast("long").alias("start"), end.cast("long").alias("end"), one["value"].alias("value"), before.alias("before"))
+        before = F.right(F.concat(F.when(state["at"] == 0, "\n").otherwise(""), one["gap"]), F.lit(80))
+        after = F.left(one["next"], F.lit(80))
+        patterns = F.array(
+            F.regexp_extract(before, r"([^\s]+[\x20\t]+[^\s]+)[\x20\t]*$", 1),
+            F.regexp_extract(before, r"([\r\n][\x20\t]*[^\s]+)[\x20\t]*$", 1),
+            F.regexp_replace(F.regexp_extract(after, r"^[\x20\t]*([^\s]+(?:[\x20\t]+[^\s]+|[\x20\t]*[\r\n]))", 1), "^(?=.)", "> "),
+        )
+        patterns = F.transform(F.filter(patterns, lambda words: words != ""), lambda words: F.lower(F.regexp_replace(words, r"[\r\n][\x20\t]*", "\n")))
+        span = F.struct(start.cast("long").alias("start"), end.cast("long").alias("end"), one["value"].alias("value"), patterns.alias("patterns"))
         return F.struct(end.cast("long").alias("at"), F.when(one["value"].isNull(), state["spans"]).otherwise(F.concat(state["spans"], F.array(span))).alias("spans"))
 
     spans = F.aggregate(both, begun, add, lambda state: state["spans"])
@@ -92,7 +102,7 @@ def _tagged(kind: str) -> Column:
 
 
 def trusted_patterns(graph: DataFrame) -> DataFrame:
-    """``before, trust`` of patterns, from links ``before, value, seed`` (distinct).
+    """``pattern, trust`` of patterns, from links ``pattern, value, seed`` (distinct).
 
     A pattern's trust is the sum of its identifiers' over their number plus one, so that
     few or mixed identifiers give little. Seeds keep full trust. Others get the chance that
@@ -100,13 +110,13 @@ def trusted_patterns(graph: DataFrame) -> DataFrame:
     """
     links = graph.withColumn("weight", F.col("seed").cast("double"))
     for turn in range(ROUNDS):
-        patterns = links.groupBy("before").agg((F.sum("weight") / (F.count(F.lit(1)) + 1)).alias("trust"))
+        patterns = links.groupBy("pattern").agg((F.sum("weight") / (F.count(F.lit(1)) + 1)).alias("trust"))
         if turn == ROUNDS - 1:
             break
         patterns = patterns.where("trust > 0")
-        reached = graph.where("not seed").join(patterns, "before").groupBy("value").agg((1 - F.exp(F.sum(F.log(1 - F.col("trust"))))).alias("reached"))
+        reached = graph.where("not seed").join(patterns, "pattern").groupBy("value").agg((1 - F.exp(F.sum(F.log(1 - F.col("trust"))))).alias("reached"))
         links = stored(
-            graph.join(reached, "value", "left").select("before", "value", "seed", F.when(F.col("seed"), 1.0).otherwise(F.coalesce("reached", F.lit(0.0))).alias("weight")),
+            graph.join(reached, "value", "left").select("pattern", "value", "seed", F.when(F.col("seed"), 1.0).otherwise(F.coalesce("reached", F.lit(0.0))).alias("weight")),
             "pattern-graph",
         )
     return patterns
@@ -128,14 +138,14 @@ def find_personal_data(docs: DataFrame, *, text: str = "text", carry: list[str]
     free = F.filter("context", lambda one: ~F.exists("base", lambda known: (known["start"] < one["end"]) & (one["start"] < known["end"])))
     seeds = F.flatten(F.array(*[F.col(kind) for kind in FORMATS]))
     links = reduce(DataFrame.unionByName, [
-        found.select(F.explode(spans).alias("one")).select("one.before", "one.value", F.lit(seed).alias("seed"))
+        found.select(F.explode(spans).alias("one")).select(F.explode("one.patterns").alias("pattern"), "one.value", F.lit(seed).alias("seed"))
         for spans, seed in ((seeds, True), (free, False))
     ])
-    graph = stored(links.where("before != ''").groupBy("before", "value").agg(F.max("seed").alias("seed")), "pattern-graph")
+    graph = stored(links.groupBy("pattern", "value").agg(F.max("seed").alias("seed")), "pattern-graph")
     trusted = trusted_patterns(graph).where(F.col("trust") >= TRUSTED)
     learned = (
-        found.select("row", F.explode(free).alias("one")).select("row", "one.*").join(trusted, "before")
-        .groupBy("row").agg(F.collect_list(F.struct("start", F.lit(KINDS.index("context")).alias("kind"), "end")).alias("learned"))
+        found.select("row", F.explode(free).alias("one")).select("row", "one.start", "one.end", F.explode("one.patterns").alias("pattern")).join(trusted, "pattern")
+        .groupBy("row").agg(F.collect_set(F.struct("start", F.lit(KINDS.index("context")).alias("kind"), "end")).alias("learned"))
     )
     everything = F.when(F.col("learned").isNull(), F.col("base")).otherwise(F.sort_array(F.concat("base", "learned")))
     return found.join(learned, "row", "left").select("document", "base", everything.alias("spans"))

@@ -290,3 +290,12 @@ def test_leaks_with_isolated_runs_equal_full_alignment(spark):
     expected = {(k, k): best_alignment(items[k][1].split(), held[k][1].split()) for k in (0, 1)}
     assert min(expected.values()) >= 0.8
     assert {(r.doc_id, r.item_id): r.similarity for r in found} == pytest.approx(expected)
+
+
+def test_personal_data_beside_labels_and_before_words(spark):
+    # Made-up numbers.
+    rows = [f"Name\nPhone: +1 (555) 010-{n}\nend" for n in range(1000, 1012)] + [f"+1 (555) 011-{n} answers daily" for n in range(1000, 1012)]
+    expected = {"Phone: 555-0199": "Phone: [CONTEXT]", "Name\n  Phone: 555-0198\nx": "Name\n  Phone: [CONTEXT]\nx", "555-0197 answers daily": "[CONTEXT] answers daily", "Pages: 12345": "Pages: 12345"}
+    table = spark.createDataFrame([(text,) for text in [*rows, *expected]], "text string")
+    clean = find_personal_data(table).select("document.text", redacted(F.col("document.text"), "spans").alias("clean")).collect()
+    assert {r.text: r.clean for r in clean if r.text in expected} == expected

@@ -96,6 +96,7 @@ class Seeds:
                 low, high = max(0, int(at) - p - edits), int(at) - p + length + edits
                 known = stretches[item]
                 if known and low <= known[-1][1]:
+                    known[-1][0] = min(low, known[-1][0])
                     known[-1][1] = max(high, known[-1][1])
                     known[-1][2] += 1
                 else:

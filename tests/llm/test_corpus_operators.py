@@ -299,3 +299,12 @@ def test_personal_data_beside_labels_and_before_words(spark):
     table = spark.createDataFrame([(text,) for text in [*rows, *expected]], "text string")
     clean = find_personal_data(table).select("document.text", redacted(F.col("document.text"), "spans").alias("clean")).collect()
     assert {r.text: r.clean for r in clean if r.text in expected} == expected
+
+
+def test_leak_of_an_item_that_repeats_a_run_keeps_its_start(spark):
+    item = [f"r{k}" for k in range(30)]
+    item[15:18] = item[:3]
+    copy = [word if k not in (2, 5, 8, 11, 14) else "changed" for k, word in enumerate(item)]
+    held = spark.createDataFrame([(0, " ".join(["x"] * 50 + copy + ["y"] * 50))], "doc_id long, text string")
+    found = find_leaks(held, spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")).collect()
+    assert [r.similarity for r in found] == pytest.approx([best_alignment(item, copy)])

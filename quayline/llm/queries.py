@@ -16,6 +16,7 @@ from quayline.llm.sentencepiece_codec import decode_documents, encode_documents
 from quayline.llm.storage import new_folder
 from quayline.llm.token_counts import token_counts
 from quayline.llm.token_files import token_file_index, write_token_files
+from quayline.llm.vector_search import top_inner_products
 
 CONTEXT_TOKENS = 2048  # longest document, in tokens, that fits one training context
 END_OF_DOCUMENT = 2
@@ -80,3 +81,9 @@ def run_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_decontamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, exact or edited."""
     return find_leaks(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+
+
+def run_vector_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best matches, by inner product, of every fiftieth embedding."""
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    return top_inner_products(vectors, "vec_id", "embedding", F.col("vec_id") % 50 == 0, count=5, scale=256)

@@ -81,6 +81,8 @@ def fit_whitening(vectors: DataFrame, vector: str, components: int) -> Whitening
     exact = rows * _summed(used, width, products, "bigint") - np.outer(rest, rest)
     covariance = np.array([[float(Fraction(v, rows * rows)) for v in row] for row in exact])
     trace = float(np.trace(covariance))
+    if not trace:
+        return Whitening(rows, sums.astype(np.int64), [], np.zeros((width, 0)))
     values, axes = leading_pairs(covariance, components)
     kept = values > NO_VARIANCE * trace
     values, axes = values[kept], axes[:, kept]

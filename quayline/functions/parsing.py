@@ -25,6 +25,29 @@ def zoned_timestamp(text: Column) -> Column:
     )
 
 
+# JSON text up to the next number outside of strings, and that number. Matches follow one
+# another without gaps, so that no match starts inside a string.
+NEXT_NUMBER = r'\G((?:[^"0-9-]|"(?:[^"\\]|\\.)*+")*+)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=[\s,}\]])'
+# A number that a double may not hold: 17 digits or more, or an exponent.
+LONG_NUMBER = r"[0-9][0-9.]{16}|[0-9][eE]"
+NUMBER_MARK = "\u0001"
+
+
+def has_long_number(json: Column) -> Column:
+    return json.rlike(LONG_NUMBER)
+
+
+def numbers_as_text(json: Column) -> Column:
+    """Turn every number into a marked string, since JSON readers pass numbers through a double."""
+    return F.regexp_replace(json, NEXT_NUMBER, r'$1"\\u0001$2"')
+
+
+def unmarked(text: Column) -> Column:
+    """Text with marked numbers as they were, be it a number itself or JSON that holds some."""
+    inside = F.regexp_replace(text, r'"\\u0001([^"]*)"', "$1")
+    return F.ltrim(inside, F.lit(NUMBER_MARK))
+
+
 def money(text: Column, precision: int = 12, scale: int = 2) -> Column:
     """Decimal amount: plain or exponent form, spaces ignored, rounded half up.
 

@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayline.functions.ordering import payload_of, survivor_order
-from quayline.functions.parsing import UTC_MICROS_FORMAT, money, truncated_int, zoned_timestamp
+from quayline.functions.parsing import (
+    UTC_MICROS_FORMAT,
+    has_long_number,
+    money,
+    numbers_as_text,
+    truncated_int,
+    unmarked,
+    zoned_timestamp,
+)
 from quayline.schemas import (
     BRONZE_COLUMNS,
     ENVELOPE_SCHEMA,
@@ -31,17 +39,25 @@ def decode_events(messages: DataFrame) -> DataFrame:
     object gives a null payload, and an event_time that is not a zoned ISO-8601
     instant gives null. Nothing raises.
     """
-    # Read as the only element of an array, a value with anything after its object is
-    # malformed or has several elements.
     strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    wrapped = F.concat(F.lit("["), F.col("value").cast("string"), F.lit("]"))
-    envelopes = messages.select(F.from_json(wrapped, T.ArrayType(ENVELOPE_SCHEMA), strict).alias("found"))
-    return envelopes.select(F.when(F.size("found") == 1, F.get("found", F.lit(0))).alias("e")).select(
-        F.col("e.event_id").alias("event_id"),
-        F.col("e.tenant_id").alias("tenant_id"),
-        F.col("e.event_type").alias("event_type"),
-        F.col("e.entity_id").alias("entity_id"),
-        F.col("e.payload").alias("payload"),
+    text = F.col("value").cast("string")
+    exact = has_long_number(text)
+    # The value stands in an array before an element that names its hash. Unless both are
+    # found, and nothing else, the value isn't one JSON object.
+    end = F.xxhash64("value").cast("string")
+    wrapped = F.concat(F.lit("["), F.when(exact, numbers_as_text(text)).otherwise(text), F.lit(',{"event_id":"'), end, F.lit('"}]'))
+    found = messages.select(
+        F.from_json(wrapped, T.ArrayType(ENVELOPE_SCHEMA), strict).alias("found"), end.alias("end"), F.coalesce(exact, F.lit(False)).alias("exact"))
+    whole = (F.size("found") == 2) & (F.get("found", F.lit(1))["event_id"] == F.col("end"))
+    envelopes = found.select(F.when(whole, F.get("found", F.lit(0))).alias("e"), "exact")
+
+    def restored(name: str) -> Column:
+        return F.when(F.col("exact"), unmarked(F.col(f"e.{name}"))).otherwise(F.col(f"e.{name}"))
+
+    payload = F.when(F.col("exact"), F.transform_values("e.payload", lambda _, value: unmarked(value))).otherwise(F.col("e.payload"))
+    return envelopes.select(
+        *[restored(name).alias(name) for name in ("event_id", "tenant_id", "event_type", "entity_id")],
+        payload.alias("payload"),
         zoned_timestamp(F.col("e.event_time")).alias("event_time"),
     )
 

@@ -80,11 +80,6 @@ def refresh_silver(spark: SparkSession, bronze: DataFrame, lake: Lake) -> Silver
     return run
 
 
-def refresh_silver_from_stream(spark: SparkSession, lake: Lake) -> SilverRun:
-    """Rebuild silver from what the bronze stream has appended so far."""
-    return refresh_silver(spark, read_table(spark, lake.streamed_bronze, BRONZE_SCHEMA), lake)
-
-
 def read_bronze(spark: SparkSession, lake: Lake) -> DataFrame:
     return read_table(spark, lake.bronze, BRONZE_SCHEMA)
 

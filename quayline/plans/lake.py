@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quayline.config import configure_session, lake_for
 from quayline.operators.events import decode_events, silver_events
 from quayline.sources.topic import TopicSource, read_messages
+from quayline.sources.versions import source_version
 
 
 @dataclass(frozen=True)
@@ -24,11 +25,6 @@ class Lake:
     def bronze(self) -> str:
         return self.table("bronze")
 
-    @property
-    def streamed_bronze(self) -> str:
-        """The table that the bronze stream appends to."""
-        return self.table("stream/bronze")
-
     @property
     def silver(self) -> str:
         return self.table("silver")
@@ -51,8 +47,25 @@ class Lake:
     def prediction_log(self) -> str:
         return self.table("prediction_log")
 
-    def checkpoint(self, name: str) -> str:
-        return self.table(f"_checkpoints/{name}")
+    def streamed(self, spark: SparkSession, name: str, growing: list[str], fixed: list[str] | None = None) -> "Streamed":
+        """Where a stream over these source files keeps its table and its progress."""
+        version = source_version(spark, self.table(f"_sources/{name}"), growing, fixed)
+        return Streamed(self.table(f"stream/{name}/{version}"))
+
+
+@dataclass(frozen=True)
+class Streamed:
+    """Folders of one stream and one version of its sources."""
+
+    root: str
+
+    @property
+    def table(self) -> str:
+        return f"{self.root}/table"
+
+    @property
+    def checkpoint(self) -> str:
+        return f"{self.root}/checkpoint"
 
 
 def open_lake(spark: SparkSession, tables_dir: str) -> Lake:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quayline.operators.events import decode_events
-from quayline.plans.lake import open_lake
+from quayline.plans.lake import Lake, open_lake
 from quayline.schemas import BRONZE_SCHEMA
 from quayline.sources.tables import read_table, stream_source_path, table_format
 from quayline.sources.topic import TopicSource, read_message_stream
@@ -32,14 +32,18 @@ def start_bronze_ingest(spark: SparkSession, source: TopicSource, bronze_path: s
     return writer.start()
 
 
+def ingest_new_messages(spark: SparkSession, tables_dir: str, lake: Lake) -> str:
+    """Append the messages that the topic dump gained since the last run to the stored
+    bronze table, in this session or an earlier one; returns the table's path.
+
+    A dump that was replaced starts a new table.
+    """
+    dump = stream_source_path(tables_dir, "erp_messages")
+    streamed = lake.streamed(spark, "bronze", growing=[dump])
+    start_bronze_ingest(spark, TopicSource(path=dump), streamed.table, streamed.checkpoint).awaitTermination()
+    return streamed.table
+
+
 def run_bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the source folder's topic dump as a stream until caught up; return bronze."""
-    lake = open_lake(spark, tables_dir)
-    query = start_bronze_ingest(
-        spark,
-        TopicSource(path=stream_source_path(tables_dir, "erp_messages")),
-        lake.streamed_bronze,
-        lake.checkpoint("bronze_ingest"),
-    )
-    query.awaitTermination()
-    return read_table(spark, lake.streamed_bronze, BRONZE_SCHEMA)
+    return read_table(spark, ingest_new_messages(spark, tables_dir, open_lake(spark, tables_dir)), BRONZE_SCHEMA)

@@ -13,10 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayline.config import configure_session
 from quayline.operators.scoring import prediction_log_rows
+from quayline.plans.lake import open_lake
 from quayline.plans.registry import Registry
 from quayline.plans.serving import score_and_explain
 from quayline.schemas import PREDICTION_LOG_SCHEMA, REQUEST_SCHEMA
-from quayline.sources.tables import read_table, stream_source_path, table_format
+from quayline.sources.tables import read_table, source_path, stream_source_path, table_format
 
 
 def start_scoring_stream(spark: SparkSession, requests_path: str, registry: Registry, log_path: str,
@@ -41,18 +42,19 @@ def start_scoring_stream(spark: SparkSession, requests_path: str, registry: Regi
     return writer.start()
 
 
+MODEL_TABLES = ("model_versions", "model_nodes", "model_supplier_risk")
+
+
 def run_streaming_delay_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score the source folder's requests as a stream until caught up; return the log it wrote."""
-    from quayline.plans.lake import open_lake
+    """Score the source folder's requests as a stream until caught up; return the log it wrote.
 
+    New requests are added to the log of earlier runs; a request table or model that was
+    replaced starts a new log.
+    """
     lake = open_lake(spark, tables_dir)
-    log_path = lake.table("stream/prediction_log")
-    query = start_scoring_stream(
-        spark,
-        stream_source_path(tables_dir, "scoring_requests"),
-        Registry.from_tables(spark, tables_dir),
-        log_path,
-        lake.checkpoint("delay_scoring"),
-    )
+    requests = stream_source_path(tables_dir, "scoring_requests")
+    models = [source_path(tables_dir, name) for name in MODEL_TABLES]
+    streamed = lake.streamed(spark, "delay_scoring", growing=[requests], fixed=models)
+    query = start_scoring_stream(spark, requests, Registry.from_tables(spark, tables_dir), streamed.table, streamed.checkpoint)
     query.awaitTermination()
-    return read_table(spark, log_path, PREDICTION_LOG_SCHEMA)
+    return read_table(spark, streamed.table, PREDICTION_LOG_SCHEMA)

@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quayline.functions.parsing import money, truncated_int, zoned_timestamp
+from quayline.operators.events import decode_events
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
@@ -74,3 +75,22 @@ def test_zoned_timestamps(spark):
             assert got[text] is None, text
         else:
             assert got[text].rstrip("0").rstrip(".") == expected.rstrip("0").rstrip("."), text
+
+
+def test_envelopes_are_whole_objects_with_exact_numbers(spark):
+    # Made-up message bodies.
+    long_number = '{"event_id":"a","payload":{"n":0.12345678901234567891,"big":1e400,"in":{"x":1.50,"s":"a, 5 \\"7\\" 8"},"t":" -3, 4 ","b":true,"z":null,"k 5":7}}'
+    bodies = {
+        long_number: ("a", {"n": "0.12345678901234567891", "big": "1e400", "in": '{"x":1.50,"s":"a, 5 \\"7\\" 8"}', "t": " -3, 4 ", "b": "true", "z": None, "k 5": "7"}),
+        ' {"event_id":"b","payload":{"n":2.5}} ': ("b", {"n": "2.5"}),
+        '{"event_id":"b"}] junk': (None, None),
+        '{"event_id":"b"} junk': (None, None),
+        '{"event_id":"b"},{"event_id":"c"}': (None, None),
+        '{"event_id":"b"},{"event_id":"c"}] junk': (None, None),
+        '{"event_id":"b","payload":{"n":0123456789012345678}}': (None, None),
+        "null": (None, None), "[]": (None, None), "": (None, None), '"text"': (None, None),
+        '{"event_id":"b","payload":[1]}': ("b", None),
+    }
+    messages = spark.createDataFrame([(k, body.encode()) for k, body in enumerate(bodies)], "k int, value binary")
+    found = decode_events(messages.orderBy("k").coalesce(1)).select("event_id", "payload").collect()
+    assert [tuple(row) for row in found] == list(bodies.values())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayline.operators.events import decode_events
 from quayline.plans import serving
-from quayline.plans.cleaning import read_silver, refresh_silver_from_stream
+from quayline.plans.cleaning import read_silver, refresh_silver
 from quayline.plans.lake import Lake, silver_from_tables
 from quayline.plans.registry import Registry
 from quayline.schemas import BRONZE_SCHEMA
@@ -91,8 +91,8 @@ def test_silver_from_the_stream_in_another_table_format(spark):
     spark.conf.set(FORMAT_CONF, "orc")
     try:
         source = TopicSource(path=source_path(folder, "erp_messages") + "*")
-        start_bronze_ingest(spark, source, lake.streamed_bronze, lake.checkpoint("bronze")).awaitTermination()
-        run = refresh_silver_from_stream(spark, lake)
+        start_bronze_ingest(spark, source, lake.table("streamed"), lake.table("checkpoint")).awaitTermination()
+        run = refresh_silver(spark, read_table(spark, lake.table("streamed"), BRONZE_SCHEMA), lake)
         assert run.silver_written == expected.count()
         assert _same(read_silver(spark, lake), expected)
         assert spark.read.orc(lake.dead_letter).count() == run.dead_letters_written

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import logging
+import math
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from quayline.config import checkpoint_dir, materialize
 from quayline.functions.trees import feature_sql, probability
 from quayline.operators.metrics import approx_roc_auc, classification_metrics, roc_auc
+from quayline.operators.scoring import lookup_supplier_risk
 from quayline.operators.training import (
     apply_supplier_risk,
     as_vectors,
@@ -39,7 +41,7 @@ from quayline.operators.training import (
 from quayline.plans.gold import export_table, read_export
 from quayline.plans.lake import Lake, open_lake
 from quayline.plans.orders import order_level_from_tables
-from quayline.plans.registry import Registry
+from quayline.plans.registry import LoadedModel, Registry
 from quayline.plans.sql_fragments import CLEANING_CTES, tree_walk_ctes, with_cleaning
 from quayline.schemas import MODEL_FEATURES, ORDER_EXPORT_SCHEMA
 
@@ -47,9 +49,9 @@ log = logging.getLogger(__name__)
 
 MODEL_NAME = "delay_risk_gbt"
 
-# Partitions of the training rows. The count is part of the model: split points come from
-# samples drawn in each partition, so it must not follow the data or the cluster.
-TRAINING_PARTITIONS = 16
+# Training rows in one partition. Split points come from samples drawn in each partition, so
+# the number of partitions follows from the rows alone, never from the cluster.
+PARTITION_ROWS = 250_000
 
 
 @dataclass(frozen=True)
@@ -111,10 +113,11 @@ def fit_delay_model(assembled: DataFrame, params: BoostingParams = BoostingParam
     """Fit one classifier for all tenants on train rows; score the test rows."""
     checkpoint_dir(assembled.sparkSession)
     vectors = as_vectors(assembled)
+    train = vectors.where(F.col("split") == "train")
+    partitions = max(1, math.ceil(train.count() / PARTITION_ROWS))
     # Rows are placed and ordered by content: equal rows give equal trees, however they arrive.
     train = (
-        vectors.where(F.col("split") == "train")
-        .repartition(TRAINING_PARTITIONS, "features", "label").sortWithinPartitions("features", "label")
+        train.repartition(partitions, "features", "label").sortWithinPartitions("features", "label")
         .select("feature_vector", "label_value").persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
@@ -262,17 +265,16 @@ def trained_for(spark: SparkSession, tables_dir: str, params: BoostingParams = B
     return _TRAINED[key]
 
 
-def holdout_features(assembled: DataFrame) -> DataFrame:
-    """Test rows with each feature as its own column, for node-table scoring."""
-    return assembled.where(F.col("split") == "test").select(
-        "po_entity_id", "label", *[F.col("features")[i].alias(name) for i, name in enumerate(MODEL_FEATURES)]
-    )
-
+def score_holdout(split_rows: DataFrame, model: LoadedModel) -> DataFrame:
+    """Test rows scored by a registered model: ``po_entity_id, label, delay_probability``.
 
-def score_with_registry(rows: DataFrame, registry: Registry, version: int | None = None) -> tuple[int, DataFrame]:
-    model = registry.load(version)
-    features = feature_sql(MODEL_FEATURES)
-    return model.version, rows.withColumn("delay_probability", probability(model.ensemble, features))
+    The model brings its own supplier scores, as in serving. A missing amount becomes the
+    mean amount of the training rows.
+    """
+    mean_amount = F.lit(training_mean_amount(split_rows)).cast("double")
+    test = split_rows.where(F.col("split") == "test").withColumn("amount_usd", F.coalesce("amount_usd", mean_amount))
+    return lookup_supplier_risk(test, model.supplier_risk).select(
+        "po_entity_id", F.col("was_delayed").alias("label"), probability(model.ensemble, feature_sql(MODEL_FEATURES)).alias("delay_probability"))
 
 
 # ---- queries over a source folder ------------------------------------------------
@@ -357,13 +359,18 @@ def run_model_registry_roundtrip(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
+def _registered_model_on_holdout(spark: SparkSession, tables_dir: str) -> tuple[int, DataFrame]:
+    """Version of the source folder's latest model, and the stored scores of our holdout rows."""
+    _, export_rows = export_order_rows(spark, tables_dir)
+    model = Registry.from_tables(spark, tables_dir).load()
+    return model.version, materialize(score_holdout(materialize(chronological_split(export_rows)), model))
+
+
 def run_evaluate_registered_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest registered model of the source folder, evaluated on our holdout rows."""
-    prepared = _prepared(spark, tables_dir)
-    version, scored = score_with_registry(holdout_features(prepared.assembled), Registry.from_tables(spark, tables_dir))
-    metrics = classification_metrics(scored)
+    version, scored = _registered_model_on_holdout(spark, tables_dir)
     auc = roc_auc(scored).first()["roc_auc"]
-    return metrics.select(
+    return classification_metrics(scored).select(
         F.lit(version).cast("long").alias("model_version"),
         "test_rows", "accuracy", "precision", "recall",
         F.lit(auc).cast("double").alias("roc_auc"),
@@ -371,9 +378,8 @@ def run_evaluate_registered_model(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def run_approx_roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prepared = _prepared(spark, tables_dir)
-    _, scored = score_with_registry(holdout_features(prepared.assembled), Registry.from_tables(spark, tables_dir))
-    return approx_roc_auc(scored)
+    """The same model's AUC over at most 1,000 groups of nearby scores."""
+    return approx_roc_auc(_registered_model_on_holdout(spark, tables_dir)[1])
 
 
 # ---- reference SQL (DuckDB) for the test-suite ------------------------------------
@@ -446,11 +452,15 @@ _EVALUATED_CTES = (
     + CLEANING_CTES
     + _SPLIT_CTES
     + """,
+stored_risk AS (
+  SELECT DISTINCT supplier, supplier_risk_score FROM model_supplier_risk
+  WHERE model_version = (SELECT max(model_version) FROM model_versions)
+),
 holdout AS (
   SELECT row_number() OVER () AS rid, was_delayed AS label,
-         coalesce(supplier_risk_score, (SELECT avg(was_delayed)::DOUBLE FROM split_rows WHERE split = 'train')) AS score_feature,
+         coalesce(m.supplier_risk_score, (SELECT avg(supplier_risk_score) FROM stored_risk)) AS score_feature,
          coalesce(amount_usd, (SELECT avg(amount_usd) FROM split_rows WHERE split = 'train')) AS amount_feature
-  FROM applied WHERE split = 'test'
+  FROM split_rows s LEFT JOIN stored_risk m ON s.supplier = m.supplier WHERE split = 'test'
 ),"""
     + tree_walk_ctes("holdout", "score_feature", "amount_feature")
     + """,

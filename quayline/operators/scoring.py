@@ -147,6 +147,16 @@ def prediction_log_rows(explained: DataFrame, model_name: str, created_at: Colum
     ).select(*PREDICTION_LOG_COLUMNS)
 
 
+def prediction_digest(log: DataFrame) -> DataFrame:
+    """Predictions, high risks, mean delay probability and users per tenant."""
+    return log.groupBy("tenant_id").agg(
+        F.count(F.lit(1)).alias("prediction_count"),
+        F.count_if("is_high_risk").alias("high_risk_count"),
+        F.avg("prediction_value").alias("mean_delay_probability"),
+        F.count_distinct("user_id").alias("user_count"),
+    )
+
+
 HISTORY_COLUMNS = [c for c in PREDICTION_LOG_COLUMNS if c not in ("tenant_id", "user_id")]
 
 

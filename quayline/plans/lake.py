@@ -59,6 +59,10 @@ class Streamed:
 
     root: str
 
+    def part(self, name: str) -> "Streamed":
+        """A further stream over the same version of the sources."""
+        return Streamed(f"{self.root}/{name}")
+
     @property
     def table(self) -> str:
         return f"{self.root}/table"

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayline.config import configure_session, materialize
+from quayline.operators.marts import purchase_orders, shipment_delays
 from quayline.operators.scoring import (
     score_and_attribute,
     lookup_supplier_risk,
@@ -20,7 +21,7 @@ from quayline.operators.scoring import (
     summarize_explanation,
     validate_requests,
 )
-from quayline.plans.lake import open_lake
+from quayline.plans.lake import open_lake, silver_from_tables
 from quayline.plans.registry import LoadedModel, Registry
 from quayline.plans.sql_fragments import tree_walk_ctes
 from quayline.schemas import PREDICTION_LOG_SCHEMA, REQUEST_SCHEMA
@@ -76,6 +77,26 @@ def logged_history(spark: SparkSession, log_path: str, tenant_id: str | None, li
     return prediction_history(read_table(spark, log_path, PREDICTION_LOG_SCHEMA), tenant_id, limit)
 
 
+def score_orders(orders: DataFrame, delays: DataFrame, model: LoadedModel) -> DataFrame:
+    """Every purchase order scored like a request, beside the outcome known so far.
+
+    An order was delayed if its tenant reported a delay in days for it. An order that
+    validation rejects has no score. Scoring is a projection of the order; its only join is
+    with the model's supplier scores, and outcomes are reduced to one row per order id first.
+    """
+    late = delays.where("delay_days is not null").select("tenant_id", "po_entity_id").distinct().withColumn("is_late", F.lit(1))
+    known = orders.join(late, ["tenant_id", "po_entity_id"], "left").select(
+        F.struct(*orders.columns, F.coalesce("is_late", F.lit(0)).alias("was_delayed")).alias("order"),
+        "supplier", F.col("amount_usd").cast("double").alias("amount_usd"))
+    scored = score_and_attribute(lookup_supplier_risk(validate_requests(known), model.supplier_risk), model.ensemble)
+    result = F.struct("order", "rejection", "delay_probability", "is_high_risk").alias("result")
+    explained = summarize_explanation(scored.select(result, "shap_supplier_risk_score", "shap_amount_usd"), key="result")
+    accepted = F.col("result.rejection").isNull()
+    scores = [F.when(accepted, F.col(source)).alias(name) for name, source in (
+        ("delay_probability", "result.delay_probability"), ("is_high_risk", "result.is_high_risk"), ("explanation_summary", "explanation_summary"))]
+    return explained.select("result.order.*", "result.rejection", *scores)
+
+
 @dataclass
 class ScoringRun:
     logged: DataFrame
@@ -156,6 +177,12 @@ def run_summarize_explanation(spark: SparkSession, tables_dir: str) -> DataFrame
     return summarize_explanation(score_and_explain(read_requests(spark, tables_dir), model))
 
 
+def run_order_risk_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All purchase orders on the topic with their delay risk, its reason and the outcome."""
+    silver = silver_from_tables(spark, tables_dir)
+    return score_orders(purchase_orders(silver), shipment_delays(silver), Registry.from_tables(spark, tables_dir).load())
+
+
 def run_delay_scoring_service(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every request of the source folder and return the rows appended to the log."""
     lake = open_lake(spark, tables_dir)

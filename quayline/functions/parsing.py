@@ -29,7 +29,7 @@ def zoned_timestamp(text: Column) -> Column:
 # another without gaps, so that no match starts inside a string.
 NEXT_NUMBER = r'\G((?:[^"0-9-]|"(?:[^"\\]|\\.)*+")*+)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=[\s,}\]])'
 # A number that a double may not hold: 17 digits or more, or an exponent.
-LONG_NUMBER = r"[0-9][0-9.]{16}|[0-9][eE]"
+LONG_NUMBER = r"[:,\[]\s*+-?(?:[0-9.]{17}|[0-9.]++[eE])"
 NUMBER_MARK = "\u0001"
 
 

@@ -40,14 +40,13 @@ def decode_events(messages: DataFrame) -> DataFrame:
     instant gives null. Nothing raises.
     """
     strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    messages = messages.select("value", F.coalesce(has_long_number(F.col("value").cast("string")), F.lit(False)).alias("exact"))
     text = F.col("value").cast("string")
-    exact = has_long_number(text)
     # The value stands in an array before an element that names its hash. Unless both are
     # found, and nothing else, the value isn't one JSON object.
     end = F.xxhash64("value").cast("string")
-    wrapped = F.concat(F.lit("["), F.when(exact, numbers_as_text(text)).otherwise(text), F.lit(',{"event_id":"'), end, F.lit('"}]'))
-    found = messages.select(
-        F.from_json(wrapped, T.ArrayType(ENVELOPE_SCHEMA), strict).alias("found"), end.alias("end"), F.coalesce(exact, F.lit(False)).alias("exact"))
+    wrapped = F.concat(F.lit("["), F.when(F.col("exact"), numbers_as_text(text)).otherwise(text), F.lit(',{"event_id":"'), end, F.lit('"}]'))
+    found = messages.select(F.from_json(wrapped, T.ArrayType(ENVELOPE_SCHEMA), strict).alias("found"), end.alias("end"), "exact")
     whole = (F.size("found") == 2) & (F.get("found", F.lit(1))["event_id"] == F.col("end"))
     envelopes = found.select(F.when(whole, F.get("found", F.lit(0))).alias("e"), "exact")
 

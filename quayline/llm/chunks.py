@@ -1,20 +1,38 @@
 """Encode texts piece by piece, remembering the pieces seen before.
 
 Tokenizers never join characters across white space, so a text's token ids are those of
-its space-separated pieces in order. Natural text repeats its pieces, and looking up a
-known piece is far cheaper than encoding it again.
+its pieces in order. Natural text repeats its pieces, and looking up a known piece is far
+cheaper than encoding it again. Pieces are known by a 64-bit hash: at a million known
+pieces, one new piece in 2 * 10**13 would be taken for another.
 """
 
 from __future__ import annotations
 
-import re
+import hashlib
+import json
 from collections.abc import Callable
 from itertools import chain
 
 import numpy as np
 
-# Known pieces held at most by one worker; beyond that the memory starts afresh.
-KNOWN_PIECES = 1_000_000
+from quayline.llm.words import BASE, BASE_INVERSE, BLOCK_BYTES, BYTE_VALUES, IS_SPACE, mix, powers
+
+# Memory for known pieces in one worker; beyond that it starts afresh.
+MEMORY_BYTES = 48 << 20
+
+# The kind of vocabulary whose words can be parted from the punctuation behind them: lower
+# case, white space dropped, and letters, single digits and other characters kept apart.
+APART = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+APART_NORMALIZERS = {"NFC", "Replace", "Lowercase"}
+
+IS_PLAIN = np.zeros(256, dtype=bool)
+IS_PLAIN[[*b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"]] = True
+ENDS_WORD = np.zeros(256, dtype=bool)
+ENDS_WORD[[*b".,;:!?*#$%&"]] = True
+# Two-byte letters from À to ÿ start with this byte; × and ÷ among them are no letters.
+LATIN, NO_LETTERS = 0xC3, (0x97, 0xB7)
+
+Split = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 def flattened(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
@@ -23,52 +41,107 @@ def flattened(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter(chain.from_iterable(lists), np.uint32, int(lengths.sum())), lengths
 
 
+def piece_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of every piece, from running sums over blocks of the data."""
+    hashes = np.empty(len(starts), dtype=np.uint64)
+    first = 0
+    while first < len(starts):
+        low = int(starts[first])
+        last = int(np.searchsorted(ends, low + BLOCK_BYTES, "right"))
+        if last <= first:  # a piece longer than a block
+            digest = hashlib.blake2b(data[low:int(ends[first])].tobytes(), digest_size=8).digest()
+            hashes[first] = int.from_bytes(digest, "little")
+            first += 1
+            continue
+        block = data[low:int(ends[last - 1])]
+        sums = np.zeros(len(block) + 1, dtype=np.uint64)
+        np.cumsum(BYTE_VALUES[block] * powers(BASE, len(block)), out=sums[1:])
+        a, b = starts[first:last] - low, ends[first:last] - low
+        hashes[first:last] = mix((sums[b] - sums[a]) * powers(BASE_INVERSE, len(block) + 1)[a] + (b - a).astype(np.uint64))
+        first = last
+    return hashes
+
+
+def whole_texts(data: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every text that isn't empty as one piece."""
+    ends = np.append(text_starts[1:] - 1, len(data))
+    filled = ends > text_starts
+    return text_starts[filled], ends[filled]
+
+
+def words(data: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs without white space; a plain word and the punctuation that ends it are two pieces."""
+    space = np.concatenate(([True], IS_SPACE[data], [True]))
+    edges = np.flatnonzero(space[1:] != space[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    if not len(starts):
+        return starts, ends
+    plain = IS_PLAIN[data] | (data == LATIN)
+    after = np.flatnonzero(data[:-1] == LATIN) + 1
+    plain[after] = ~np.isin(data[after], NO_LETTERS)
+    others = np.concatenate(([0], np.cumsum(~plain)))
+    other_ends = np.where(ENDS_WORD[data], 0, np.arange(1, len(data) + 1))
+    core = np.maximum(np.maximum.accumulate(other_ends)[ends - 1], starts)
+    parted = (core > starts) & (core < ends) & (others[core] == others[starts])
+    return np.sort(np.concatenate((starts, core[parted]))), np.sort(np.concatenate((ends, core[parted])))
+
+
+def split_for(vocabulary_json: str) -> Split:
+    """How to part texts for a vocabulary in tokenizers' JSON format."""
+    settings = json.loads(vocabulary_json)
+    normalizer, before = settings.get("normalizer") or {}, settings.get("pre_tokenizer") or {}
+    kinds = {step["type"] for step in normalizer.get("normalizers", [normalizer]) if step}
+    patterns = [step.get("pattern", {}).get("Regex") for step in before.get("pretokenizers", [before]) if step.get("type") == "Split"]
+    return words if patterns == [APART] and kinds <= APART_NORMALIZERS else whole_texts
+
+
 class PieceMemory:
     """Token ids by piece, kept flat so that whole texts are assembled by numpy.
 
-    ``encode`` gives the ids of new pieces in one array, and how many each piece has.
+    ``encode`` gives the ids of new pieces in one array, and how many each piece has;
+    ``split`` finds the pieces of texts that stand in one array, a line end between them.
     """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
-        self.encode = encode
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], split: Split):
+        self.encode, self.split = encode, split
         self._forget()
 
     def _forget(self) -> None:
-        self.index: dict[str, int] = {}
-        self.starts, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.flat = np.zeros(0, np.uint32)
-
-    def learn(self, pieces: set[str]) -> None:
-        new = [piece for piece in pieces if piece not in self.index]
-        if not new:
-            return
-        if len(self.index) + len(new) > KNOWN_PIECES:
-            self._forget()
-            new = list(pieces)
-        ids, lengths = self.encode(new)
-        starts = len(self.flat) + np.cumsum(lengths) - lengths
-        self.index.update(zip(new, range(len(self.index), len(self.index) + len(new))))
-        self.starts, self.lengths = np.concatenate((self.starts, starts)), np.concatenate((self.lengths, lengths))
+        self.hashes = np.zeros(0, np.uint64)
+        self.starts, self.lengths, self.flat = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+
+    def _places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each hash stands among the known ones, and whether it is there."""
+        at = np.searchsorted(self.hashes, hashes)
+        return at, self.hashes[np.minimum(at, len(self.hashes) - 1)] == hashes if len(self.hashes) else np.zeros(len(at), bool)
+
+    def _learn(self, data: np.ndarray, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        hashes, first = np.unique(hashes, return_index=True)
+        ids, lengths = self.encode([data[a:b].tobytes().decode() for a, b in zip(starts[first].tolist(), ends[first].tolist())])
+        own = len(self.flat) + np.cumsum(lengths) - lengths
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes, self.starts, self.lengths = (
+            np.insert(old, at, new) for old, new in ((self.hashes, hashes), (self.starts, own), (self.lengths, lengths)))
         self.flat = np.concatenate((self.flat, ids.astype(np.uint32)))
 
-    def ids(self, texts: list[list[str]]) -> list[np.ndarray]:
-        """Token ids of each text, given as its pieces."""
-        self.learn(set().union(*texts))
-        known = self.index
-        found = []
-        for pieces in texts:
-            at = np.fromiter(map(known.__getitem__, pieces), np.int64, len(pieces))
-            lengths = self.lengths[at]
-            ends = np.cumsum(lengths)
-            steps = np.arange(int(ends[-1]) if len(ends) else 0)
-            found.append(self.flat[steps + np.repeat(self.starts[at] - ends + lengths, lengths)])
-        return found
-
-
-# A plain word and the punctuation that ends it, or else all up to the next white space.
-_PIECES = re.compile(r"[^\W_]++(?=[.,;:!?*#$%&]*+(?:[ \n]|\Z))|[.,;:!?*#$%&]++(?=[ \n]|\Z)|[^ \n]+")
-
-
-def word_pieces(text: str) -> list[str]:
-    """Pieces for tokenizers that drop white space and part letters from punctuation."""
-    return _PIECES.findall(text)
+    def ids(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Token ids of each text, and how many of them each of its pieces has."""
+        encoded = [text.encode() for text in texts]
+        data = np.frombuffer(b"\n".join(encoded), np.uint8)
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        text_starts = np.cumsum(sizes + 1) - sizes - 1
+        starts, ends = self.split(data, text_starts)
+        hashes = piece_hashes(data, starts, ends)
+        at, known = self._places(hashes)
+        if not known.all():
+            if self.hashes.nbytes + self.starts.nbytes + self.lengths.nbytes + self.flat.nbytes > MEMORY_BYTES:
+                self._forget()
+                known[:] = False
+            new = ~known
+            self._learn(data, hashes[new], starts[new], ends[new])
+            at, _ = self._places(hashes)
+        lengths = self.lengths[at]
+        behind = np.cumsum(lengths)
+        found = self.flat[np.arange(int(lengths.sum())) + np.repeat(self.starts[at] - behind + lengths, lengths)]
+        pieces = np.searchsorted(starts, text_starts[1:])
+        return list(zip(np.split(found, np.concatenate(([0], behind))[pieces]), np.split(lengths, pieces)))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayline.llm.chunks import PieceMemory, flattened
+from quayline.llm.chunks import PieceMemory, flattened, whole_texts
 from quayline.llm.words import in_portions
 
 SPACE = "▁"  # stands for a space inside pieces
@@ -105,8 +105,17 @@ class PieceModel:
         return any(re.search(f"[^{SPACE}]{SPACE}", text) for text, _, _ in self.pieces)
 
 
+def spaced_words(data: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pieces that start with their spaces; together they are the whole text."""
+    space = data == 0x20
+    starts = np.flatnonzero(space & ~np.concatenate(([False], space[:-1])))
+    text_starts, text_ends = whole_texts(data, text_starts)
+    starts = np.union1d(starts, text_starts)
+    return starts, np.minimum(np.append(starts[1:], len(data)), text_ends[np.searchsorted(text_starts, starts, "right") - 1])
+
+
 class Codec:
-    """Encodes and decodes texts with one model."""
+    """Encodes texts with one model."""
 
     def __init__(self, model: bytes):
         import sentencepiece
@@ -115,12 +124,8 @@ class Codec:
         self.tokenizer = self.model.tokenizer()
         self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
         # Unigram scores and changed spaces depend on the whole text.
-        self.whole = self.model.type != BPE or self.model.joins_words() or self.model.single_spaces or bool(self.model.character_map)
-        self.memory = PieceMemory(self._encode)
-        self.surface = [
-            bytes([int(text[3:5], 16)]) if kind == BYTE else b"" if kind == CONTROL else text.replace(SPACE, " ").encode()
-            for text, _, kind in self.model.pieces
-        ]
+        whole = self.model.type != BPE or self.model.joins_words() or self.model.single_spaces or bool(self.model.character_map)
+        self.memory = PieceMemory(self._encode, whole_texts if whole else spaced_words)
 
     def _encode(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of each piece, led by 1 if the sentencepiece library gives the same."""
@@ -135,26 +140,30 @@ class Codec:
             found += [[int(ids == (other or alone)), *ids] for ids, other in zip(own, checked)]
         return flattened(found)
 
-    def pieces(self, text: str) -> list[str]:
-        if not text:
-            return []
-        text = " " * self.model.leading_space + text.replace(SPACE, " ")
-        return [text] if self.whole else re.findall(r" +[^ ]*|[^ ]+", text)
-
     def encode(self, texts: list[str]) -> list[tuple[np.ndarray, bool]]:
         """Ids of each text, and whether both libraries agree on all of its pieces."""
-        split = [self.pieces(text) for text in texts]
+        lead = " " * self.model.leading_space
         found = []
-        for pieces, ids in zip(split, self.memory.ids(split)):
-            at = np.fromiter(map(self.memory.index.__getitem__, pieces), np.int64, len(pieces))
-            lengths = self.memory.lengths[at]
-            leads = np.cumsum(lengths) - lengths
-            found.append((np.delete(ids, leads), bool(ids[leads].all())))
+        for ids, lengths in self.memory.ids([lead + text.replace(SPACE, " ") if text else "" for text in texts]):
+            agree = np.cumsum(lengths) - lengths  # where each piece starts, its verdict comes first
+            found.append((np.delete(ids, agree), bool(ids[agree].all())))
         return found
 
+
+class Decoder:
+    """Texts from ids; needs neither library."""
+
+    def __init__(self, model: bytes):
+        pieces = PieceModel(model)
+        self.leading_space = pieces.leading_space
+        self.surface = [
+            bytes([int(text[3:5], 16)]) if kind == BYTE else b"" if kind == CONTROL else text.replace(SPACE, " ").encode()
+            for text, _, kind in pieces.pieces
+        ]
+
     def decode(self, ids: list[int] | np.ndarray) -> str:
         text = b"".join(map(self.surface.__getitem__, ids)).decode("utf-8", "replace")
-        return text[1:] if self.model.leading_space and text.startswith(" ") else text
+        return text[1:] if self.leading_space and text.startswith(" ") else text
 
 
 @lru_cache(maxsize=1)
@@ -163,6 +172,11 @@ def _codec(model: bytes) -> Codec:
     return Codec(model)
 
 
+@lru_cache(maxsize=1)
+def _decoder(model: bytes) -> Decoder:
+    return Decoder(model)
+
+
 def _encode(model):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(model.value)
@@ -180,7 +194,7 @@ def _encode(model):
 
 def _decode(model):
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(model.value)
+        codec = _decoder(model.value)
         for batch in batches:
             for first in range(0, batch.num_rows, 200):
                 part = batch.slice(first, 200)

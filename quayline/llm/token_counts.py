@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayline.llm.chunks import PieceMemory, word_pieces
+from quayline.llm.chunks import PieceMemory, split_for
 from quayline.llm.words import in_portions
 
 
@@ -79,7 +79,7 @@ class MergeCounter:
 def _piece_memory(vocabulary_json: str) -> PieceMemory:
     """The memory of a worker, kept for its next tasks."""
     counter = MergeCounter(vocabulary_json)
-    return PieceMemory(lambda pieces: (np.array([counter.piece(piece) for piece in pieces]), np.ones(len(pieces), np.int64)))
+    return PieceMemory(lambda pieces: (np.array([counter.piece(piece) for piece in pieces]), np.ones(len(pieces), np.int64)), split_for(vocabulary_json))
 
 
 def _count(vocabulary):
@@ -88,7 +88,7 @@ def _count(vocabulary):
         for batch in batches:
             rows = list(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
             for portion in in_portions(rows, lambda row: len(row[1])):
-                counts = [int(found.sum(dtype=np.int64)) for found in memory.ids([word_pieces(text) for _, text in portion])]
+                counts = [int(found.sum(dtype=np.int64)) for found, _ in memory.ids([text for _, text in portion])]
                 yield pa.RecordBatch.from_arrays([
                     pa.array([doc for doc, _ in portion], pa.int64()),
                     pa.array([len(text.encode()) for _, text in portion], pa.int64()),

@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayline.llm.chunks import PieceMemory, flattened, word_pieces
+from quayline.llm.chunks import PieceMemory, flattened, split_for
 from quayline.llm.words import in_portions
 
 SEEK_TABLE_MAGIC = 0x184D2A5E  # skippable frame that holds the seek table
@@ -105,7 +105,7 @@ def _piece_memory(tokenizer_json: str) -> PieceMemory:
             found.append(np.delete(ids, marks))
         return np.concatenate(found), np.concatenate(lengths)
 
-    return PieceMemory(encode)
+    return PieceMemory(encode, split_for(tokenizer_json))
 
 
 def _write(tokenizer_json, end_id: int):
@@ -121,7 +121,7 @@ def _write(tokenizer_json, end_id: int):
         for batch in batches:
             rows = list(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
             for portion in in_portions(rows, lambda row: len(row[1]), PORTION):
-                for (doc, _), ids in zip(portion, memory.ids([word_pieces(text) for _, text in portion])):
+                for (doc, _), (ids, _) in zip(portion, memory.ids([text for _, text in portion])):
                     plain = struct.pack("<q", NO_ID if doc is None else doc) + ids.astype("<u4").tobytes() + struct.pack("<I", end_id)
                     frames.append(packer.compress(plain))
                     entries.append((len(frames[-1]), len(plain), xxhash.xxh64_intdigest(plain) & 0xFFFFFFFF))

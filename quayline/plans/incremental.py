@@ -5,11 +5,13 @@ survivor per event_id and compared with the stored survivors of the same ids. Th
 survivor rule (earliest event_time, then the tie-breaks of deduplication) is
 associative, so merging slices in any grouping gives exactly the full rebuild.
 
-Storage: one append-only table, split into valid and rejected events. A merge
-appends the events that are new or win against the stored copy, and each winner
-names the merge whose row it replaces; readers leave replaced rows out. What a merge
-writes therefore grows with its slice, not with the table, and since it is a single
-append, an event never shows up in silver and the dead letters at once.
+Storage: one append-only table in buckets by event id, which holds valid and rejected
+events. A merge reads only the buckets that its slice has events for, and of those only the
+columns that decide between copies. It appends the events that are new or win against the
+stored copy, and each winner names the merge whose row it replaces; readers leave replaced
+rows out. What a merge writes therefore grows with its slice, not with the table, and since
+it is a single append, an event never shows up in silver and the dead letters at once.
+``compact`` copies the current rows to a new table once many have been replaced.
 """
 
 from __future__ import annotations
@@ -17,8 +19,9 @@ from __future__ import annotations
 import logging
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,15 +38,25 @@ TABLE_SCHEMA = T.StructType(
     + [
         T.StructField("validation_error", T.StringType()),
         T.StructField("replaces", T.StringType()),
-        T.StructField("rejected", T.BooleanType()),
+        T.StructField("bucket", T.IntegerType()),
         T.StructField("merge", T.StringType()),
     ]
 )
 
 
-def _current(spark: SparkSession, table_path: str) -> DataFrame:
-    """Stored rows that no later merge has replaced."""
+# Buckets of a table. More of them let small slices read less, but give more files per merge.
+BUCKETS = 32
+
+
+def bucket_of(event_id: Column) -> Column:
+    return F.pmod(F.xxhash64(event_id), F.lit(BUCKETS)).cast("int")
+
+
+def _current(spark: SparkSession, table_path: str, buckets: list[int] | None = None) -> DataFrame:
+    """Stored rows, of some buckets or all, that no later merge has replaced."""
     stored = spark.read.schema(TABLE_SCHEMA).parquet(table_path)
+    if buckets is not None:
+        stored = stored.where(F.col("bucket").isin(buckets))
     replaced = stored.where(F.col("replaces").isNotNull()).select(
         F.col("event_id").alias("replaced_id"), F.col("replaces").alias("replaced_merge")
     )
@@ -51,10 +64,10 @@ def _current(spark: SparkSession, table_path: str) -> DataFrame:
     return stored.join(replaced, same_row, "left_anti")
 
 
-def _stored_survivors(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """Id, merge and sort key of the stored events, or None before the first merge."""
+def stored_survivors(spark: SparkSession, table_path: str, buckets: list[int]) -> DataFrame | None:
+    """Id, merge and sort key of the events stored in some buckets, or None before the first merge."""
     try:
-        current = _current(spark, table_path)
+        current = _current(spark, table_path, buckets)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -69,29 +82,44 @@ def merge_slice(spark: SparkSession, slice_messages: DataFrame, table_path: str)
 
     Returns the number of rows written. Rerunning a slice writes none.
     """
-    incoming = dedupe_events(decode_events(slice_messages))
-    stored = _stored_survivors(spark, table_path)
-    if stored is None:
-        winners = incoming.withColumn("replaces", F.lit(None).cast("string"))
-    else:
-        wins = F.col("replaces").isNull() | (survivor_order() < F.col("stored_order"))
-        winners = incoming.join(stored, F.col("event_id").eqNullSafe(F.col("stored_id")), "left").where(wins)
-    rows = extract_payload(validate_events(winners)).select(
-        *SILVER_COLUMNS, "validation_error", "replaces",
-        F.col("validation_error").isNotNull().alias("rejected"),
-        F.lit(f"merge-{uuid.uuid4().hex}").alias("merge"),
-    )
+    incoming = dedupe_events(decode_events(slice_messages)).withColumn("bucket", bucket_of(F.col("event_id")))
+    incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        touched = [row["bucket"] for row in incoming.select("bucket").distinct().collect()]
+        stored = stored_survivors(spark, table_path, touched)
+        if stored is None:
+            winners = incoming.withColumn("replaces", F.lit(None).cast("string"))
+        else:
+            wins = F.col("replaces").isNull() | (survivor_order() < F.col("stored_order"))
+            winners = incoming.join(stored, F.col("event_id").eqNullSafe(F.col("stored_id")), "left").where(wins)
+        rows = extract_payload(validate_events(winners)).withColumn("merge", F.lit(f"merge-{uuid.uuid4().hex}"))
+        return _append(rows.select(TABLE_SCHEMA.names), table_path)
+    finally:
+        incoming.unpersist()
+
+
+def _append(rows: DataFrame, table_path: str) -> int:
     written = Observation("merged")
-    rows.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("append").partitionBy("rejected", "merge").parquet(table_path)
+    counted = rows.repartition("bucket").observe(written, F.count(F.lit(1)).alias("rows"))
+    counted.write.mode("append").partitionBy("bucket", "merge").parquet(table_path)
     return int(written.get.get("rows", 0))
 
 
+def compact(spark: SparkSession, table_path: str, new_path: str) -> int:
+    """Write the current rows to a new table, without those that later merges replaced.
+
+    Merges go on at ``new_path``; the old table stays as it is. Returns the rows written.
+    """
+    current = _current(spark, table_path).withColumns({"replaces": F.lit(None).cast("string"), "merge": F.lit(f"merge-{uuid.uuid4().hex}")})
+    return _append(current.select(TABLE_SCHEMA.names), new_path)
+
+
 def silver_view(spark: SparkSession, table_path: str) -> DataFrame:
-    return _current(spark, table_path).where(~F.col("rejected")).select(*SILVER_COLUMNS)
+    return _current(spark, table_path).where("validation_error is null").select(*SILVER_COLUMNS)
 
 
 def dead_letter_view(spark: SparkSession, table_path: str) -> DataFrame:
-    return _current(spark, table_path).where(F.col("rejected")).select(*BRONZE_COLUMNS, "validation_error")
+    return _current(spark, table_path).where("validation_error is not null").select(*BRONZE_COLUMNS, "validation_error")
 
 
 def slice_bounds(messages: DataFrame, slices: int) -> list:

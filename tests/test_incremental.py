@@ -1,6 +1,7 @@
 """Merging slices of messages gives exactly the full rebuild, whatever the slices."""
 
 import datetime as dt
+import re
 import tempfile
 
 import pytest
@@ -58,6 +59,27 @@ def test_rows_written_grow_with_the_slice(spark, messages):
     assert spark.read.parquet(path).count() == stored + written
 
 
+def test_small_slices_read_few_buckets(spark, messages, capsys):
+    path = tempfile.mkdtemp(prefix="quayline-merge-") + "/validated"
+    incremental.merge_slice(spark, messages, path)
+    incremental.stored_survivors(spark, path, [3, 7]).explain()
+    scans = [line for line in capsys.readouterr().out.splitlines() if "FileScan" in line]
+    assert scans and all(re.search(r"PartitionFilters: \[[^\]]*bucket#\d+ IN \(3,7\)", scan) for scan in scans)
+
+
+def test_compaction_leaves_out_replaced_rows(spark, messages):
+    path = tempfile.mkdtemp(prefix="quayline-merge-")
+    old, new = f"{path}/validated", f"{path}/compacted"
+    later = messages.where("offset % 2 = 1")
+    incremental.merge_in_slices(spark, messages.where("offset % 2 = 0"), old, [])
+    current = incremental.silver_view(spark, old).count() + incremental.dead_letter_view(spark, old).count()
+    assert incremental.compact(spark, old, new) == current == spark.read.parquet(new).count()
+    incremental.merge_slice(spark, later, new)
+    incremental.merge_slice(spark, later, old)
+    assert _same(incremental.silver_view(spark, new), incremental.silver_view(spark, old))
+    assert _same(incremental.silver_view(spark, new), silver_events(bronze_from_tables(spark, tables("odd"))))
+
+
 def test_event_replaced_twice_is_stored_once_per_view(spark):
     # Made-up messages: each later copy of the order has an earlier event time.
     body = '{"event_id":%s,"tenant_id":"a","event_type":"purchase_order_created","entity_id":"P1","payload":{},"event_time":"2026-01-0%dT00:00:00Z"}'

@@ -92,12 +92,13 @@ def dedupe_events(bronze: DataFrame, with_copies: bool = False) -> DataFrame:
     aggs = [F.min(survivor_order()).alias("survivor")]
     if with_copies:
         aggs.append(F.count(F.lit(1)).alias("copies"))
-    grouped = bronze.groupBy("event_id").agg(*aggs)
+    return bronze.groupBy("event_id").agg(*aggs).select(*_rebuilt(), *(["copies"] if with_copies else []))
+
+
+def _rebuilt() -> list[Column]:
+    """Event columns from an ``event_id`` and the sort key of its ``survivor``."""
     rebuilt = {"event_id": F.col("event_id"), "payload": payload_of(F.col("survivor"))}
-    columns = [rebuilt.get(c, F.col(f"survivor.{c}")).alias(c) for c in BRONZE_COLUMNS]
-    if with_copies:
-        columns.append(F.col("copies"))
-    return grouped.select(*columns)
+    return [rebuilt.get(c, F.col(f"survivor.{c}")).alias(c) for c in BRONZE_COLUMNS]
 
 
 def validate_events(events: DataFrame) -> DataFrame:
@@ -143,6 +144,23 @@ def dead_letters(bronze: DataFrame) -> DataFrame:
     return rejected
 
 
+def lost_events(bronze: DataFrame) -> DataFrame:
+    """Good events that deduplication keeps out of silver, typed like silver.
+
+    An event is lost when its surviving copy breaks an envelope rule but another copy breaks
+    none; the copy that would survive among the good ones stands for it. All events without an
+    id share one survivor, so every other good one is lost; equal ones count once.
+    """
+    order = survivor_order()
+    is_good = first_failure(validation_rules()).isNull()
+    named = bronze.where("event_id is not null").groupBy("event_id").agg(
+        F.min(order).alias("kept"), F.min(F.when(is_good, order)).alias("survivor")).where("survivor is not null and survivor <> kept")
+    nameless = bronze.where("event_id is null")
+    kept = nameless.agg(F.min(order).alias("kept"))
+    others = nameless.where(is_good).select("event_id", order.alias("survivor")).distinct().join(kept, F.col("survivor") == F.col("kept"), "left_anti")
+    return extract_payload(named.drop("kept").unionByName(others).select(*_rebuilt())).select(*SILVER_COLUMNS)
+
+
 def cleaning_counts(validated_with_copies: DataFrame) -> DataFrame:
     """One row: messages read, duplicates removed, valid and rejected events.
 

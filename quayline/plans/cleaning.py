@@ -22,6 +22,7 @@ from quayline.operators.events import (
     encode_events,
     event_type_breakdown,
     extract_payload,
+    lost_events,
     reason_counts,
     split_valid,
     validate_events,
@@ -150,6 +151,11 @@ def run_dead_letter_reason_counts(spark: SparkSession, tables_dir: str) -> DataF
     return reason_counts(rejected)
 
 
+def run_recover_lost_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Good events that cleaning took for duplicates."""
+    return lost_events(bronze_from_tables(spark, tables_dir))
+
+
 def run_conform_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded events under the producer's contract, with defaults filled."""
     return conform_events(bronze_from_tables(spark, tables_dir))

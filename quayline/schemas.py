@@ -18,6 +18,7 @@ EVENT_TYPES = (
 )
 PURCHASE_ORDER = "purchase_order_created"
 SHIPMENT_DELAY = "shipment_delayed"
+PRICE_CHANGE = "supplier_price_change"
 
 # Raw broker records of the ERP topic (Kafka's record layout).
 MESSAGE_SCHEMA = T.StructType(

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from quayline.functions.quantiles import values_at
 from quayline.operators import forecast, insights
+from quayline.operators.events import lost_events, validate_events
 from quayline.plans import insights as jobs
 from quayline.plans import orders, serving
+from quayline.plans.lake import bronze_from_tables, silver_from_tables
 from quayline.streaming.scoring import run_tenant_prediction_digest, update_prediction_log
 from tests.compare import assert_same_rows
 from tests.conftest import tables
@@ -119,3 +121,51 @@ def test_digest_covers_old_and_new_predictions(spark):
     summaries = spark.read.parquet(log.summaries).collect()
     assert sorted(row.prediction_id for row in summaries) == sorted(row.id for row in rows if row.id not in old)
     assert spark.read.parquet(log.rejected).groupBy("rejection").count().collect() == refused.groupBy("rejection").count().collect()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_scorecard_joins_spellings(spark, scale):
+    silver = silver_from_tables(spark, tables(scale)).cache()
+    rows = silver.collect()
+    late = {(row.tenant_id, row.po_entity_id) for row in rows if row.event_type == "shipment_delayed" and row.delay_days is not None}
+    suppliers = {}
+    for row in rows:
+        if row.supplier and row.supplier.split():
+            suppliers.setdefault(" ".join(row.supplier.upper().split()), []).append(row)
+
+    def mean(values):
+        return round(sum(values) / len(values), 9) if values else None
+
+    def price(row, key):
+        try:
+            return round(float(row.payload.get(key)), 2)
+        except (TypeError, ValueError):
+            return 0
+
+    expected = set()
+    for events in suppliers.values():
+        texts = [event.supplier for event in events]
+        placed = [event for event in events if event.event_type == "purchase_order_created"]
+        changes = [(price(e, "new_unit_price"), price(e, "old_unit_price")) for e in events if e.event_type == "supplier_price_change"]
+        expected.add((
+            min(set(texts), key=lambda text: (-texts.count(text), text.encode())), len(set(texts)), len(placed),
+            sum((event.amount_usd or 0 for event in placed), Decimal(0)), mean([(e.tenant_id, e.entity_id) in late for e in placed]),
+            mean([e.delay_days for e in events if e.event_type == "shipment_delayed" and e.delay_days is not None]),
+            mean([new / old - 1 for new, old in changes if new > 0 and old > 0])))
+    found = insights.supplier_scorecard(silver).collect()
+    assert {tuple(round(v, 9) if isinstance(v, float) else v for v in row) for row in found} == expected and len(found) == len(expected)
+    shouted = insights.supplier_scorecard(silver.withColumn("supplier", F.upper("supplier")))
+    assert sorted(map(repr, (row[2:] for row in shouted.collect()))) == sorted(map(repr, (row[2:] for row in found)))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_lost_events_complete_silver(spark, scale):
+    bronze = bronze_from_tables(spark, tables(scale))
+    good = {repr(row[:4] + (sorted((row.payload or {}).items(), key=str) if row.payload is not None else None, row.event_time)): row.event_id
+            for row in validate_events(bronze).where("validation_error is null").collect()}
+    silver, lost = silver_from_tables(spark, tables(scale)).collect(), lost_events(bronze).collect()
+    ids = [row.event_id for row in silver + lost if row.event_id is not None]
+    assert sorted(ids) == sorted({event_id for event_id in good.values() if event_id is not None})
+    nameless = [row for row in silver + lost if row.event_id is None]
+    assert len(nameless) == sum(event_id is None for event_id in good.values())
+    assert all(repr(row[:4] + (sorted((row.payload or {}).items(), key=str) if row.payload is not None else None, row.event_time)) in good for row in lost)

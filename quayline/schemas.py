@@ -19,6 +19,7 @@ EVENT_TYPES = (
 PURCHASE_ORDER = "purchase_order_created"
 SHIPMENT_DELAY = "shipment_delayed"
 PRICE_CHANGE = "supplier_price_change"
+LOW_STOCK = "inventory_low_stock"
 
 # Raw broker records of the ERP topic (Kafka's record layout).
 MESSAGE_SCHEMA = T.StructType(

@@ -11,6 +11,7 @@ Everything is Spark expressions, joins and aggregates.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -34,6 +35,7 @@ KINDS = (*FORMATS, "context")
 # A run of letters, digits, dots and hyphens with four digits or more, of no fixed format.
 IDENTIFIER = r"(?<![A-Za-z0-9.-])(?=[A-Za-z.-]{0,20}+[0-9][A-Za-z.-]{0,20}+[0-9][A-Za-z.-]{0,20}+[0-9][A-Za-z.-]{0,20}+[0-9])[A-Za-z0-9][A-Za-z0-9.-]*[A-Za-z0-9]"
 ROUNDS = 3
+BLOCK = 256  # characters of text in which spans are compared
 TRUSTED = 0.8  # least trust of a pattern that reveals identifiers: four seeds and no other
 
 
@@ -53,6 +55,16 @@ def _is_valid(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
+def _running(items: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """A running total, from 0, as it stands before each item of an array."""
+    begun = F.struct(F.lit(0).cast("long").alias("total"), F.array().cast("array<bigint>").alias("before"))
+
+    def step(state: Column, item: Column) -> Column:
+        return F.struct(add(state["total"], item).cast("long").alias("total"), F.concat(state["before"], F.array(state["total"])).alias("before"))
+
+    return F.aggregate(items, begun, step, lambda state: state["before"])
+
+
 def _located(text: str, pattern: str, found: str) -> Column:
     """``start, end, value, patterns`` of every match in the array column ``found``.
 
@@ -63,12 +75,12 @@ def _located(text: str, pattern: str, found: str) -> Column:
     # Line feeds stand for the start and the end of the text.
     gaps_after = F.concat(F.slice(gaps, 2, F.greatest(F.size(gaps) - 2, F.lit(0))), F.array(F.concat(F.left(F.element_at(gaps, -1), F.lit(80)), F.lit("\n"))))
     both = F.arrays_zip(gaps.alias("gap"), F.col(found).alias("value"), gaps_after.alias("next"))
-    begun = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<struct<start:bigint,end:bigint,value:string,patterns:array<string>>>").alias("spans"))
+    begun = _running(both, lambda total, one: total + F.length(one["gap"]) + F.coalesce(F.length(one["value"]), F.lit(0)))
 
-    def add(state: Column, one: Column) -> Column:
-        start = state["at"] + F.length(one["gap"])
-        end = start + F.coalesce(F.length(one["value"]), F.lit(0))
-        before = F.right(F.concat(F.when(state["at"] == 0, "\n").otherwise(""), one["gap"]), F.lit(80))
+    def span(placed: Column, at: Column) -> Column:
+        one = placed["one"]
+        start = placed["begun"] + F.length(one["gap"])
+        before = F.right(F.concat(F.when(at == 0, "\n").otherwise(""), one["gap"]), F.lit(80))
         after = F.left(one["next"], F.lit(80))
         patterns = F.array(
             F.regexp_extract(before, r"([^\s]+[\x20\t]+[^\s]+)[\x20\t]*$", 1),
@@ -76,11 +88,13 @@ def _located(text: str, pattern: str, found: str) -> Column:
             F.regexp_replace(F.regexp_extract(after, r"^[\x20\t]*([^\s]+(?:[\x20\t]+[^\s]+|[\x20\t]*[\r\n]))", 1), "^(?=.)", "> "),
         )
         patterns = F.transform(F.filter(patterns, lambda words: words != ""), lambda words: F.lower(F.regexp_replace(words, r"[\r\n][\x20\t]*", "\n")))
-        span = F.struct(start.cast("long").alias("start"), end.cast("long").alias("end"), one["value"].alias("value"), patterns.alias("patterns"))
-        return F.struct(end.cast("long").alias("at"), F.when(one["value"].isNull(), state["spans"]).otherwise(F.concat(state["spans"], F.array(span))).alias("spans"))
+        end = start + F.length(one["value"])
+        return F.struct(start.cast("long").alias("start"), end.cast("long").alias("end"), one["value"].alias("value"), patterns.alias("patterns"))
 
-    spans = F.aggregate(both, begun, add, lambda state: state["spans"])
-    return F.when(F.size(found) > 0, spans).otherwise(begun["spans"])
+    # Behind the last match there is one more gap.
+    placed = F.slice(F.arrays_zip(both.alias("one"), begun.alias("begun")), F.lit(1), F.size(found))
+    none = F.array().cast("array<struct<start:bigint,end:bigint,value:string,patterns:array<string>>>")
+    return F.when(F.size(found) > 0, F.transform(placed, span)).otherwise(none)
 
 
 def _format_spans(docs: DataFrame, text: str, carry: list[str]) -> DataFrame:
@@ -122,6 +136,22 @@ def trusted_patterns(graph: DataFrame) -> DataFrame:
     return patterns
 
 
+def _untouched(found: DataFrame) -> DataFrame:
+    """``row, one`` of the identifiers that touch no known format; others are part of it.
+
+    Spans meet in the blocks of text that they cover, so that a text with many of both isn't
+    searched for each.
+    """
+    def covered(spans: str) -> DataFrame:
+        blocks = F.sequence(F.floor(F.col("one.start") / BLOCK), F.floor((F.col("one.end") - 1) / BLOCK))
+        return found.select("row", F.explode(spans).alias("one")).select("row", F.explode(blocks).alias("block"), "one.start", "one.end")
+
+    known = covered("base").select("row", "block", F.col("start").alias("known_start"), F.col("end").alias("known_end"))
+    touching = covered("context").join(known, ["row", "block"]).where("known_start < end and start < known_end").select("row", "start").distinct()
+    identifiers = found.select("row", F.explode("context").alias("one")).withColumn("start", F.col("one.start"))
+    return identifiers.join(touching, ["row", "start"], "left_anti").select("row", "one")
+
+
 def find_personal_data(docs: DataFrame, *, text: str = "text", carry: list[str] | None = None) -> DataFrame:
     """``document`` (a struct of the columns ``carry``, all by default), ``base`` and
     ``spans``: one row for each row of ``docs``.
@@ -134,17 +164,15 @@ def find_personal_data(docs: DataFrame, *, text: str = "text", carry: list[str]
     found = _format_spans(docs, text, carry or docs.columns)
     base = F.sort_array(F.concat(*[_tagged(kind) for kind in FORMATS]))
     found = stored(found.select("document", base.alias("base"), *KINDS).withColumn("row", F.monotonically_increasing_id()), "formats")
-    # Identifiers that touch a known format are part of it.
-    free = F.filter("context", lambda one: ~F.exists("base", lambda known: (known["start"] < one["end"]) & (one["start"] < known["end"])))
-    seeds = F.flatten(F.array(*[F.col(kind) for kind in FORMATS]))
+    free = stored(_untouched(found), "identifiers")
+    seeds = found.select(F.explode(F.flatten(F.array(*[F.col(kind) for kind in FORMATS]))).alias("one"))
     links = reduce(DataFrame.unionByName, [
-        found.select(F.explode(spans).alias("one")).select(F.explode("one.patterns").alias("pattern"), "one.value", F.lit(seed).alias("seed"))
-        for spans, seed in ((seeds, True), (free, False))
+        spans.select(F.explode("one.patterns").alias("pattern"), "one.value", F.lit(seed).alias("seed")) for spans, seed in ((seeds, True), (free, False))
     ])
     graph = stored(links.groupBy("pattern", "value").agg(F.max("seed").alias("seed")), "pattern-graph")
     trusted = trusted_patterns(graph).where(F.col("trust") >= TRUSTED)
     learned = (
-        found.select("row", F.explode(free).alias("one")).select("row", "one.start", "one.end", F.explode("one.patterns").alias("pattern")).join(trusted, "pattern")
+        free.select("row", "one.start", "one.end", F.explode("one.patterns").alias("pattern")).join(trusted, "pattern")
         .groupBy("row").agg(F.collect_set(F.struct("start", F.lit(KINDS.index("context")).alias("kind"), "end")).alias("learned"))
     )
     everything = F.when(F.col("learned").isNull(), F.col("base")).otherwise(F.sort_array(F.concat("base", "learned")))
@@ -162,11 +190,14 @@ def redacted(text: Column, spans: str) -> Column:
     the first one names the whole."""
     names = F.array(*[F.lit(f"[{kind.upper()}]") for kind in KINDS])
 
-    def add(state: Column, one: Column) -> Column:
-        gap = F.substring(text, (state["at"] + 1).cast("int"), F.greatest(one["start"] - state["at"], F.lit(0)).cast("int"))
-        piece = F.when(one["start"] >= state["at"], F.concat(gap, F.get(names, one["kind"]))).otherwise("")
-        return F.struct(F.greatest(state["at"], one["end"]).alias("at"), F.concat(state["text"], piece).alias("text"))
+    spans = F.col(spans)
+    reached = _running(spans, lambda end, one: F.greatest(end, one["end"]))
+
+    def piece(placed: Column) -> Column:
+        one, at = placed["one"], placed["reached"]
+        gap = F.substring(text, (at + 1).cast("int"), F.greatest(one["start"] - at, F.lit(0)).cast("int"))
+        return F.when(one["start"] >= at, F.concat(gap, F.get(names, one["kind"]))).otherwise("")
 
-    begun = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text"))
-    whole = F.aggregate(spans, begun, add, lambda state: F.concat(state["text"], F.substring(text, (state["at"] + 1).cast("int"), F.lit(2**31 - 1))))
-    return F.when(F.size(spans) > 0, whole).otherwise(text)
+    pieces = F.transform(F.arrays_zip(spans.alias("one"), reached.alias("reached")), piece)
+    rest = F.substring(text, (F.array_max(F.transform(spans, lambda one: one["end"])) + 1).cast("int"), F.lit(2**31 - 1))
+    return F.when(F.size(spans) > 0, F.concat(F.array_join(pieces, ""), rest)).otherwise(text)

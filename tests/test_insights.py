@@ -23,6 +23,7 @@ CASES = [
     (jobs.run_tenant_delay_trend, jobs.TENANT_DELAY_TREND_SQL),
     (jobs.run_unusual_order_amounts, jobs.UNUSUAL_ORDER_AMOUNTS_SQL),
     (jobs.run_explanation_drift, jobs.EXPLANATION_DRIFT_SQL),
+    (jobs.run_model_input_drift, jobs.MODEL_INPUT_DRIFT_SQL),
     (jobs.run_predicted_vs_actual_delay, jobs.PREDICTED_VS_ACTUAL_DELAY_SQL),
     (jobs.run_executive_report, jobs.EXECUTIVE_REPORT_SQL),
     (jobs.run_hindsight_free_training_rows, jobs.HINDSIGHT_FREE_TRAINING_ROWS_SQL),

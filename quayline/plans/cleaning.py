@@ -30,6 +30,7 @@ from quayline.operators.events import (
 from quayline.plans.lake import Lake, bronze_from_tables, open_lake
 from quayline.plans.sql_fragments import with_cleaning
 from quayline.schemas import BRONZE_SCHEMA, DEAD_LETTER_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
+from quayline.sources.erasures import erased_tenants, without_tenants
 from quayline.sources.tables import overwrite_table, read_table
 from quayline.sources.topic import TopicSource, read_messages
 
@@ -48,7 +49,8 @@ class SilverRun:
 
 def ingest_bronze(spark: SparkSession, source: TopicSource, lake: Lake) -> int:
     """Batch form of the bronze stream: decode every message and replace bronze."""
-    written = overwrite_table(decode_events(read_messages(spark, source)), lake.bronze, name="bronze")
+    events = without_tenants(decode_events(read_messages(spark, source)), erased_tenants(spark, lake.erasures))
+    written = overwrite_table(events, lake.bronze, name="bronze")
     log.info("bronze: %d rows written", written)
     return written
 

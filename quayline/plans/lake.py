@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayline.config import configure_session, lake_for
 from quayline.operators.events import decode_events, silver_events
+from quayline.sources.erasures import name_after
 from quayline.sources.topic import TopicSource, read_messages
 from quayline.sources.versions import source_version
 
@@ -45,7 +46,15 @@ class Lake:
 
     @property
     def prediction_log(self) -> str:
-        return self.table("prediction_log")
+        return self.log_after(0)
+
+    def log_after(self, erasures: int) -> str:
+        """The prediction log once so many tenants have been erased."""
+        return self.table(name_after("prediction_log", erasures))
+
+    @property
+    def erasures(self) -> str:
+        return self.table("_erasures")
 
     def streamed(self, spark: SparkSession, name: str, growing: list[str], fixed: list[str] | None = None) -> "Streamed":
         """Where a stream over these source files keeps its table and its progress."""

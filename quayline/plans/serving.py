@@ -25,6 +25,7 @@ from quayline.plans.lake import open_lake, silver_from_tables
 from quayline.plans.registry import LoadedModel, Registry
 from quayline.plans.sql_fragments import tree_walk_ctes
 from quayline.schemas import PREDICTION_LOG_SCHEMA, REQUEST_SCHEMA
+from quayline.sources.erasures import erased_tenants
 from quayline.sources.tables import append_table, read_source, read_table
 
 log = logging.getLogger(__name__)
@@ -186,7 +187,7 @@ def run_order_risk_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_delay_scoring_service(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every request of the source folder and return the rows appended to the log."""
     lake = open_lake(spark, tables_dir)
-    run = run_scoring(spark, read_requests(spark, tables_dir), Registry.from_tables(spark, tables_dir), lake.prediction_log)
+    run = run_scoring(spark, read_requests(spark, tables_dir), Registry.from_tables(spark, tables_dir), lake.log_after(len(erased_tenants(spark, lake.erasures))))
     return run.logged
 
 

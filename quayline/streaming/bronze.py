@@ -13,15 +13,17 @@ from pyspark.sql.streaming import StreamingQuery
 from quayline.operators.events import decode_events
 from quayline.plans.lake import Lake, open_lake
 from quayline.schemas import BRONZE_SCHEMA
+from quayline.sources.erasures import erased_tenants, name_after, without_tenants
 from quayline.sources.tables import read_table, stream_source_path, table_format
 from quayline.sources.topic import TopicSource, read_message_stream
 
 
 def start_bronze_ingest(spark: SparkSession, source: TopicSource, bronze_path: str, checkpoint: str,
                         available_now: bool = True, max_files_per_trigger: int | None = None,
-                        fmt: str | None = None) -> StreamingQuery:
-    """Start appending decoded messages to bronze from the earliest offset."""
-    decoded = decode_events(read_message_stream(spark, source, max_files_per_trigger))
+                        fmt: str | None = None, erased: list[str] | None = None) -> StreamingQuery:
+    """Start appending decoded messages to bronze from the earliest offset, without those of
+    erased tenants."""
+    decoded = without_tenants(decode_events(read_message_stream(spark, source, max_files_per_trigger)), erased or [])
     writer = (
         decoded.writeStream.format(fmt or table_format(spark))
         .outputMode("append")
@@ -36,11 +38,12 @@ def ingest_new_messages(spark: SparkSession, tables_dir: str, lake: Lake) -> str
     """Append the messages that the topic dump gained since the last run to the stored
     bronze table, in this session or an earlier one; returns the table's path.
 
-    A dump that was replaced starts a new table.
+    A dump that was replaced starts a new table, and so does the erasure of a tenant.
     """
     dump = stream_source_path(tables_dir, "erp_messages")
-    streamed = lake.streamed(spark, "bronze", growing=[dump])
-    start_bronze_ingest(spark, TopicSource(path=dump), streamed.table, streamed.checkpoint).awaitTermination()
+    erased = erased_tenants(spark, lake.erasures)
+    streamed = lake.streamed(spark, name_after("bronze", len(erased)), growing=[dump])
+    start_bronze_ingest(spark, TopicSource(path=dump), streamed.table, streamed.checkpoint, erased=erased).awaitTermination()
     return streamed.table
 
 

@@ -12,7 +12,7 @@ of candidates is then compared on its full sets.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -123,6 +123,69 @@ def _verify(size: int, percent: int):
     return verify
 
 
+def _blocks() -> Column:
+    """Number of tasks that a group's texts are spread over."""
+    return F.greatest(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES), F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS)).cast("int")
+
+
+def _around_leaders(bands: DataFrame, turn: int) -> DataFrame:
+    """``doc_id, component, low, high``: every document once, in a block with others that share
+    its leader, and the leader in each of these blocks.
+
+    Every band has a leader, drawn anew each turn, and a document follows the first drawn of
+    its bands' leaders.
+    """
+    drawn = F.struct(F.xxhash64("doc_id", F.lit(turn)), "doc_id")
+    leaders = bands.groupBy("band").agg(F.min(drawn).alias("leader"))
+    picks = bands.join(leaders, "band").groupBy("doc_id").agg(F.min("leader")["doc_id"].alias("component"), F.first("n_shingles").alias("n_shingles"))
+    picks = picks.where("doc_id <> component")
+    blocks = picks.groupBy("component").agg(_blocks().alias("blocks"))
+    followers = picks.join(blocks, "component").select("doc_id", "component", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int").alias("low"))
+    return followers.unionByName(blocks.select(F.col("component").alias("doc_id"), "component", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("low"))).withColumn("high", F.col("low"))
+
+
+def _in_pairs_of_blocks(members: DataFrame) -> DataFrame:
+    """``doc_id, component, low, high``: blocks of each component, so that all documents meet
+    except those already ``settled``, which only meet the others."""
+    counts = members.groupBy("component", "settled").agg(_blocks().alias("blocks"))
+    counts = counts.groupBy("component").agg(
+        F.coalesce(F.sum(F.when(~F.col("settled"), F.col("blocks"))), F.lit(0)).cast("int").alias("open_blocks"), F.sum("blocks").cast("int").alias("blocks"))
+    at = F.pmod(F.xxhash64("doc_id"), F.when(F.col("settled"), F.col("blocks") - F.col("open_blocks")).otherwise(F.col("open_blocks")))
+    block = (at + F.when(F.col("settled"), F.col("open_blocks")).otherwise(0)).cast("int")
+    met = F.when(F.col("settled"), F.col("open_blocks")).otherwise(F.col("blocks"))
+    others = F.expr("if(blocks = 1, array(0), filter(sequence(0, met - 1), b -> b != block))")
+    placed = members.join(counts, "component").withColumns({"block": block, "met": met}).select("doc_id", "component", "block", F.explode(others).alias("other"))
+    return placed.select("doc_id", "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+
+
+def _contracted(bands: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Links that join most of each large group, and the members that are still to be compared.
+
+    Each turn compares every document once, with its leader and the leader's other followers,
+    and goes on while the linked classes at least halve. Then only bands that hold documents of
+    several classes are left. Their members form groups, and the largest class of each group is
+    settled: a further link inside it would change nothing.
+    """
+    links, classes, turn = None, None, 0
+    while True:
+        found = stored(compare(_around_leaders(bands, turn)).where("doc_id <> linked_to"), "leader-links")
+        links = found if links is None else links.unionByName(found)
+        joined = connected_components(links, "doc_id", "linked_to").select(F.col("node").alias("doc_id"), F.col("component").alias("class"))
+        classed = stored(bands.join(joined.hint("merge"), "doc_id", "left").withColumn("class", F.coalesce("class", "doc_id")), "classed-bands")
+        mixed = classed.groupBy("band").agg(F.min("class").alias("least"), F.max("class").alias("most"), F.min("doc_id").alias("first_id")).where("least < most")
+        bands = stored(classed.join(mixed.select("band", "first_id"), "band"), "mixed-bands")
+        before, classes = classes, bands.select("class").distinct().count()
+        if classes == 0 or (before is not None and 2 * classes > before):
+            break
+        bands, turn = bands.drop("class", "first_id"), turn + 1
+    if classes == 0:
+        return links, bands.select("doc_id", "n_shingles", F.col("first_id").alias("component"), F.lit(False).alias("settled"))
+    groups = connected_components(bands, "doc_id", "first_id").withColumnRenamed("node", "doc_id")
+    members = stored(bands.select("doc_id", "n_shingles", "class").distinct().join(groups.hint("merge"), "doc_id"), "open-members")
+    largest = members.groupBy("component", "class").count().groupBy("component").agg(F.max(F.struct("count", "class"))["class"].alias("largest"))
+    return links, members.join(largest, "component").select("doc_id", "n_shingles", "component", (F.col("class") == F.col("largest")).alias("settled"))
+
+
 def near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 5,
                     percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept``: one row for each row of ``docs``.
@@ -134,9 +197,10 @@ def near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
     with a null id have no component and are kept. Rows that repeat an id count as one
     document with several texts.
 
-    Candidates are documents that share a band. A group of candidates too large for one
-    task is split into blocks, and every pair of blocks is compared, so hot groups cost
-    more tasks, not larger ones, and no pair of a group is written out.
+    Candidates are documents that share a band. A group of candidates that fits one task is
+    compared there as a whole. In a larger group, documents are first compared with leaders,
+    which links nearly all copies while every text moves once a turn. Only documents that are
+    left apart from others in a band are then compared in pairs of blocks.
     """
     source = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
     described = stored(
@@ -153,21 +217,21 @@ def near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
     shared = banded.groupBy("band").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
     candidates = connected_components(banded.join(shared, "band").select("doc_id", "first_id"), "doc_id", "first_id")
 
-    placed = stored(candidates.join(classes.select(F.col("representative").alias("node"), "n_shingles"), "node"), "candidates")
-    blocks = placed.groupBy("component").agg(
-        F.greatest(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES), F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS)).cast("int").alias("blocks")
-    )
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    others = F.expr("if(blocks = 1, array(0), filter(sequence(0, blocks - 1), b -> b != block))")
-    placed = placed.join(blocks, "component").withColumn("block", own).select(
-        F.col("node").alias("doc_id"), "component", "block", F.explode(others).alias("other")
-    )
-    placed = placed.select("doc_id", "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    verified = (
-        source.join(placed.hint("merge"), "doc_id")  # candidates grow with the corpus
-        .groupBy("component", "low", "high")
-        .applyInArrow(_verify(shingle_words, percent), "doc_id long, linked_to long")
-    )
+    placed = stored(candidates.join(classes.select(F.col("representative").alias("node"), "n_shingles"), "node").withColumnRenamed("node", "doc_id"), "candidates")
+    sizes = placed.groupBy("component").agg(_blocks().alias("blocks"))
+
+    def compare(blocks: DataFrame) -> DataFrame:
+        texts = source.join(blocks.hint("merge"), "doc_id")  # candidates grow with the corpus
+        return texts.groupBy("component", "low", "high").applyInArrow(_verify(shingle_words, percent), "doc_id long, linked_to long")
+
+    large = placed.join(sizes.where("blocks > 1"), "component", "left_semi")
+    members = placed.join(sizes.where("blocks = 1"), "component", "left_semi").withColumn("settled", F.lit(False))
+    links = None
+    if not large.isEmpty():
+        links, still_open = _contracted(stored(banded.join(large.select("doc_id", "n_shingles").hint("merge"), "doc_id"), "large-groups"), compare)
+        members = members.unionByName(still_open)
+    verified = compare(_in_pairs_of_blocks(members))
+    verified = verified if links is None else verified.unionByName(links)
     groups = connected_components(verified, "doc_id", "linked_to")
     members = classes.join(groups.withColumnRenamed("node", "representative"), "representative", "left").select(
         "set_hash", F.coalesce("component", "representative").alias("component_id")

@@ -15,6 +15,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
+from quayline.llm import near_dedup
 from quayline.llm.components import connected_components
 from quayline.llm.decontamination import find_leaks, without_leaks
 from quayline.llm.license_scan import TEMPLATES, scan_licenses
@@ -71,7 +72,9 @@ def shingle_set(text, size):
     return {tuple(words[k:k + size]) for k in range(max(1, len(words) - size + 1))} if words else set()
 
 
-def test_near_duplicates_equal_all_pairs(docs, nothing):
+@pytest.mark.parametrize("block", [near_dedup.BLOCK_DOCUMENTS, 3])
+def test_near_duplicates_equal_all_pairs(docs, nothing, monkeypatch, block):
+    monkeypatch.setattr(near_dedup, "BLOCK_DOCUMENTS", block)  # small blocks make groups of copies large ones
     rows = near_duplicates(docs, shingle_words=3, percent=85).collect()
     assert len(rows) == docs.count()
     sets = {r.doc_id: shingle_set(r.text, 3) for r in docs.collect() if r.doc_id is not None}

@@ -4,6 +4,8 @@ A byte goes if a string of 50 bytes around it also occurs in a document with a s
 id. A suffix array over all positions would be many times the corpus, so only suffixes
 that can matter are sorted:
 
+Of equal texts only that of the smallest id is compared: the others go as a whole.
+
 1. Of every 23 neighbouring 28-byte strings the one with the least hash is an anchor.
    Equal 50-byte strings hold equal anchors, so anchors that occur in one document only
    rule out everything around them. One position in twelve is an anchor.
@@ -36,6 +38,7 @@ ANCHOR = 28  # bytes of an anchor
 SIDE = LENGTH - ANCHOR  # surrounding bytes on either side that matter
 PART_BYTES = 8 << 20  # text for each group of anchors
 PIECE = 1 << 21  # bytes of one text handled at once
+SORTED_BYTES = 1 << 20  # bytes of surroundings whose suffixes are sorted together
 
 
 def _slide(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -151,10 +154,9 @@ def _shared(parts: int):
     return shared
 
 
-def _wrapped(rows: list[tuple[int, int, bytes]]) -> tuple[bytes, bytes]:
+def _wrapped(rows: list[tuple[int, int, bytes]], packer: zstandard.ZstdCompressor) -> tuple[bytes, bytes]:
     """``document, start, bytes`` of many surroundings in two compressed columns."""
     places = np.array([(doc, start, len(around)) for doc, start, around in rows], dtype=np.int64)
-    packer = zstandard.ZstdCompressor(level=1)
     return packer.compress(places.T.tobytes()), packer.compress(b"".join(around for _, _, around in rows))
 
 
@@ -174,6 +176,7 @@ def _unwrapped(table: pa.Table) -> tuple[list[int], list[int], list[bytes]]:
 def _surroundings(parts: int):
     """Shared anchors with the bytes around them; repeats inside a task are settled here."""
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = zstandard.ZstdCompressor(level=1)
         for batch in batches:
             rows = sorted(zip(*(batch.column(k).to_pylist() for k in range(3))), key=lambda row: row[0])
             for portion in in_portions(rows, lambda row: len(row[1])):
@@ -198,39 +201,59 @@ def _surroundings(parts: int):
                                 runs.append((doc, repeat))
                 out += [(-1 - doc % parts, doc, start, (end - start).to_bytes(8, "big")) for doc, (start, end) in runs]
                 out.sort(key=lambda one: one[0])
-                rows = [(part, *_wrapped([one[1:] for one in group])) for part, group in groupby(out, key=lambda one: one[0])]
+                rows = [(part, *_wrapped([one[1:] for one in group], packer)) for part, group in groupby(out, key=lambda one: one[0])]
                 columns = zip(*rows) if rows else [[]] * 3
                 yield pa.RecordBatch.from_arrays([pa.array(list(c), kind) for c, kind in zip(columns, (pa.int32(), pa.binary(), pa.binary()))], ["part", "places", "around"])
     return surroundings
 
 
+def _pair_order(high: np.ndarray, low: np.ndarray, count: int) -> np.ndarray:
+    """Order of the pairs ``high, low``, whose numbers are all below ``count``."""
+    bits = count.bit_length()
+    if 3 * bits > 63:
+        return np.lexsort((low, high))
+    # Pairs that carry their own place are sorted as plain numbers, many times faster.
+    pairs = (high << 2 * bits) | (low << bits) | np.arange(len(high))
+    pairs.sort()
+    return pairs & ((1 << bits) - 1)
+
+
 def string_classes(text: np.ndarray, length: int = LENGTH) -> np.ndarray:
     """Equal numbers for positions of ``text`` at which equal strings of ``length`` bytes
-    start, by bucket-pointer refinement; positions too near the end get -1 or less.
+    start, by bucket-pointer refinement. ``text`` must be shorter than 4 GB.
 
-    Buckets with one suffix are final and take no part in later sorting.
+    A bucket's number is the place of its first suffix in sorted order. Buckets with one
+    suffix are final and take no part in later sorting.
     """
-    count = len(text) - 7
+    count = len(text) - 3
     first = np.zeros(count, dtype=np.uint64)
-    for k in range(8):
+    for k in range(4):
         first = (first << np.uint64(8)) | text[k:k + count]
-    _, bucket = np.unique(first, return_inverse=True)
-    depth = 8
+    first = (first << np.uint64(32)) | np.arange(count, dtype=np.uint64)
+    first.sort()
+    open_at = (first & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    new = np.ones(count, dtype=bool)
+    new[1:] = np.diff(first >> np.uint64(32)) != 0
+    bucket = np.empty(count, dtype=np.int64)
+    bucket[open_at] = np.maximum.accumulate(np.where(new, np.arange(count), 0))
+    open_at = open_at[~(new & np.append(new[1:], True))]
+    depth = 4
     while depth < length:
         step = min(depth, length - depth)
         valid = len(bucket) - step
-        size = np.bincount(bucket[bucket >= 0])
-        open_at = np.flatnonzero((bucket[:valid] >= 0) & (size[bucket[:valid]] > 1))
+        open_at = open_at[open_at < valid]
         # Sort each open bucket on the identifiers ``step`` bytes later.
         own, later = bucket[open_at], bucket[open_at + step]
-        order = np.lexsort((later, own))
-        own, later = own[order], later[order]
-        new = np.ones(len(own), dtype=bool)
-        new[1:] = (own[1:] != own[:-1]) | (later[1:] != later[:-1])
-        refined = bucket.copy()
-        refined[open_at[order]] = len(size) + np.cumsum(new) - 1
-        refined = refined[:valid]
-        _, bucket = np.unique(refined, return_inverse=True)
+        order = _pair_order(own, later, count)
+        open_at, own, later = open_at[order], own[order], later[order]
+        place = np.arange(len(own))
+        other = np.ones(len(own), dtype=bool)
+        other[1:] = own[1:] != own[:-1]
+        new = other.copy()
+        new[1:] |= later[1:] != later[:-1]
+        bucket = bucket[:valid]
+        bucket[open_at] = own + np.maximum.accumulate(np.where(new, place, 0)) - np.maximum.accumulate(np.where(other, place, 0))
+        open_at = open_at[~(new & np.append(new[1:], True))]
         depth += step
     return bucket
 
@@ -248,8 +271,9 @@ def _covered(parts: int):
             rivals: dict[bytes, list[tuple[int, bytes]]] = {}
             for text, doc in first.items():
                 rivals.setdefault(text[1 + text[0]:1 + text[0] + ANCHOR], []).append((doc, text))
-            open_texts = [one for group in rivals.values() if len(group) > 1 for one in group]
-            partly = _first_holders(open_texts) if open_texts else {}
+            partly: dict[bytes, list[tuple[int, int]]] = {}
+            for portion in in_portions([group for group in rivals.values() if len(group) > 1], lambda group: len(group) * (LENGTH + SIDE), SORTED_BYTES):
+                partly |= _first_holders([one for group in portion for one in group])
             owners, spans = [], []
             for doc, start, text in zip(docs, starts, around):
                 own = partly.get(text, ()) if first[text] == doc else [(0, len(text) - 1)] if len(text) > LENGTH else ()
@@ -285,7 +309,10 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
         for doc, text, spans in zip(*(batch.column(k).to_pylist() for k in range(3))):
-            pairs = np.frombuffer(spans or b"", dtype=np.int64).reshape(-1, 2)
+            if spans is None:  # not compared: too short, without an id, or a copy
+                is_copy = doc is not None and len(text) >= LENGTH
+                spans = np.array([0, len(text)] if is_copy else [], dtype=np.int64).tobytes()
+            pairs = np.frombuffer(spans, dtype=np.int64).reshape(-1, 2)
             pairs = pairs[np.argsort(pairs[:, 0], kind="stable")]
             reach = np.maximum.accumulate(pairs[:, 1])
             cuts = np.flatnonzero(pairs[1:, 0] > reach[:-1]) + 1
@@ -314,7 +341,9 @@ def remove_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
     total = source.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // PART_BYTES + 1)
     compared = source.where(F.length("text") >= LENGTH).where("doc_id is not null")
-    offered = compared.mapInArrow(_offer(parts), PACKED)
+    firsts = compared.groupBy(F.sha2("text", 256)).agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
+    firsts = stored(firsts, "first-copies")
+    offered = compared.join(firsts, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(_offer(parts), PACKED)
     shared = stored(offered.groupBy("part").applyInArrow(_shared(parts), PACKED), "shared-anchors")
     wanted = shared.groupBy("part").applyInArrow(_gather(np.uint32, 1), "doc_id long, found binary")
     around = compared.join(wanted, "doc_id").select("doc_id", "text", "found").mapInArrow(
@@ -322,6 +351,7 @@ def remove_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
     )
     spans = stored(around.groupBy("part").applyInArrow(_covered(parts), PACKED), "repeated-spans")
     spans = spans.groupBy("part").applyInArrow(_gather(np.int64, 2), "doc_id long, found binary")
+    spans = firsts.join(spans, "doc_id", "left").select("doc_id", F.coalesce("found", F.lit(bytearray())).alias("found"))
     return source.join(spans, "doc_id", "left").select("doc_id", "text", "found").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     )

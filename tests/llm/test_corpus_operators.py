@@ -12,10 +12,13 @@ import struct
 import textwrap
 import zlib
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
-from quayline.llm import near_dedup
+from quayline.llm import near_dedup, repeated_text
 from quayline.llm.components import connected_components
 from quayline.llm.decontamination import find_leaks, without_leaks
 from quayline.llm.license_scan import TEMPLATES, scan_licenses
@@ -125,6 +128,32 @@ def test_repeats_equal_brute_force(docs, nothing):
     assert remove_repeats(nothing).collect() == []
 
 
+def test_suffixes_are_sorted_in_bounded_portions(spark, monkeypatch):
+    shared = [prose(12)[:60] for _ in range(40)]
+    rows = [(k, prose(4) + passage + prose(4)) for k, passage in enumerate(shared * 3)]
+    offered = repeated_text._surroundings(1)
+    anchors = [repeated_text._short(repeated_text.anchors([text.encode()])[2]).tobytes() for _, text in rows]
+    batch = pa.record_batch([[k for k, _ in rows], [text.encode() for _, text in rows], anchors], ["doc_id", "text", "found"])
+    table = pa.Table.from_batches(offered(iter([batch])))
+    table = table.filter(pc.equal(table.column("part"), 0))
+    whole = repeated_text._covered(1)(table)
+    sizes, sort = [], repeated_text.string_classes
+    monkeypatch.setattr(repeated_text, "SORTED_BYTES", 2_000)
+    monkeypatch.setattr(repeated_text, "string_classes", lambda text: sizes.append(len(text)) or sort(text))
+    parted = repeated_text._covered(1)(table)
+    assert len(sizes) > 5 and max(sizes) < 3_000
+    spans = [set(zip(np.frombuffer(t["docs"][0].as_py(), np.int64).tolist(), map(tuple, np.frombuffer(t["found"][0].as_py(), np.int64).reshape(-1, 2).tolist()))) for t in (whole, parted)]
+    assert spans[0] == spans[1] and {doc for doc, _ in spans[0]} == set(range(40, 120))
+
+
+def test_equal_strings_share_a_class():
+    text = np.frombuffer(bytes(RANDOM.choice(b"ab") for _ in range(3_000)), dtype=np.uint8)
+    classes = repeated_text.string_classes(text, 11).tolist()
+    strings = [text[k:k + 11].tobytes() for k in range(len(text) - 10)]
+    pairs = set(zip(classes, strings))
+    assert len(pairs) == len(set(strings)) == len({number for number, _ in pairs})
+
+
 def test_token_counts_and_files_equal_the_library(spark, docs, nothing, tmp_path):
     from tokenizers import Tokenizer
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayline.functions.positions import positional_index
+from quayline.functions.positions import exclusive_running_sums, positional_index
+from quayline.schemas import MODEL_FEATURES
 
 # Sort order of the split: date, then the remaining columns, nulls first in each.
 SPLIT_ORDER = ("order_date", "po_entity_id", "tenant_id", "supplier", "amount_usd", "was_delayed", "delay_days")
@@ -116,3 +117,38 @@ def as_vectors(assembled: DataFrame) -> DataFrame:
     return assembled.withColumns(
         {"feature_vector": array_to_vector("features"), "label_value": F.col("label").cast("double")}
     )
+
+
+def typical_values(values: DataFrame, count: int) -> list[float]:
+    """At most ``count`` values, ascending, with equally many rows between them; all distinct
+    values if there are no more. ``values`` has one column, ``value``."""
+    rows = values.where(F.abs("value") < F.lit(float("inf"))).groupBy("value").agg(F.count(F.lit(1)).alias("rows"))
+    few = [r["value"] for r in rows.select("value").limit(count + 1).collect()]
+    if len(few) <= count:
+        return sorted(few)
+    placed = exclusive_running_sums(rows, [F.col("value").asc()], {"before": F.col("rows")})
+    total = placed.agg(F.sum("rows")).first()[0]
+    before, up_to = (F.ceil(place * F.lit(count) / F.lit(total) - 0.5) for place in (F.col("before"), F.col("before") + F.col("rows")))
+    return sorted(r["value"] for r in placed.where(up_to > before).select("value").collect())
+
+
+def nearest(value: Column, among: list[float]) -> Column:
+    """The nearest of some ascending numbers, the lower one if two are equally near."""
+    place = F.when(value.isNotNull(), F.lit(1))
+    for low, high in zip(among, among[1:]):
+        place = place + (value > F.lit((low + high) / 2)).cast("int")
+    return F.element_at(F.array(*[F.lit(one) for one in among]), place)
+
+
+def training_cells(train: DataFrame, bins: int) -> DataFrame:
+    """All training rows as ``features, label, weight``, with at most ``bins`` values a feature.
+
+    Trees with so many bins only ask on which side of a split point a value lies, halfway
+    between neighbouring bin values. Each value becomes the nearest bin value, which lies on
+    the same side of every split point. So the trees of the counted cells are those of the
+    rows, and each round of boosting costs the same for any number of rows.
+    """
+    width = len(MODEL_FEATURES)
+    among = [typical_values(train.select(F.col("features")[k].alias("value")), bins) or [0.0] for k in range(width)]
+    features = F.array(*[nearest(F.col("features")[k], among[k]) for k in range(width)])
+    return train.groupBy(features.alias("features"), "label").agg(F.count(F.lit(1)).cast("double").alias("weight"))

@@ -13,7 +13,6 @@ from __future__ import annotations
 import datetime as dt
 import json
 import logging
-import math
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -35,6 +34,7 @@ from quayline.operators.training import (
     fit_supplier_risk,
     rank_supplier_risk,
     split_summary,
+    training_cells,
     training_mean_amount,
     training_rate,
 )
@@ -49,10 +49,6 @@ log = logging.getLogger(__name__)
 
 MODEL_NAME = "delay_risk_gbt"
 
-# Training rows in one partition. Split points come from samples drawn in each partition, so
-# the number of partitions follows from the rows alone, never from the cluster.
-PARTITION_ROWS = 250_000
-
 
 @dataclass(frozen=True)
 class BoostingParams:
@@ -113,17 +109,18 @@ def fit_delay_model(assembled: DataFrame, params: BoostingParams = BoostingParam
     """Fit one classifier for all tenants on train rows; score the test rows."""
     checkpoint_dir(assembled.sparkSession)
     vectors = as_vectors(assembled)
-    train = vectors.where(F.col("split") == "train")
-    partitions = max(1, math.ceil(train.count() / PARTITION_ROWS))
-    # Rows are placed and ordered by content: equal rows give equal trees, however they arrive.
-    train = (
-        train.repartition(partitions, "features", "label").sortWithinPartitions("features", "label")
-        .select("feature_vector", "label_value").persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    train = assembled.where(F.col("split") == "train").select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        cells = materialize(training_cells(train, params.max_bins))
+    finally:
+        train.unpersist()
+    # Ordered by content: equal rows give equal trees, however they arrive.
+    train = as_vectors(cells.coalesce(1).sortWithinPartitions("features", "label")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         classifier = GBTClassifier(
             featuresCol="feature_vector",
             labelCol="label_value",
+            weightCol="weight",
             maxIter=params.rounds,
             maxDepth=params.max_depth,
             stepSize=params.step_size,
@@ -169,7 +166,7 @@ def node_table(spark: SparkSession, model: GBTClassificationModel, model_path: s
         F.when(is_split, node["leftChild"]).cast("int").alias("left_child"),
         F.when(is_split, node["rightChild"]).cast("int").alias("right_child"),
         F.when(~is_split, F.lit(2.0) * F.col("weight") * node["prediction"]).cast("double").alias("leaf_value"),
-        node["rawCount"].cast("double").alias("cover"),
+        node["impurityStats"][0].alias("cover"),  # training rows, each cell by its weight
     )
 
 

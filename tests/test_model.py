@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayline.operators.metrics import approx_roc_auc, classification_metrics, roc_auc
-from quayline.operators.training import fit_supplier_risk
+from quayline.operators.training import fit_supplier_risk, training_cells
 from quayline.plans import training
 from tests.conftest import tables
 
@@ -118,3 +118,18 @@ def test_training_ignores_how_rows_arrive(spark):
         _, holdout = training.fit_delay_model(arrived, params)
         found.append({r.po_entity_id: round(r.delay_probability, 9) for r in holdout.collect()})
     assert found[0] == found[1]
+
+
+def test_training_cells_keep_all_rows_on_their_side_of_each_split(spark):
+    rows = spark.range(20_000).select(
+        F.array(F.round(F.rand(1), 1), F.exp(F.rand(2) * 9)).alias("features"), (F.rand(3) < 0.4).cast("int").alias("label")
+    ).checkpoint()
+    cells = training_cells(rows, 32).collect()
+    assert len(cells) <= 2 * 11 * 32 and sum(c.weight for c in cells) == 20_000
+    plain = [(*r.features, r.label) for r in rows.collect()]
+    for k, count in ((0, 11), (1, 32)):
+        values = sorted({c.features[k] for c in cells})
+        assert len(values) == count
+        for split in [(a + b) / 2 for a, b in zip(values, values[1:])]:
+            below = sum(c.weight for c in cells if c.features[k] <= split and c.label)
+            assert below == sum(1 for r in plain if r[k] <= split and r[2])

@@ -112,6 +112,15 @@ def assemble_features(applied: DataFrame, fallback_score: float | None, fallback
     return applied.select("split", "po_entity_id", features.alias("features"), F.col("was_delayed").cast("int").alias("label"))
 
 
+def in_equal_shares(rows: DataFrame) -> DataFrame:
+    """The same rows, dealt out evenly over tasks.
+
+    Split rows lie together by day, and by supplier after a join, so one task may hold
+    nearly all test rows. Scoring with many trees costs far more than moving a row.
+    """
+    return rows.hint("rebalance")
+
+
 def as_vectors(assembled: DataFrame) -> DataFrame:
     """MLlib input: a dense vector column and a double label."""
     return assembled.withColumns(

@@ -32,6 +32,7 @@ from quayline.operators.training import (
     assemble_features,
     chronological_split,
     fit_supplier_risk,
+    in_equal_shares,
     rank_supplier_risk,
     split_summary,
     training_cells,
@@ -105,10 +106,14 @@ def prepare(export_rows: DataFrame, train_fraction: float = 0.8) -> PreparedData
     return PreparedData(split_rows, risk, rate, mean_amount, applied, assembled)
 
 
+def holdout_vectors(assembled: DataFrame) -> DataFrame:
+    """Test rows as MLlib input, in equal shares."""
+    return as_vectors(in_equal_shares(assembled.where(F.col("split") == "test")))
+
+
 def fit_delay_model(assembled: DataFrame, params: BoostingParams = BoostingParams()) -> tuple[GBTClassificationModel, DataFrame]:
     """Fit one classifier for all tenants on train rows; score the test rows."""
     checkpoint_dir(assembled.sparkSession)
-    vectors = as_vectors(assembled)
     train = assembled.where(F.col("split") == "train").select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         cells = materialize(training_cells(train, params.max_bins))
@@ -133,7 +138,7 @@ def fit_delay_model(assembled: DataFrame, params: BoostingParams = BoostingParam
         model = classifier.fit(train)
     finally:
         train.unpersist()
-    holdout = model.transform(vectors.where(F.col("split") == "test")).select(
+    holdout = model.transform(holdout_vectors(assembled)).select(
         "po_entity_id",
         "label",
         vector_to_array("probability")[1].alias("delay_probability"),
@@ -270,7 +275,7 @@ def score_holdout(split_rows: DataFrame, model: LoadedModel) -> DataFrame:
     """
     mean_amount = F.lit(training_mean_amount(split_rows)).cast("double")
     test = split_rows.where(F.col("split") == "test").withColumn("amount_usd", F.coalesce("amount_usd", mean_amount))
-    return lookup_supplier_risk(test, model.supplier_risk).select(
+    return in_equal_shares(lookup_supplier_risk(test, model.supplier_risk)).select(
         "po_entity_id", F.col("was_delayed").alias("label"), probability(model.ensemble, feature_sql(MODEL_FEATURES)).alias("delay_probability"))
 
 
@@ -337,9 +342,8 @@ def run_model_registry_roundtrip(spark: SparkSession, tables_dir: str) -> DataFr
     run = trained_for(spark, tables_dir)
     registry = Registry.at(spark, lake.registry)
     loaded = registry.load()
-    test_rows = as_vectors(run.prepared.assembled.where(F.col("split") == "test"))
     features = {name: f"features[{i}]" for i, name in enumerate(MODEL_FEATURES)}
-    both = run.model.transform(test_rows).select(
+    both = run.model.transform(holdout_vectors(run.prepared.assembled)).select(
         vector_to_array("probability")[1].alias("fitted"),
         probability(loaded.ensemble, features).alias("reloaded"),
     )

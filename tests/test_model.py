@@ -1,5 +1,7 @@
 """Training, evaluation metrics and the model registry."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 from quayline.operators.metrics import approx_roc_auc, classification_metrics, roc_auc
 from quayline.operators.training import fit_supplier_risk, training_cells
 from quayline.plans import training
+from quayline.plans.registry import Registry
 from tests.conftest import tables
 
 
@@ -120,6 +123,28 @@ def test_training_ignores_how_rows_arrive(spark):
     assert found[0] == found[1]
 
 
+def test_scoring_is_shared_by_all_tasks(spark):
+    # Spark puts small partitions together, up to this size.
+    smallest = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    usual = spark.conf.get(smallest)
+    spark.conf.set(smallest, "1KB")
+    # All rows arrive in one partition and name one supplier.
+    rows = spark.range(0, 4000, 1, 1).select(
+        F.col("id").cast("string").alias("po_entity_id"), F.lit("Acme").alias("supplier"), F.when(F.col("id") < 800, "train").otherwise("test").alias("split"),
+        F.rand(2).alias("amount_usd"), (F.rand(3) < 0.4).cast("int").alias("was_delayed"),
+    ).checkpoint()
+    assembled = rows.select("po_entity_id", "split", F.array(F.lit(0.4), "amount_usd").alias("features"), F.col("was_delayed").alias("label"))
+    _, fitted = training.fit_delay_model(assembled, training.BoostingParams(rounds=1))
+    stored = training.score_holdout(rows, Registry.from_tables(spark, tables("sf0.01")).load())
+    try:
+        found = [scored.withColumn("task", F.spark_partition_id()).collect() for scored in (fitted, stored)]
+    finally:
+        spark.conf.set(smallest, usual)
+    for scored in found:
+        shares = Counter(r.task for r in scored)
+        assert len(scored) == 3200 and max(shares.values()) <= 1000
+
+
 def test_training_cells_keep_all_rows_on_their_side_of_each_split(spark):
     rows = spark.range(20_000).select(
         F.array(F.round(F.rand(1), 1), F.exp(F.rand(2) * 9)).alias("features"), (F.rand(3) < 0.4).cast("int").alias("label")

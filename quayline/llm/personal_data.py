@@ -176,7 +176,9 @@ def find_personal_data(docs: DataFrame, *, text: str = "text", carry: list[str]
         .groupBy("row").agg(F.collect_set(F.struct("start", F.lit(KINDS.index("context")).alias("kind"), "end")).alias("learned"))
     )
     everything = F.when(F.col("learned").isNull(), F.col("base")).otherwise(F.sort_array(F.concat("base", "learned")))
-    return found.join(learned, "row", "left").select("document", "base", everything.alias("spans"))
+    # Only texts with identifiers can gain spans, so the others are never shuffled.
+    gaining = found.where(F.size("context") > 0).join(learned, "row", "left").select("document", "base", everything.alias("spans"))
+    return found.where(F.size("context") == 0).select("document", "base", F.col("base").alias("spans")).unionByName(gaining)
 
 
 def span_list(spans: str) -> Column:

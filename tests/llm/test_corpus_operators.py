@@ -224,6 +224,18 @@ def test_personal_data_formats_and_context(spark, docs, nothing):
     assert find_personal_data(nothing).collect() == []
 
 
+def test_texts_without_identifiers_are_not_shuffled(spark):
+    docs = spark.range(0, 300, 1, 1).select(F.col("id").alias("doc_id"), F.concat(F.lit("write to ann@example.org about "), "id").alias("text"))
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as if all that is joined were large
+    try:
+        rows = find_personal_data(docs).collect()
+    finally:
+        spark.conf.set(threshold, usual)
+    assert [r.document.doc_id for r in rows] == list(range(300))
+
+
 def test_quality_counts_and_guarantee(spark, docs, nothing):
     good = [prose(60) for _ in range(400)]
     bad = [" ".join(word + "***" for word in text.split()) for text in good[:100]]

@@ -19,6 +19,7 @@ from quayline.llm.words import BASE, BASE_INVERSE, BLOCK_BYTES, BYTE_VALUES, IS_
 
 # Memory for known pieces in one worker; beyond that it starts afresh.
 MEMORY_BYTES = 48 << 20
+LAST_HASH = np.uint64(2**64 - 1)
 
 # The kind of vocabulary whose words can be parted from the punctuation behind them: lower
 # case, white space dropped, and letters, single digits and other characters kept apart.
@@ -41,6 +42,12 @@ def flattened(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter(chain.from_iterable(lists), np.uint32, int(lengths.sum())), lengths
 
 
+def gathered(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The runs of ``flat`` with these starts and lengths, one behind the other."""
+    behind = np.cumsum(lengths)
+    return flat[np.arange(int(lengths.sum())) + np.repeat(starts - behind + lengths, lengths)]
+
+
 def piece_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of every piece, from running sums over blocks of the data."""
     hashes = np.empty(len(starts), dtype=np.uint64)
@@ -83,7 +90,8 @@ def words(data: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray, np.nda
     other_ends = np.where(ENDS_WORD[data], 0, np.arange(1, len(data) + 1))
     core = np.maximum(np.maximum.accumulate(other_ends)[ends - 1], starts)
     parted = (core > starts) & (core < ends) & (others[core] == others[starts])
-    return np.sort(np.concatenate((starts, core[parted]))), np.sort(np.concatenate((ends, core[parted])))
+    # A stable sort merges two ascending runs in one pass.
+    return tuple(np.sort(np.concatenate((edge, core[parted])), kind="stable") for edge in (starts, ends))
 
 
 def split_for(vocabulary_json: str) -> Split:
@@ -107,22 +115,39 @@ class PieceMemory:
         self._forget()
 
     def _forget(self) -> None:
-        self.hashes = np.zeros(0, np.uint64)
-        self.starts, self.lengths, self.flat = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        self.hashes = np.full(1, LAST_HASH)  # ascending; the last one only ends every search
+        self.starts, self.lengths, self.flat = np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.uint32)
+        self._index()
+
+    def _index(self) -> None:
+        """Note where the hashes of each range begin, with about one hash in a range."""
+        bits = len(self.hashes).bit_length()
+        self.shift = np.uint64(64 - bits)
+        counts = np.bincount((self.hashes >> self.shift).astype(np.int64), minlength=1 << bits)
+        self.firsts = (np.cumsum(counts) - counts).astype(np.int32)
 
     def _places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where each hash stands among the known ones, and whether it is there."""
-        at = np.searchsorted(self.hashes, hashes)
-        return at, self.hashes[np.minimum(at, len(self.hashes) - 1)] == hashes if len(self.hashes) else np.zeros(len(at), bool)
+        """Where each hash stands among the known ones, and whether it is there.
+
+        A search begins in the hash's own range, so that it takes a step or two however
+        many pieces are known.
+        """
+        at = self.firsts[hashes >> self.shift]
+        behind = np.flatnonzero(self.hashes[at] < hashes)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self.hashes[at[behind]] < hashes[behind]]
+        return at, (self.hashes[at] == hashes) & (at < len(self.starts))
 
     def _learn(self, data: np.ndarray, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
         hashes, first = np.unique(hashes, return_index=True)
         ids, lengths = self.encode([data[a:b].tobytes().decode() for a, b in zip(starts[first].tolist(), ends[first].tolist())])
         own = len(self.flat) + np.cumsum(lengths) - lengths
-        at = np.searchsorted(self.hashes, hashes)
+        at, _ = self._places(hashes)
         self.hashes, self.starts, self.lengths = (
             np.insert(old, at, new) for old, new in ((self.hashes, hashes), (self.starts, own), (self.lengths, lengths)))
         self.flat = np.concatenate((self.flat, ids.astype(np.uint32)))
+        self._index()
 
     def ids(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """Token ids of each text, and how many of them each of its pieces has."""
@@ -134,14 +159,13 @@ class PieceMemory:
         hashes = piece_hashes(data, starts, ends)
         at, known = self._places(hashes)
         if not known.all():
-            if self.hashes.nbytes + self.starts.nbytes + self.lengths.nbytes + self.flat.nbytes > MEMORY_BYTES:
+            if sum(kept.nbytes for kept in (self.hashes, self.firsts, self.starts, self.lengths, self.flat)) > MEMORY_BYTES:
                 self._forget()
                 known[:] = False
             new = ~known
             self._learn(data, hashes[new], starts[new], ends[new])
             at, _ = self._places(hashes)
         lengths = self.lengths[at]
-        behind = np.cumsum(lengths)
-        found = self.flat[np.arange(int(lengths.sum())) + np.repeat(self.starts[at] - behind + lengths, lengths)]
+        found = gathered(self.flat, self.starts[at], lengths)
         pieces = np.searchsorted(starts, text_starts[1:])
-        return list(zip(np.split(found, np.concatenate(([0], behind))[pieces]), np.split(lengths, pieces)))
+        return list(zip(np.split(found, np.concatenate(([0], np.cumsum(lengths)))[pieces]), np.split(lengths, pieces)))

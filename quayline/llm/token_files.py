@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayline.llm.chunks import PieceMemory, flattened, split_for
+from quayline.llm.chunks import PieceMemory, flattened, gathered, split_for, words
 from quayline.llm.words import in_portions
 
 SEEK_TABLE_MAGIC = 0x184D2A5E  # skippable frame that holds the seek table
@@ -86,26 +86,47 @@ TOGETHER = 1000  # pieces encoded as one text
 def _piece_memory(tokenizer_json: str) -> PieceMemory:
     """The memory of a worker, kept for its next tasks.
 
-    New pieces are encoded many at once, parted by a special token, because the library
-    spends more on a call than on a short piece. Pieces that hold the token go alone.
+    New pieces are encoded many at once, because the library spends more on a call than on
+    a short piece. Plain words are parted by spaces if the vocabulary marks the last token
+    of a word; all else by a special token. Pieces that hold that token go alone.
     """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
+    split = split_for(tokenizer_json)
     mark, token = next(((k, t.content) for k, t in tokenizer.get_added_tokens_decoder().items() if t.special), (None, None))
-
-    def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None) if split is words else None
+    closes = np.zeros(max(tokenizer.get_vocab().values(), default=0) + 1, dtype=bool)
+    if suffix:
+        closes[[k for name, k in tokenizer.get_vocab(with_added_tokens=False).items() if name.endswith(suffix)]] = True
+
+    def together(pieces: list[str], between: str) -> np.ndarray:
+        # This call leaves out the offsets of tokens, which nothing here needs.
+        return np.array(tokenizer.encode_batch_fast([between.join(pieces)], add_special_tokens=False)[0].ids, dtype=np.int64)
+
+    def encode_some(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        if suffix and all(map(str.isalpha, pieces)):
+            ids = together(pieces, " ")
+            last = np.flatnonzero(closes[ids])
+            # Each piece has one word at least, so with equal counts each has exactly one.
+            if len(last) == len(pieces):
+                return ids, np.diff(last, prepend=-1)
         if mark is None or any(token in piece for piece in pieces):
             return flattened([tokenizer.encode(piece, add_special_tokens=False).ids for piece in pieces])
-        found, lengths = [], []
-        for first in range(0, len(pieces), TOGETHER):
-            ids = np.array(tokenizer.encode(token.join(pieces[first:first + TOGETHER]), add_special_tokens=False).ids, dtype=np.int64)
-            marks = np.flatnonzero(ids == mark)
-            lengths.append(np.diff(np.concatenate(([-1], marks, [len(ids)]))) - 1)
-            found.append(np.delete(ids, marks))
-        return np.concatenate(found), np.concatenate(lengths)
-
-    return PieceMemory(encode, split_for(tokenizer_json))
+        ids = together(pieces, token)
+        marks = np.flatnonzero(ids == mark)
+        return np.delete(ids, marks), np.diff(np.concatenate(([-1], marks, [len(ids)]))) - 1
+
+    def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        plain = np.fromiter(map(str.isalpha, pieces), bool, len(pieces))
+        order, others = np.argsort(plain, kind="stable"), int((~plain).sum())
+        bounds = [*range(0, others, TOGETHER), *range(others, len(pieces), TOGETHER), len(pieces)]
+        found = [encode_some([pieces[k] for k in order[a:b].tolist()]) for a, b in zip(bounds, bounds[1:])]
+        ids, lengths = (np.concatenate(arrays) for arrays in zip(*found))
+        own = np.argsort(order)
+        return gathered(ids, (np.cumsum(lengths) - lengths)[own], lengths[own]), lengths[own]
+
+    return PieceMemory(encode, split)
 
 
 def _write(tokenizer_json, end_id: int):

@@ -3,11 +3,12 @@
 import os
 import random
 
+import numpy as np
 import sentencepiece
 from tokenizers import Tokenizer
 
 from quayline.llm import chunks
-from quayline.llm.chunks import split_for, whole_texts, words
+from quayline.llm.chunks import PieceMemory, split_for, whole_texts, words
 from quayline.llm.sentencepiece_codec import Codec, Decoder
 from quayline.llm.token_counts import _piece_memory as counting_memory
 from quayline.llm.token_files import _piece_memory as encoding_memory
@@ -41,6 +42,21 @@ def test_word_pieces(monkeypatch):
             assert found.tolist() == expected and count.sum() == len(expected), text
 
 
+def test_plain_words_are_encoded_together():
+    plain = vocabulary("word_bpe_49k.json")
+    library, memory = Tokenizer.from_str(plain), encoding_memory(plain)
+    # The second text has words that fall apart when normalized.
+    for text in ("Undergrowth STRASSE größer überhaupt 漢字 tea, 1984 growing", "shoreline İzmir क़लम harbour", "ǅungla"):
+        assert memory.ids([text])[0][0].tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_searches_take_few_steps():
+    memory = PieceMemory(lambda pieces: (np.zeros(len(pieces)), np.ones(len(pieces), np.int64)), words)
+    for first in range(0, 100_000, 20_000):
+        memory.ids([" ".join(map(str, range(first, first + 20_000)))])
+    assert len(memory.starts) == 100_000 and np.diff(memory.firsts).max() < 20
+
+
 def test_only_known_vocabularies_are_parted():
     assert split_for(vocabulary("word_bpe_49k.json")) is words
     assert split_for(vocabulary("byte_bpe_50k.json")) is whole_texts

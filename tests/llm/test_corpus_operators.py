@@ -128,6 +128,13 @@ def test_repeats_equal_brute_force(docs, nothing):
     assert remove_repeats(nothing).collect() == []
 
 
+def test_texts_stay_in_place_while_anchors_are_compared(docs, monkeypatch):
+    plans = {}
+    monkeypatch.setattr(repeated_text, "stored", lambda df, name: plans.setdefault(name, df))
+    remove_repeats(docs)
+    assert "Join" not in plans["shared-anchors"]._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_suffixes_are_sorted_in_bounded_portions(spark, monkeypatch):
     shared = [prose(12)[:60] for _ in range(40)]
     rows = [(k, prose(4) + passage + prose(4)) for k, passage in enumerate(shared * 3)]
